@@ -10,7 +10,7 @@ from ledgerflow.functions.money import cents, money_sum
 from ledgerflow.functions.text import is_json_object, strict_utf8
 from ledgerflow.functions.times import hour_of_instant, hour_of_ntz, lag_seconds
 from ledgerflow.operators.dedup import POSITION
-from ledgerflow.operators.parse import REASONS
+from ledgerflow.operators.parse import REASONS, STRICT_JSON
 from ledgerflow.schemas import PAYLOAD_FIELDS
 
 LATE_AFTER_SECONDS = 600
@@ -23,7 +23,7 @@ def payload_field_census(envelopes: DataFrame) -> DataFrame:
     text = strict_utf8(F.col("value"))
     objects = envelopes.select(text.alias("_t")).filter(is_json_object(F.col("_t")))
     # A map keeps one entry per field name, so a repeated field counts once.
-    fields = objects.select(F.explode(F.from_json(F.col("_t"), "map<string,string>"))
+    fields = objects.select(F.explode(F.from_json(F.col("_t"), "map<string,string>", STRICT_JSON))
                             .alias("field", "_v"))
     census = fields.groupBy("field").agg(
         F.count(F.lit(1)).alias("records"),

@@ -25,6 +25,11 @@ BAD_AMOUNT = "bad_amount"
 BAD_TIME = "bad_time"
 REASONS = [UNDECODABLE, MISSING_ID, BAD_AMOUNT, BAD_TIME]
 
+# Standard JSON only: Spark's reader otherwise accepts single-quoted strings
+# and NaN or Infinity tokens.  Permissive: a bad record gives NULL fields.
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+               "allowNonNumericNumbers": "false"}
+
 
 def decode_envelope(envelopes: DataFrame) -> DataFrame:
     """Key and value as text (invalid UTF-8 replaced by U+FFFD) next to the
@@ -45,7 +50,7 @@ def payload_struct(value: Column) -> Column:
     numbers as their text, JSON null or an absent field as NULL; extra fields
     are ignored.  The parse is permissive: it never fails on a bad record.
     """
-    return F.from_json(strict_utf8(value), PAYLOAD, {"mode": "PERMISSIVE"})
+    return F.from_json(strict_utf8(value), PAYLOAD, STRICT_JSON)
 
 
 def type_fields(transaction_id: Column, user_id: Column, amount_text: Column,
