@@ -11,6 +11,12 @@
   position inside its partition comes from ``monotonically_increasing_id``,
   and the partition sizes (one row per partition) give each partition its
   starting rank.
+
+Range partitioning samples its input to pick boundaries, and two plans over
+the same data can sample differently.  Where one range-partitioned result
+feeds two branches (row positions and partition sizes), it is checkpointed
+once to the shared checkpoint folder so both branches see the same
+partitions, also after a lost executor.
 """
 
 from __future__ import annotations
@@ -48,9 +54,9 @@ def global_rank(df: DataFrame, order_by: list[Column], name: str = "rank",
     gathering the table in one task."""
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n_parts, *order_by)
-              .sortWithinPartitions(*order_by)
-              .withColumn("_id", F.monotonically_increasing_id()))
+    ranged = materialize(df.repartitionByRange(n_parts, *order_by)
+                         .sortWithinPartitions(*order_by)
+                         .withColumn("_id", F.monotonically_increasing_id()))
     ranged = (ranged.withColumn("_part", F.shiftrightunsigned(F.col("_id"), _LOCAL_BITS))
               .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
@@ -63,3 +69,9 @@ def global_rank(df: DataFrame, order_by: list[Column], name: str = "rank",
     return (ranged.join(F.broadcast(starts), "_part")
             .withColumn(name, (F.col("_start") + F.col("_local") + 1).cast("bigint"))
             .drop("_part", "_local", "_start", "_id"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and read it
+    from there, so every later use sees exactly the same rows and partitions."""
+    return df.checkpoint(eager=True)

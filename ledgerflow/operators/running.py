@@ -5,7 +5,8 @@ task; one user may send a third of all traffic.  Instead the rows are
 range-partitioned on (key, order), which cuts a hot key into contiguous
 chunks spread over many tasks.  Each chunk computes its local running sums,
 the chunk totals (one row per key and chunk) are prefix-summed per key, and
-each row adds the total of the key's earlier chunks.
+each row adds the total of the key's earlier chunks.  The chunked rows are
+checkpointed once so the local sums and the chunk totals use the same chunks.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import cents, money_sum
+from ledgerflow.operators.ordering import materialize
 from ledgerflow.schemas import ARRIVAL
 
 
@@ -24,8 +26,9 @@ def running_sum(df: DataFrame, key: str, order_by: list[str], value: str, out: s
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(key)] + [F.col(c) for c in order_by]
-    chunked = (df.repartitionByRange(n_parts, *order)
-               .withColumn("_chunk", F.spark_partition_id()))
+    # Chunks are assigned once: both branches below must agree on them.
+    chunked = materialize(df.repartitionByRange(n_parts, *order)
+                          .withColumn("_chunk", F.spark_partition_id()))
     local_w = (Window.partitionBy(key, "_chunk").orderBy(*[F.col(c) for c in order_by])
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = chunked.withColumn("_local", F.sum(value).over(local_w))
