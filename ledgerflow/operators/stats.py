@@ -91,21 +91,29 @@ def user_activity_span(transactions: DataFrame) -> DataFrame:
     )
 
 
-def amount_outliers(transactions: DataFrame, sigmas: float = 3.0, min_rows: int = 10) -> DataFrame:
+def amount_outliers(transactions: DataFrame, sigmas: int = 3, min_rows: int = 10) -> DataFrame:
     """Rows whose amount is more than ``sigmas`` population standard
     deviations above their user's mean (users with fewer than ``min_rows``
     valid rows, or no spread, are skipped), with the z-score.
 
+    The moments are exact integer sums of cents (n, sum c, sum c^2), so the
+    test ``amount > mean + sigmas * sd`` is decided exactly:
+    ``n*c - sum c > 0`` and ``(n*c - sum c)^2 > sigmas^2 * (n * sum c^2 - (sum c)^2)``.
     The per-user moments are a small aggregate joined back on the user id;
-    adaptive execution broadcasts it when it is small and splits a hot user's
-    rows across tasks otherwise.
+    adaptive execution broadcasts it when it is small and splits a hot
+    user's rows across tasks otherwise.
     """
-    rows = transactions.filter(F.col("user_id").isNotNull() & F.col("amount").isNotNull())
-    moments = (rows.groupBy("user_id")
-               .agg(F.count(F.lit(1)).alias("_n"), F.avg("amount").alias("_m"),
-                    F.stddev_pop("amount").alias("_s"))
-               .filter((F.col("_n") >= min_rows) & (F.col("_s") > 0)))
+    exact = "decimal(38,0)"
+    rows = (transactions.filter(F.col("user_id").isNotNull() & F.col("amount").isNotNull())
+            .withColumn("_c", cents(F.col("amount"))))
+    moments = rows.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_c").alias("_s1"),
+        F.sum(F.col("_c").cast(exact) * F.col("_c").cast(exact)).alias("_s2"))
+    spread = F.col("_n").cast(exact) * F.col("_s2") - F.col("_s1").cast(exact) * F.col("_s1")
+    moments = (moments.withColumn("_d", spread)
+               .filter((F.col("_n") >= min_rows) & (F.col("_d") > 0)))
     joined = rows.join(moments, "user_id")
-    return (joined.filter(F.col("amount") > F.col("_m") + F.lit(sigmas) * F.col("_s"))
-            .select("partition", "offset", "user_id", "amount",
-                    ((F.col("amount") - F.col("_m")) / F.col("_s")).alias("z")))
+    lead = F.col("_n").cast(exact) * F.col("_c") - F.col("_s1")
+    outlier = (lead > 0) & (lead * lead > F.lit(sigmas * sigmas) * F.col("_d"))
+    z = lead.cast("double") / F.sqrt(F.col("_d").cast("double"))
+    return joined.filter(outlier).select("partition", "offset", "user_id", "amount", z.alias("z"))

@@ -13,6 +13,14 @@ from ledgerflow.operators.ranking import EXPORTED_HIGH_VALUE, recent
 
 EXPORT_STAMP = "%Y%m%d_%H%M%S"
 
+# Values are written and read back exactly: with a header, white space kept,
+# and quoted fields allowed to span lines.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false", "multiLine": "true"}
+# A NULL is written as an empty unquoted field and an empty string as "";
+# reading with a NUL null marker keeps the two apart.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
 
 def run_stamp(now: datetime | None = None) -> str:
     """The run time stamp used in export names, e.g. 20251219_114709."""
@@ -26,7 +34,7 @@ def export_csv(df: DataFrame, folder: str, name: str, stamp: str | None = None)
     if df.isEmpty():
         return None
     path = f"{folder.rstrip('/')}/{name}_{stamp or run_stamp()}.csv"
-    df.write.mode("errorifexists").option("header", "true").csv(path)
+    (df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path))
     return path
 
 
@@ -48,7 +56,7 @@ def export_user_stats(stats: DataFrame, folder: str, stamp: str | None = None) -
 
 def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read an export back with its declared schema."""
-    return spark.read.schema(schema).option("header", "true").csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def write_versioned(df: DataFrame, folder: str, version: int) -> str:
