@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.schemas import ARRIVAL
+from ledgerflow.session import work_dir
 
 _LOCAL_BITS = 33
 
@@ -72,6 +73,12 @@ def global_rank(df: DataFrame, order_by: list[Column], name: str = "rank",
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the session's checkpoint folder and read it
-    from there, so every later use sees exactly the same rows and partitions."""
-    return df.checkpoint(eager=True)
+    """Write ``df`` once as Parquet to a new folder under the shared
+    checkpoint folder and read it from there, so every later use sees exactly
+    the same rows and a lost executor never recomputes them.  (An RDD
+    checkpoint would compute its input twice, once for the action and once
+    for the write, unless it is also cached.)"""
+    spark = df.sparkSession
+    path = work_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.operators import batches, dedup, filters, parse, progress, ranking, reports, stats
+from ledgerflow.operators.ordering import materialize
 from ledgerflow.plans import batch
 from ledgerflow.schemas import TRANSACTION
 from ledgerflow.session import work_dir
@@ -231,7 +232,11 @@ def dashboard_summary(spark: SparkSession, folder: str, n: int = ranking.DASHBOA
     tx = parse.parse_transactions(env)
     processed = (batches.batches_processed(env, log)
                  .filter(F.col("query_name") == F.lit(batches.USER_STATS_QUERY)))
-    tables = reports.dashboard_tables(stats.user_stats(tx), filters.high_value_rows(tx),
-                                      processed, n)
+    # The per-user statistics feed four panels and the latest high-value rows
+    # two; each is computed once into the checkpoint folder and the panels
+    # are read from there (the latest rows are at most n).
+    user_stats = materialize(stats.user_stats(tx))
+    latest = materialize(ranking.recent(filters.high_value_rows(tx), n))
+    tables = reports.dashboard_tables(user_stats, latest, processed, n)
     paths = publish_tables(tables, work)
     return spark.read.parquet(paths["summary"])
