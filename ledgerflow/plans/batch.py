@@ -2,7 +2,7 @@
 
 Each job takes a session and a folder holding the pipeline's tables as
 ``<folder>/<name>.parquet`` (``tx_envelopes``, ``tx_source_rows``,
-``stats_snapshot``, ``stats_changelog``, ``offset_log``, ``events``) and
+``stats_snapshot``, ``stats_changelog``, ``offset_log``) and
 returns a DataFrame; nothing is computed until it is read or written.
 """
 
@@ -15,7 +15,6 @@ from ledgerflow.functions.text import lossy_utf8
 from ledgerflow.operators import (approx, audit, batches, changelog, dedup, filters, parse,
                                   progress, ranking, reports, running, stats)
 from ledgerflow.sources.csv import drop_header_rows
-from ledgerflow.sources.events import events_as_envelopes
 from ledgerflow.sources.tables import read_table
 
 DEFAULT_KEYWORD = "refund"
@@ -77,10 +76,6 @@ def publish_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return encode_messages(source_rows(spark, folder))
 
 
-def events_as_envelopes_job(spark: SparkSession, folder: str) -> DataFrame:
-    return events_as_envelopes(read_table(spark, folder, "events"))
-
-
 def payload_field_census(spark: SparkSession, folder: str) -> DataFrame:
     return audit.payload_field_census(envelopes(spark, folder))
 
@@ -105,12 +100,6 @@ def user_stats(spark: SparkSession, folder: str) -> DataFrame:
     return user_stats_of(spark, folder)
 
 
-def events_user_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-user statistics over the events table mapped to transactions."""
-    tx = parse.parse_transactions(events_as_envelopes(read_table(spark, folder, "events")))
-    return stats.user_stats(tx)
-
-
 def high_value(spark: SparkSession, folder: str, threshold: float = 200) -> DataFrame:
     return filters.high_value(transactions(spark, folder), threshold)
 

@@ -310,12 +310,6 @@ SELECT transaction_id, count(*)::BIGINT AS rows,
 FROM src WHERE transaction_id IS NOT NULL GROUP BY 1
 HAVING count(DISTINCT (user_id, amount, "timestamp")) > 1"""
 
-EVENTS_USER_STATS = f"""
-WITH e AS (SELECT user_id::VARCHAR AS user_id, event_id, round(value * 100)::BIGINT AS cents FROM events)
-SELECT user_id, count(event_id)::BIGINT AS transaction_count, sum(cents)::DOUBLE / 100 AS total_amount,
-       {_mean('sum(cents)', 'count(cents)')} AS avg_amount
-FROM e GROUP BY user_id"""
-
 UPSERT_USER_STATS = """
 WITH latest AS (
   SELECT user_id, transaction_count, total_amount, avg_amount FROM stats_changelog
@@ -457,7 +451,6 @@ ORACLES = {
     "running_user_total": RUNNING_USER_TOTAL,
     "amount_outliers": AMOUNT_OUTLIERS,
     "conflicting_source_rows": CONFLICTING_SOURCE_ROWS,
-    "events_user_stats": EVENTS_USER_STATS,
     "upsert_user_stats": UPSERT_USER_STATS,
     "stats_as_of_batch": STATS_AS_OF_BATCH,
     "user_stats_delta": USER_STATS_DELTA,
