@@ -91,23 +91,47 @@ def conflicting_source_rows(source_rows: DataFrame) -> DataFrame:
 def source_vs_topic(source: DataFrame, transactions: DataFrame) -> DataFrame:
     """Per distinct source transaction id: whether the topic carries it,
     whether some published amount equals some source amount (NULL when not
-    published), and how many distinct topic records carry it."""
-    src = source.filter(F.col("transaction_id").isNotNull())
-    ids = src.select("transaction_id").distinct()
-    topic = (transactions.filter(F.col("transaction_id").isNotNull())
-             .join(ids, "transaction_id", "left_semi"))
-    records = (topic.select("transaction_id", *POSITION).distinct()
-               .groupBy("transaction_id").agg(F.count(F.lit(1)).alias("topic_records")))
-    src_amounts = src.filter(F.col("amount").isNotNull()).select("transaction_id", "amount").distinct()
-    topic_amounts = (topic.filter(F.col("amount").isNotNull())
-                     .select("transaction_id", "amount").distinct())
-    agree = (src_amounts.join(topic_amounts, ["transaction_id", "amount"], "left_semi")
-             .select("transaction_id").distinct().withColumn("_agree", F.lit(True)))
-    out = ids.join(records, "transaction_id", "left").join(agree, "transaction_id", "left")
-    published = F.col("topic_records").isNotNull()
-    return out.select(
+    published), and how many distinct topic records carry it.
+
+    One pass over each input and two aggregations.  Every row is keyed by
+    its (id, amount); topic rows are keyed by their (id, position) as well.
+    The first aggregation removes repeats of those keys and notes which side
+    each key came from; the second folds the keys of an id into its flags
+    and its count of distinct positions.  Both combine on the map side, and
+    a heavily repeated id spreads over many partitions by amount and
+    position in the first shuffle.
+    """
+    topic = transactions.filter(F.col("transaction_id").isNotNull()).select(
+        "transaction_id", "amount", *POSITION, F.lit(False).alias("_src"))
+    src = source.filter(F.col("transaction_id").isNotNull()).select(
+        "transaction_id", "amount",
+        *[F.lit(None).cast(topic.schema[c].dataType).alias(c) for c in POSITION],
+        F.lit(True).alias("_src"))
+    rows = src.unionByName(topic)
+    amount_key = F.struct(F.lit(0).alias("kind"), F.col("amount").alias("amount"),
+                          *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in POSITION])
+    position_key = F.struct(F.lit(1).alias("kind"),
+                            F.lit(None).cast("double").alias("amount"),
+                            *[F.col(c) for c in POSITION])
+    keyed = rows.select(
+        "transaction_id", "_src",
+        F.explode(F.when(F.col("_src"), F.array(amount_key))
+                  .otherwise(F.array(amount_key, position_key))).alias("k"))
+    keys = (keyed.groupBy("transaction_id", "k")
+            .agg(F.max(F.col("_src").cast("int")).alias("s"),
+                 F.max((~F.col("_src")).cast("int")).alias("t")))
+    by_amount = F.col("k.kind") == F.lit(0)
+    per_id = keys.groupBy("transaction_id").agg(
+        F.max("s").alias("in_source"),
+        F.max("t").alias("in_topic"),
+        F.max(F.when(by_amount & F.col("k.amount").isNotNull(), F.col("s") * F.col("t")))
+        .alias("agree"),
+        F.count(F.when(F.col("k.kind") == F.lit(1), F.lit(1))).alias("topic_records"))
+    published = F.col("in_topic") == F.lit(1)
+    return per_id.filter(F.col("in_source") == F.lit(1)).select(
         "transaction_id",
         published.alias("published"),
-        F.when(published, F.coalesce(F.col("_agree"), F.lit(False))).alias("amount_agrees"),
-        F.coalesce(F.col("topic_records"), F.lit(0)).cast("bigint").alias("topic_records"),
+        F.when(published, F.coalesce(F.col("agree") == F.lit(1), F.lit(False)))
+        .alias("amount_agrees"),
+        F.col("topic_records").cast("bigint").alias("topic_records"),
     )
