@@ -113,9 +113,13 @@ class DashboardHistory:
         only its own batch, and point ``latest`` at the highest."""
         (refreshes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.history.folder))
-        top = refreshes.agg(F.max("batch_id").alias("b")).first()["b"]
+        # The saved history holds one row per batch; reading it back spares
+        # recomputing the refreshes for the highest batch and its row.
+        written = (refreshes.sparkSession.read.schema(self.latest.schema)
+                   .parquet(self.history.folder))
+        top = written.agg(F.max("batch_id").alias("b")).first()["b"]
         if top is not None:
-            self.latest.publish(refreshes.filter(F.col("batch_id") == F.lit(top)), int(top))
+            self.latest.publish(written.filter(F.col("batch_id") == F.lit(top)), int(top))
 
     def read_history(self, spark: SparkSession) -> DataFrame:
         history = spark.read.parquet(self.history.folder)
