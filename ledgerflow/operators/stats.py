@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import cents, money_mean, money_sum
+from ledgerflow.functions.times import hour_of_instant
 
 STATS_COLUMNS = ["user_id", "transaction_count", "total_amount", "avg_amount"]
 
@@ -46,6 +47,41 @@ def user_stats(transactions: DataFrame) -> DataFrame:
     return finish_stats(stats_parts(transactions))
 
 
+def partition_hour_user_stats(transactions: DataFrame) -> DataFrame:
+    """Per topic partition, arrival hour (UTC) and user: ``messages`` (records,
+    repeats included), the user's statistics over those records, and
+    ``share_of_messages``, the user's fraction of all records that partition
+    received in that hour.  A producer flooding one partition shows up as a
+    user with a large share.
+
+    The per-group partial sums combine on the map side.  The partition-hour
+    totals have one row per partition and hour, so adaptive execution can
+    broadcast them for the join back when they fit.
+    """
+    keys = ["partition", "hour", "user_id"]
+    rows = transactions.withColumn("hour", hour_of_instant(F.col("kafka_timestamp")))
+    parts = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count("transaction_id").alias("transaction_count"),
+        F.sum(cents(F.col("amount"))).alias("amount_cents"),
+        F.count("amount").alias("amount_count"))
+    # Counting records needs only their position and arrival time, so this
+    # branch reads two columns and skips the payload parse.
+    totals = (rows.groupBy("partition", "hour").agg(F.count(F.lit(1)).alias("_all"))
+              .withColumnRenamed("partition", "_p").withColumnRenamed("hour", "_h"))
+    # Null-safe keys: no record is dropped for a missing partition or time.
+    joined = parts.join(totals, parts["partition"].eqNullSafe(totals["_p"])
+                        & parts["hour"].eqNullSafe(totals["_h"]))
+    return joined.select(
+        *keys,
+        F.col("messages").cast("bigint").alias("messages"),
+        F.col("transaction_count").cast("bigint").alias("transaction_count"),
+        money_sum(F.col("amount_cents")).alias("total_amount"),
+        money_mean(F.col("amount_cents"), F.col("amount_count")).alias("avg_amount"),
+        (F.col("messages") / F.col("_all")).alias("share_of_messages"),
+    )
+
+
 def overall_totals(stats: DataFrame) -> DataFrame:
     """One row from per-user statistics: active users (the NULL group counts),
     total transactions, the sum of the rounded user totals, and that sum per

@@ -100,6 +100,12 @@ def user_stats(spark: SparkSession, folder: str) -> DataFrame:
     return user_stats_of(spark, folder)
 
 
+def user_stats_by_partition_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition and arrival hour, each user's message count,
+    statistics and share of that partition-hour's messages."""
+    return stats.partition_hour_user_stats(transactions(spark, folder))
+
+
 def high_value(spark: SparkSession, folder: str, threshold: float = 200) -> DataFrame:
     return filters.high_value(transactions(spark, folder), threshold)
 

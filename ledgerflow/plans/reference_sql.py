@@ -158,6 +158,16 @@ SELECT date_trunc('hour', transaction_timestamp) AS hour, count(*)::BIGINT AS tr
        count(DISTINCT user_id)::BIGINT AS distinct_users
 FROM t WHERE transaction_timestamp IS NOT NULL GROUP BY 1"""
 
+USER_STATS_BY_PARTITION_HOUR = TRANSACTIONS + f"""
+, g AS (
+  SELECT "partition", date_trunc('hour', kafka_timestamp) AS hour, user_id,
+         count(*)::BIGINT AS messages, count(transaction_id)::BIGINT AS transaction_count,
+         sum(cents)::DOUBLE / 100 AS total_amount,
+         CASE WHEN count(cents) > 0 THEN {_mean('sum(cents)', 'count(cents)')} END AS avg_amount
+  FROM t GROUP BY 1, 2, 3)
+SELECT *, messages / sum(messages) OVER (PARTITION BY "partition", hour) AS share_of_messages
+FROM g"""
+
 USER_ACTIVITY_SPAN = TRANSACTIONS + """
 SELECT user_id, min(transaction_timestamp) AS first_event, max(transaction_timestamp) AS last_event,
        min(kafka_timestamp) AS first_arrival, max(kafka_timestamp) AS last_arrival
@@ -433,6 +443,7 @@ ORACLES = {
     "late_transactions": LATE_TRANSACTIONS,
     "hourly_volume": HOURLY_VOLUME,
     "user_activity_span": USER_ACTIVITY_SPAN,
+    "user_stats_by_partition_hour": USER_STATS_BY_PARTITION_HOUR,
     "high_value_share_by_user": HIGH_VALUE_SHARE_BY_USER,
     "dedup_transactions": DEDUP_TRANSACTIONS,
     "user_stats_deduplicated": USER_STATS_DEDUPLICATED,

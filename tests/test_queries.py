@@ -2,6 +2,7 @@
 with the brute-force model."""
 
 from collections import Counter, defaultdict
+from datetime import timezone
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -297,3 +298,26 @@ def test_percentiles_within_rank_error(spark, odd, rows):
             lo = values.index(got) + 1
             hi = n - values[::-1].index(got)
             assert lo <= target + slack and hi >= target - slack
+
+
+def _utc_naive(t):
+    return t.astimezone(timezone.utc).replace(tzinfo=None) if t.tzinfo else t
+
+
+def test_user_stats_by_partition_hour(spark, odd, rows):
+    groups = defaultdict(list)
+    for r in rows:
+        groups[(r["partition"], model.hour_floor(r["kafka_timestamp"]), r["user_id"])].append(r)
+    per_hour = Counter()
+    for (p, h, _), members in groups.items():
+        per_hour[(p, h)] += len(members)
+    want = {}
+    for (p, h, u), members in groups.items():
+        count, total, mean = model.user_stats(members)[u]
+        want[(p, _utc_naive(h), u)] = (len(members), count, total, mean,
+                                       len(members) / per_hour[(p, h)])
+    got = {(r["partition"], _utc_naive(r["hour"]), r["user_id"]):
+           (r["messages"], r["transaction_count"], r["total_amount"], r["avg_amount"],
+            r["share_of_messages"])
+           for r in batch.user_stats_by_partition_hour(spark, odd).collect()}
+    assert got == want
