@@ -89,8 +89,13 @@ _COLUMNS = ("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerp
 def _measure(text: str, digest: str, following: str, next_digest: str) -> tuple:
     edited = spliced(text, following)
     edited_digest = fingerprint(edited)
-    return (hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), digest, edited_digest,
-            likeness(digest, edited_digest), likeness(digest, next_digest))
+    return (hashlib.sha256(edited.encode("utf-8", "surrogatepass")).digest(), bytes.fromhex(digest),
+            bytes.fromhex(edited_digest), likeness(digest, edited_digest), likeness(digest, next_digest))
+
+
+def _readable(found: DataFrame) -> DataFrame:
+    """Digests are stored as bytes and returned in hexadecimal."""
+    return found.withColumns({c: F.lower(F.hex(c)) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")})
 
 
 def edit_stability(docs: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -111,15 +116,15 @@ def edit_stability(docs: DataFrame, partitions: int | None = None) -> DataFrame:
     rows = (docs.select("doc_id", whole_text().alias("text"))
             .repartitionByRange(ranges, order[0]).sortWithinPartitions(*order))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = (f"doc_id {id_type}, n_chars bigint, edited_sha256 string, fingerprint string, "
-              "edited_fingerprint string, near_edited double, near_next double, part int, "
+    schema = (f"doc_id {id_type}, n_chars bigint, edited_sha256 binary, fingerprint binary, "
+              "edited_fingerprint binary, near_edited double, near_next double, part int, "
               "first_text string, last_text string")
 
     def neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, held, first = TaskContext.get().partitionId(), None, None
 
         def packed(found: list[tuple], ids: pa.DataType) -> pa.RecordBatch:
-            kinds = [ids, pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(),
+            kinds = [ids, pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.float64(), pa.float64(),
                      pa.int32(), pa.string(), pa.string()]
             columns = zip(*found) if found else [[] for _ in kinds]
             return pa.RecordBatch.from_arrays(
@@ -138,7 +143,7 @@ def edit_stability(docs: DataFrame, partitions: int | None = None) -> DataFrame:
                 held = (doc_id, text, digest)
             yield packed(found, ids)
         if held is not None:
-            yield packed([(held[0], len(held[1]), None, held[2], None, None, None, part, first, held[1])], ids)
+            yield packed([(held[0], len(held[1]), None, bytes.fromhex(held[2]), None, None, None, part, first, held[1])], ids)
 
     measured = materialize(rows.mapInArrow(neighbours, schema))
     inner = measured.filter("part IS NULL").drop("part", "first_text", "last_text")
@@ -146,7 +151,7 @@ def edit_stability(docs: DataFrame, partitions: int | None = None) -> DataFrame:
     # One row for each range: its number and the next range that has rows.
     parts = sorted(row.part for row in ends.select("part").collect())
     if not parts:
-        return inner
+        return _readable(inner)
     after = F.create_map(*[F.lit(p) for pair in zip(parts, parts[1:] + parts[:1]) for p in pair])
     heads = ends.select(F.col("part").alias("next_part"), F.col("first_text").alias("next_text"))
     seams = ends.withColumn("next_part", after[F.col("part")]).join(heads, "next_part")
@@ -155,13 +160,13 @@ def edit_stability(docs: DataFrame, partitions: int | None = None) -> DataFrame:
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_measure(text.as_py(), digest.as_py(), following.as_py(), fingerprint(following.as_py()))
+            found = [_measure(text.as_py(), digest.as_py().hex(), following.as_py(), fingerprint(following.as_py()))
                      for digest, text, following in zip(*(batch.column(k) for k in (2, 3, 4)))]
-            kinds = [pa.string()] * 3 + [pa.float64()] * 2
+            kinds = [pa.binary()] * 3 + [pa.float64()] * 2
             columns = zip(*found) if found else [[] for _ in kinds]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), *(pa.array(list(c), k) for c, k in zip(columns, kinds))],
                 names=names)
 
-    return inner.unionByName(
-        seams.select("doc_id", "n_chars", "fingerprint", "last_text", "next_text").mapInArrow(compare, inner.schema))
+    seams = seams.select("doc_id", "n_chars", "fingerprint", "last_text", "next_text").mapInArrow(compare, inner.schema)
+    return _readable(inner.unionByName(seams))
