@@ -1,12 +1,14 @@
 """Amounts: parsing from text and exact money arithmetic.
 
-Amounts are money with at most two decimals.  Summing doubles makes rounded
-totals depend on the order of addition (and so on partitioning), so totals
-and means are computed on whole cents held in a ``bigint``: exact, associative,
-and on Spark's fast integral aggregation path.  Results are rounded half away
-from zero to cents and returned as doubles.
+Summing doubles makes rounded totals depend on the order of addition (and so
+on partitioning), so amounts are summed as exact decimals with six places and
+rounded once, half away from zero to cents, when a total or mean is read.
+Amounts of 1e15 or more do not fit; they are summed as doubles beside the
+others, so one absurd amount neither fails a job nor disappears.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from ledgerflow.functions.text import trim_space
 # A decimal numeral: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.  nan, infinity, thousands separators,
 # currency signs and decimal commas are not numerals.
-DECIMAL_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_amount(text: Column) -> Column:
@@ -26,34 +28,41 @@ def parse_amount(text: Column) -> Column:
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
-def cents(amount: Column) -> Column:
-    """A two-decimal amount (double) as whole cents (bigint), exact below 2^53 cents."""
-    return F.round(amount * F.lit(100)).cast("bigint")
+EXACT = "decimal(21,6)"
+EXACT_BELOW = 1e15
+_CENT = Decimal("0.01")
+
+
+def exact_part(amount: Column) -> Column:
+    """The amount as an exact decimal; NULL if it is too large for one."""
+    return F.when(F.abs(amount) < F.lit(EXACT_BELOW), amount).cast(EXACT)
 
 
-def cents_to_money(total_cents: Column) -> Column:
-    """Whole cents to a double amount (the double nearest the decimal value)."""
-    return total_cents.cast("double") / F.lit(100.0)
+def large_part(amount: Column) -> Column:
+    """The amount if it is too large for an exact decimal, else NULL."""
+    return F.when(F.abs(amount) >= F.lit(EXACT_BELOW), amount)
 
 
-def div_half_away(numerator: Column, denominator: Column) -> Column:
-    """Exact integer quotient rounded half away from zero; NULL when either
-    side is NULL or the denominator is 0 (positive denominators only)."""
-    twice = F.lit(2) * F.abs(numerator) + denominator
-    magnitude = F.call_function("div", twice, F.lit(2) * denominator)
-    return F.when(denominator > 0,
-                  F.when(numerator < 0, -magnitude).otherwise(magnitude))
+def total(amount: Column) -> Column:
+    """Aggregate: the sum of amounts, to be read by :func:`money_sum` and
+    :func:`money_mean`."""
+    return F.struct(F.sum(exact_part(amount)).alias("exact"), F.sum(large_part(amount)).alias("large"))
 
 
-def money_sum(total_cents: Column) -> Column:
-    """A cents total as a rounded money double (already exact to the cent)."""
-    return cents_to_money(total_cents)
+def money_sum(summed: Column) -> Column:
+    """A total rounded to cents; NULL when there were no amounts."""
+    exact, large = summed["exact"], summed["large"]
+    return (F.when(large.isNull(), F.round(exact, 2).cast("double"))
+            .otherwise(large + F.coalesce(exact.cast("double"), F.lit(0.0))))
 
 
-def money_mean(total_cents: Column, n: Column) -> Column:
-    """Mean of amounts from their cents total and count, rounded half away
-    from zero to cents; NULL when there are none."""
-    return cents_to_money(div_half_away(total_cents, n))
+def money_mean(summed: Column, n: Column) -> Column:
+    """The mean of ``n`` amounts from their total, rounded to cents; NULL when
+    there are none."""
+    exact, large = summed["exact"], summed["large"]
+    cents = F.call_function("div", F.lit(2) * F.abs(exact) + n * F.lit(_CENT), F.lit(2) * n * F.lit(_CENT))
+    return F.when(n > 0, F.when(large.isNotNull(), money_sum(summed) / n)
+                  .otherwise(F.signum(exact.cast("double")) * cents.cast("double") / F.lit(100.0)))
 
 
 def round_money(amount: Column) -> Column:

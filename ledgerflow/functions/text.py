@@ -25,18 +25,23 @@ def strict_utf8(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def json_keys(text: Column) -> Column:
-    """Top-level keys of a JSON object, unescaped, in document order.
+# Standard JSON only: Spark's reader otherwise accepts single-quoted strings
+# and NaN or Infinity tokens.  Permissive: a bad record gives NULL fields.
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+               "allowNonNumericNumbers": "false"}
 
-    NULL when the text is not one complete JSON object (arrays, scalars,
-    truncated or malformed text, empty strings).
-    """
-    return F.json_object_keys(text)
+
+def json_object(text: Column, schema) -> Column:
+    """An array that holds the text's one JSON object; NULL or without exactly
+    one element for anything else.  Read as an element of a list, an object
+    cannot be followed by further text, which Spark's reader would ignore."""
+    one = F.when(text.rlike(r"^[ \t\n\r]*\{"), F.concat(F.lit("["), text, F.lit("]")))
+    return F.from_json(one, schema, STRICT_JSON)
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text holds one JSON object."""
-    return json_keys(text).isNotNull()
+    """True when the text holds one JSON object and nothing else."""
+    return F.coalesce(F.size(json_object(text, "array<struct<transaction_id: string>>")) == 1, F.lit(False))
 
 
 # White space as Unicode defines it: ASCII blanks and line breaks, the

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The only accepted transaction time layout: yyyy-MM-dd HH:mm:ss, ASCII digits.
-TIME_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
@@ -24,7 +24,8 @@ def parse_time(text: Column) -> Column:
 
 def ntz_micros(ntz: Column) -> Column:
     """Microseconds since the epoch of a zone-less time read as UTC."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_NTZ_EPOCH), ntz)
+    seconds = (F.unix_date(ntz.cast("date")).cast("bigint") * 86_400 + F.hour(ntz) * 3_600 + F.minute(ntz) * 60)
+    return seconds * MICROS_PER_SECOND + (F.date_part(F.lit("SECOND"), ntz) * MICROS_PER_SECOND).cast("bigint")
 
 
 def instant_micros(ts: Column) -> Column:

@@ -16,7 +16,7 @@ from ledgerflow.operators.ranking import side_by_side
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error about 1 / accuracy of the group size.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
 HEAVY_HITTER_SHARE = 0.01
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
@@ -53,6 +53,8 @@ def heavy_hitters(transactions: DataFrame, share: float = HEAVY_HITTER_SHARE) ->
 
 def sample_transactions(transactions: DataFrame, fraction: float = SAMPLE_FRACTION,
                         seed: int = SAMPLE_SEED) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; the same
-    seed over the same input gives the same sample."""
-    return transactions.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each topic record kept with probability ``fraction``, by a hash of the
+    seed and its position: the same records however the input is stored.
+    Copies of one record are kept or left together."""
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "topic", "partition", "offset"), F.lit(1_000_000))
+    return transactions.filter(drawn < F.lit(round(fraction * 1_000_000)))

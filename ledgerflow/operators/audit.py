@@ -6,11 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.money import cents, money_sum
-from ledgerflow.functions.text import is_json_object, strict_utf8
+from ledgerflow.functions.money import money_sum, total
+from ledgerflow.functions.text import STRICT_JSON, is_json_object, strict_utf8
 from ledgerflow.functions.times import hour_of_instant, hour_of_ntz, lag_seconds
 from ledgerflow.operators.dedup import POSITION
-from ledgerflow.operators.parse import REASONS, STRICT_JSON
+from ledgerflow.operators.parse import REASONS
 from ledgerflow.schemas import PAYLOAD_FIELDS
 
 LATE_AFTER_SECONDS = 600
@@ -22,9 +22,12 @@ def payload_field_census(envelopes: DataFrame) -> DataFrame:
     expected fields."""
     text = strict_utf8(F.col("value"))
     objects = envelopes.select(text.alias("_t")).filter(is_json_object(F.col("_t")))
-    # A map keeps one entry per field name, so a repeated field counts once.
-    fields = objects.select(F.explode(F.from_json(F.col("_t"), "map<string,string>", STRICT_JSON))
-                            .alias("field", "_v"))
+    entries = F.map_entries(F.from_json(F.col("_t"), "map<string,string>", STRICT_JSON))
+    listed = objects.select(entries.alias("_e"))
+    # A repeated field counts once, with its last value.
+    names = listed.select("_e", F.explode(F.array_distinct(F.col("_e")["key"])).alias("field"))
+    last = F.element_at(F.filter("_e", lambda e: e["key"] == F.col("field")), -1)["value"]
+    fields = names.select("field", last.alias("_v"))
     census = fields.groupBy("field").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("_v").isNull(), True)).alias("null_values"),
@@ -76,12 +79,12 @@ def hourly_volume(transactions: DataFrame, threshold: float = 200) -> DataFrame:
     out = rows.groupBy("hour").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.count("amount").alias("valid_amounts"),
-        F.sum(cents(F.col("amount"))).alias("_cents"),
+        total(F.col("amount")).alias("_total"),
         F.count(F.when(F.col("amount") > F.lit(threshold), True)).alias("high_value_count"),
         F.count_distinct("user_id").alias("distinct_users"),
     )
     return out.select("hour", F.col("transactions").cast("bigint"),
                       F.col("valid_amounts").cast("bigint"),
-                      money_sum(F.col("_cents")).alias("total_amount"),
+                      money_sum(F.col("_total")).alias("total_amount"),
                       F.col("high_value_count").cast("bigint"),
                       F.col("distinct_users").cast("bigint"))

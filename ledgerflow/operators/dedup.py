@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.parse import payload_struct, type_fields
+from ledgerflow.operators.parse import type_fields, with_payload
 from ledgerflow.schemas import ARRIVAL, TRANSACTION_COLUMNS
 
 POSITION = ["topic", "partition", "offset"]
@@ -41,13 +41,9 @@ def dedup_transactions(transactions: DataFrame) -> DataFrame:
 
 def transactions_with_value(envelopes: DataFrame) -> DataFrame:
     """Typed transactions that keep the raw message bytes as ``value``."""
-    p = payload_struct(F.col("value")).alias("p")
-    parsed = envelopes.select("topic", "partition", "offset", "value",
-                              F.col("timestamp").alias("kafka_timestamp"), p)
-    return parsed.select(
+    return with_payload(envelopes, "value").select(
         "topic", "partition", "offset", "kafka_timestamp", "value",
-        *type_fields(F.col("p.transaction_id"), F.col("p.user_id"), F.col("p.amount"),
-                     F.col("p.timestamp")))
+        *type_fields(F.col("transaction_id"), F.col("user_id"), F.col("amount"), F.col("timestamp")))
 
 
 def duplicate_report(envelopes: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.functions.money import parse_amount
-from ledgerflow.functions.text import is_blank, is_json_object, lossy_utf8, strict_utf8
+from ledgerflow.functions.text import is_blank, is_json_object, json_object, lossy_utf8, strict_utf8
 from ledgerflow.functions.times import parse_time
 from ledgerflow.schemas import PAYLOAD, TRANSACTION_COLUMNS
 
@@ -25,11 +26,6 @@ BAD_AMOUNT = "bad_amount"
 BAD_TIME = "bad_time"
 REASONS = [UNDECODABLE, MISSING_ID, BAD_AMOUNT, BAD_TIME]
 
-# Standard JSON only: Spark's reader otherwise accepts single-quoted strings
-# and NaN or Infinity tokens.  Permissive: a bad record gives NULL fields.
-STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
-               "allowNonNumericNumbers": "false"}
-
 
 def decode_envelope(envelopes: DataFrame) -> DataFrame:
     """Key and value as text (invalid UTF-8 replaced by U+FFFD) next to the
@@ -42,15 +38,19 @@ def decode_envelope(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def payload_struct(value: Column) -> Column:
-    """The four payload fields of a message as a struct of strings.
+def with_payload(envelopes: DataFrame, *keep: str) -> DataFrame:
+    """Each record's position, arrival and the columns ``keep``, with the four
+    payload fields as text.
 
-    A value that is NULL, not valid UTF-8, or not a JSON object gives NULL
-    fields.  JSON strings come back unescaped and otherwise untouched, JSON
-    numbers as their text, JSON null or an absent field as NULL; extra fields
-    are ignored.  The parse is permissive: it never fails on a bad record.
-    """
-    return F.from_json(strict_utf8(value), PAYLOAD, STRICT_JSON)
+    A value that is NULL, not valid UTF-8, or not exactly one JSON object gives
+    NULL fields.  JSON strings come back unescaped and otherwise untouched,
+    JSON null or an absent field as NULL; extra fields are ignored.  Filters on
+    the fields are not pushed below the expansion, so each record is parsed
+    once, whatever follows."""
+    found = envelopes.select("topic", "partition", "offset", F.col("timestamp").alias("kafka_timestamp"), *keep,
+                             json_object(strict_utf8(F.col("value")), T.ArrayType(PAYLOAD)).alias("_found"))
+    return found.select("topic", "partition", "offset", "kafka_timestamp", *keep,
+                        F.inline_outer(F.when(F.size("_found") == 1, F.col("_found"))))
 
 
 def type_fields(transaction_id: Column, user_id: Column, amount_text: Column,
@@ -69,26 +69,18 @@ def parse_transactions(envelopes: DataFrame) -> DataFrame:
     """One typed transaction per topic record (repeats and replays stay):
     ``topic, partition, offset, kafka_timestamp, transaction_id, user_id,
     amount, timestamp, transaction_timestamp``."""
-    p = payload_struct(F.col("value")).alias("p")
-    parsed = envelopes.select("topic", "partition", "offset",
-                              F.col("timestamp").alias("kafka_timestamp"), p)
-    return parsed.select(
+    return with_payload(envelopes).select(
         "topic", "partition", "offset", "kafka_timestamp",
-        *type_fields(F.col("p.transaction_id"), F.col("p.user_id"), F.col("p.amount"),
-                     F.col("p.timestamp")),
+        *type_fields(F.col("transaction_id"), F.col("user_id"), F.col("amount"), F.col("timestamp")),
     )
 
 
 def with_payload_and_reason(envelopes: DataFrame) -> DataFrame:
     """Typed transactions plus ``reason`` (the first failed check, NULL when
     the record is clean) and ``raw_value`` (the value as lossy UTF-8)."""
-    p = payload_struct(F.col("value")).alias("p")
-    parsed = envelopes.select("topic", "partition", "offset", "value",
-                              F.col("timestamp").alias("kafka_timestamp"), p)
-    typed = parsed.select(
+    typed = with_payload(envelopes, "value").select(
         "topic", "partition", "offset", "kafka_timestamp", "value",
-        *type_fields(F.col("p.transaction_id"), F.col("p.user_id"), F.col("p.amount"),
-                     F.col("p.timestamp")),
+        *type_fields(F.col("transaction_id"), F.col("user_id"), F.col("amount"), F.col("timestamp")),
     )
     return typed.select(*TRANSACTION_COLUMNS, reason_of(typed).alias("reason"),
                         lossy_utf8(F.col("value")).alias("raw_value"))
@@ -119,16 +111,3 @@ def quarantine(envelopes: DataFrame) -> DataFrame:
     checked = with_payload_and_reason(envelopes)
     return (checked.filter(F.col("reason").isNotNull())
             .select("topic", "partition", "offset", "reason", "raw_value"))
-
-
-def clean_transactions(envelopes: DataFrame) -> DataFrame:
-    """Typed transactions that pass every check (the complement of
-    :func:`quarantine`)."""
-    checked = with_payload_and_reason(envelopes)
-    return checked.filter(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS)
-
-
-def split_clean_and_quarantine(envelopes: DataFrame) -> DataFrame:
-    """Typed rows with their reason, for jobs that route both outputs from
-    one pass (clean rows have a NULL reason)."""
-    return with_payload_and_reason(envelopes)

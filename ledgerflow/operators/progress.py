@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.money import cents, money_sum
+from ledgerflow.functions.money import exact_part, large_part, money_sum
 from ledgerflow.operators.batches import USER_STATS_QUERY, committed_ranges, rows_of_query
 from ledgerflow.operators.stats import finish_stats, stats_parts
 
-_PART_COLS = ["transaction_count", "amount_cents", "amount_count"]
+_PART_COLS = ["transaction_count", "amount_count"]
 
 
 def running_user_parts(transactions: DataFrame, offset_log: DataFrame,
@@ -27,8 +27,9 @@ def running_user_parts(transactions: DataFrame, offset_log: DataFrame,
                             ["batch_id", "user_id"])
     w = (Window.partitionBy("user_id").orderBy("batch_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return per_batch.select("batch_id", "user_id",
-                            *[F.sum(c).over(w).alias(c) for c in _PART_COLS])
+    amounts = F.struct(*[F.sum(F.col("amount_total")[part]).over(w).alias(part) for part in ("exact", "large")])
+    return per_batch.select("batch_id", "user_id", *[F.sum(c).over(w).alias(c) for c in _PART_COLS],
+                            amounts.alias("amount_total"))
 
 
 def user_stats_updates(transactions: DataFrame, offset_log: DataFrame,
@@ -53,13 +54,13 @@ def dashboard_refreshes(transactions: DataFrame, offset_log: DataFrame,
         "batch_id",
         F.when(first_seen, 1).otherwise(0).alias("_new_user"),
         (F.col("transaction_count") - F.coalesce(prev_count, F.lit(0))).alias("_tx"),
-        (F.coalesce(cents(F.col("total_amount")), F.lit(0))
-         - F.coalesce(cents(prev_total), F.lit(0))).alias("_cents"),
+        *[(F.coalesce(part(F.col("total_amount")), F.lit(0)) - F.coalesce(part(prev_total), F.lit(0))).alias(name)
+          for name, part in (("_exact", exact_part), ("_large", large_part))],
         F.when(F.col("total_amount").isNotNull() & prev_total.isNull(), 1).otherwise(0)
         .alias("_with_total"),
     )
     per_batch = deltas.groupBy("batch_id").agg(*[F.sum(c).alias(c) for c in
-                                                 ["_new_user", "_tx", "_cents", "_with_total"]])
+                                                 ["_new_user", "_tx", "_exact", "_large", "_with_total"]])
     batches = (committed_ranges_all(offset_log)
                .filter(F.col("query_name") == F.lit(query_name))
                .select("batch_id").distinct())
@@ -70,11 +71,12 @@ def dashboard_refreshes(transactions: DataFrame, offset_log: DataFrame,
         "batch_id",
         F.sum("_new_user").over(run).cast("bigint").alias("active_users"),
         F.sum("_tx").over(run).cast("bigint").alias("total_transactions"),
-        F.sum("_cents").over(run).alias("_cents"),
+        F.struct(F.sum("_exact").over(run).alias("exact"),
+                 F.nullif(F.sum("_large").over(run), F.lit(0.0)).alias("large")).alias("_total"),
         F.sum("_with_total").over(run).alias("_with_total"),
     )
     return totals.select("batch_id", "active_users", "total_transactions",
-                         F.when(F.col("_with_total") > 0, money_sum(F.col("_cents")))
+                         F.when(F.col("_with_total") > 0, money_sum(F.col("_total")))
                          .alias("total_amount"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.money import cents, money_mean, money_sum
+from ledgerflow.functions.money import money_mean, money_sum, total
 from ledgerflow.operators.ordering import global_rank, last_n
 from ledgerflow.schemas import HIGH_VALUE_COLUMNS
 
@@ -44,15 +44,15 @@ def recent_stats(high_value_rows: DataFrame, n: int = DASHBOARD_POINTS) -> DataF
     high-value amounts (count 0 and NULLs when there are none)."""
     agg = recent(high_value_rows, n).agg(
         F.count(F.lit(1)).alias("high_value_count"),
-        F.sum(cents(F.col("amount"))).alias("_cents"),
+        total(F.col("amount")).alias("_total"),
         F.count("amount").alias("_n"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
     )
     return agg.select(
         F.col("high_value_count").cast("bigint").alias("high_value_count"),
-        money_sum(F.col("_cents")).alias("total_amount"),
-        money_mean(F.col("_cents"), F.col("_n")).alias("avg_amount"),
+        money_sum(F.col("_total")).alias("total_amount"),
+        money_mean(F.col("_total"), F.col("_n")).alias("avg_amount"),
         "min_amount", "max_amount",
     )
 

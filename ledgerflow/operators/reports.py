@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.formatting import alert_line, stats_line
-from ledgerflow.functions.money import cents, money_sum
+from ledgerflow.functions.money import money_sum, total
 from ledgerflow.functions.times import window_start_ntz
 from ledgerflow.operators.ranking import recent_stats, side_by_side, timeline
 from ledgerflow.operators.stats import high_value_share, overall_totals
@@ -39,9 +39,9 @@ def windowed_user_spend(transactions: DataFrame, width_seconds: int = WINDOW_SEC
                                                          width_seconds)))
     out = rows.groupBy("user_id", "window_start").agg(
         F.count("transaction_id").alias("transaction_count"),
-        F.sum(cents(F.col("amount"))).alias("_cents"))
+        total(F.col("amount")).alias("_total"))
     return out.select("user_id", "window_start", F.col("transaction_count").cast("bigint"),
-                      money_sum(F.col("_cents")).alias("total_amount"))
+                      money_sum(F.col("_total")).alias("total_amount"))
 
 
 # Spending segments: activity by transaction count, ticket size by mean

@@ -14,15 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.money import cents, money_sum
+from ledgerflow.functions.money import exact_part, large_part, money_sum
 from ledgerflow.operators.ordering import materialize
 from ledgerflow.schemas import ARRIVAL
 
 
-def running_sum(df: DataFrame, key: str, order_by: list[str], value: str, out: str,
+def running_sum(df: DataFrame, key: str, order_by: list[str], values: list[str],
                 partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the key's rows up to and
-    including this one in ``order_by`` (ties in order broken arbitrarily)."""
+    """Replace each of ``values`` by its sum over the key's rows up to and
+    including this one in ``order_by`` (ties in order broken arbitrarily);
+    NULL until there is a value."""
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(key)] + [F.col(c) for c in order_by]
@@ -31,16 +32,14 @@ def running_sum(df: DataFrame, key: str, order_by: list[str], value: str, out: s
                           .withColumn("_chunk", F.spark_partition_id()))
     local_w = (Window.partitionBy(key, "_chunk").orderBy(*[F.col(c) for c in order_by])
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = chunked.withColumn("_local", F.sum(value).over(local_w))
-    chunk_totals = chunked.groupBy(key, "_chunk").agg(F.sum(value).alias("_chunk_total"))
+    local = chunked.withColumns({v: F.sum(v).over(local_w) for v in values})
+    chunk_totals = chunked.groupBy(key, "_chunk").agg(*[F.sum(v).alias(v) for v in values])
     # One row per key and chunk: a key spans at most the partition count.
     before_w = (Window.partitionBy(key).orderBy("_chunk")
                 .rowsBetween(Window.unboundedPreceding, -1))
-    carried = chunk_totals.select(key, "_chunk", F.coalesce(F.sum("_chunk_total").over(before_w),
-                                                            F.lit(0)).alias("_carry"))
-    return (local.join(carried, [key, "_chunk"])
-            .withColumn(out, F.col("_local") + F.col("_carry"))
-            .drop("_chunk", "_local", "_carry"))
+    carried = chunk_totals.select(key, "_chunk", *[F.sum(v).over(before_w).alias(f"_{v}") for v in values])
+    both = {v: F.coalesce(F.col(v) + F.col(f"_{v}"), F.col(v), F.col(f"_{v}")) for v in values}
+    return local.join(carried, [key, "_chunk"]).withColumns(both).drop("_chunk", *[f"_{v}" for v in values])
 
 
 def running_user_total(transactions: DataFrame) -> DataFrame:
@@ -48,7 +47,7 @@ def running_user_total(transactions: DataFrame) -> DataFrame:
     cumulative spend up to and including it, in arrival order."""
     rows = (transactions.filter(F.col("user_id").isNotNull() & F.col("amount").isNotNull())
             .select("partition", "offset", "kafka_timestamp", "user_id", "amount",
-                    cents(F.col("amount")).alias("_cents")))
-    summed = running_sum(rows, "user_id", ARRIVAL, "_cents", "_running")
+                    exact_part(F.col("amount")).alias("exact"), large_part(F.col("amount")).alias("large")))
+    summed = running_sum(rows, "user_id", ARRIVAL, ["exact", "large"])
     return summed.select("partition", "offset", "user_id", "amount",
-                         money_sum(F.col("_running")).alias("running_total"))
+                         money_sum(F.struct("exact", "large")).alias("running_total"))

@@ -3,8 +3,8 @@
 Aggregations group by the user id as received (exact text, NULL is a group
 of its own).  Spark aggregates partially before the shuffle, so a user with a
 large share of the traffic is combined on the map side and never lands whole
-in one task.  Totals and means are exact (whole cents) and rounded half away
-from zero to cents.
+in one task.  Totals and means are exact and rounded once, half away from zero
+to cents.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.money import cents, money_mean, money_sum
+from ledgerflow.functions.money import money_mean, money_sum, total
 from ledgerflow.functions.times import hour_of_instant
 
 STATS_COLUMNS = ["user_id", "transaction_count", "total_amount", "avg_amount"]
@@ -20,11 +20,11 @@ STATS_COLUMNS = ["user_id", "transaction_count", "total_amount", "avg_amount"]
 
 def stats_parts(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Mergeable per-group partial sums: ``transaction_count`` (non-NULL ids),
-    ``amount_cents`` (sum of valid amounts in cents) and ``amount_count``."""
+    ``amount_total`` (sum of valid amounts) and ``amount_count``."""
     keys = keys or ["user_id"]
     return rows.groupBy(*keys).agg(
         F.count("transaction_id").alias("transaction_count"),
-        F.sum(cents(F.col("amount"))).alias("amount_cents"),
+        total(F.col("amount")).alias("amount_total"),
         F.count("amount").alias("amount_count"),
     )
 
@@ -35,8 +35,8 @@ def finish_stats(parts: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return parts.select(
         *keys,
         F.col("transaction_count").cast("bigint").alias("transaction_count"),
-        money_sum(F.col("amount_cents")).alias("total_amount"),
-        money_mean(F.col("amount_cents"), F.col("amount_count")).alias("avg_amount"),
+        money_sum(F.col("amount_total")).alias("total_amount"),
+        money_mean(F.col("amount_total"), F.col("amount_count")).alias("avg_amount"),
     )
 
 
@@ -63,7 +63,7 @@ def partition_hour_user_stats(transactions: DataFrame) -> DataFrame:
     parts = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count("transaction_id").alias("transaction_count"),
-        F.sum(cents(F.col("amount"))).alias("amount_cents"),
+        total(F.col("amount")).alias("amount_total"),
         F.count("amount").alias("amount_count"))
     # Counting records needs only their position and arrival time, so this
     # branch reads two columns and skips the payload parse.
@@ -76,8 +76,8 @@ def partition_hour_user_stats(transactions: DataFrame) -> DataFrame:
         *keys,
         F.col("messages").cast("bigint").alias("messages"),
         F.col("transaction_count").cast("bigint").alias("transaction_count"),
-        money_sum(F.col("amount_cents")).alias("total_amount"),
-        money_mean(F.col("amount_cents"), F.col("amount_count")).alias("avg_amount"),
+        money_sum(F.col("amount_total")).alias("total_amount"),
+        money_mean(F.col("amount_total"), F.col("amount_count")).alias("avg_amount"),
         (F.col("messages") / F.col("_all")).alias("share_of_messages"),
     )
 
@@ -89,13 +89,13 @@ def overall_totals(stats: DataFrame) -> DataFrame:
     agg = stats.agg(
         F.count(F.lit(1)).alias("active_users"),
         F.coalesce(F.sum("transaction_count"), F.lit(0)).cast("bigint").alias("total_transactions"),
-        F.coalesce(F.sum(cents(F.col("total_amount"))), F.lit(0)).alias("_cents"),
+        total(F.col("total_amount")).alias("_total"),
     )
     return agg.select(
         F.col("active_users").cast("bigint").alias("active_users"),
         "total_transactions",
-        money_sum(F.col("_cents")).alias("total_amount"),
-        F.coalesce(money_mean(F.col("_cents"), F.col("total_transactions")),
+        F.coalesce(money_sum(F.col("_total")), F.lit(0.0)).alias("total_amount"),
+        F.coalesce(money_mean(F.col("_total"), F.col("total_transactions")),
                    F.lit(0.0)).alias("avg_per_transaction"),
     )
 
@@ -107,13 +107,13 @@ def high_value_share(transactions: DataFrame, threshold: float = 200) -> DataFra
     agg = transactions.groupBy("user_id").agg(
         F.count("amount").alias("valid_amounts"),
         F.count(F.when(over, True)).alias("high_value_count"),
-        F.sum(F.when(over, cents(F.col("amount")))).alias("_cents"),
+        total(F.when(over, F.col("amount"))).alias("_total"),
     )
     return agg.select(
         "user_id", "valid_amounts", "high_value_count",
         F.when(F.col("valid_amounts") > 0,
                F.col("high_value_count") / F.col("valid_amounts")).alias("share"),
-        money_sum(F.col("_cents")).alias("high_value_total"),
+        money_sum(F.col("_total")).alias("high_value_total"),
     )
 
 
@@ -132,24 +132,31 @@ def amount_outliers(transactions: DataFrame, sigmas: int = 3, min_rows: int = 10
     deviations above their user's mean (users with fewer than ``min_rows``
     valid rows, or no spread, are skipped), with the z-score.
 
-    The moments are exact integer sums of cents (n, sum c, sum c^2), so the
-    test ``amount > mean + sigmas * sd`` is decided exactly:
-    ``n*c - sum c > 0`` and ``(n*c - sum c)^2 > sigmas^2 * (n * sum c^2 - (sum c)^2)``.
-    The per-user moments are a small aggregate joined back on the user id;
-    adaptive execution broadcasts it when it is small and splits a hot
+    The test is decided on exact sums of the amounts (n, sum a, sum a^2):
+    ``n*a - sum a > 0`` and ``(n*a - sum a)^2 > sigmas^2 * (n * sum a^2 - (sum a)^2)``.
+    Amounts of ten billion or more would not fit; their users' sums are
+    doubles.  The per-user sums are a small aggregate joined back on the user
+    id; adaptive execution broadcasts it when it is small and splits a hot
     user's rows across tasks otherwise.
     """
-    exact = "decimal(38,0)"
+    whole = "decimal(38,0)"
     rows = (transactions.filter(F.col("user_id").isNotNull() & F.col("amount").isNotNull())
-            .withColumn("_c", cents(F.col("amount"))))
+            .select("partition", "offset", "user_id", "amount"))
+    small = F.abs(F.col("amount")) < F.lit(1e10)
+    scaled = F.col("amount") * F.lit(1e-160)  # so that squares stay finite
+    cents = F.when(small, F.round(F.col("amount") * 100)).cast("bigint")
+    rows = rows.withColumn("_c", cents)
     moments = rows.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("_c").alias("_s1"),
-        F.sum(F.col("_c").cast(exact) * F.col("_c").cast(exact)).alias("_s2"))
-    spread = F.col("_n").cast(exact) * F.col("_s2") - F.col("_s1").cast(exact) * F.col("_s1")
-    moments = (moments.withColumn("_d", spread)
-               .filter((F.col("_n") >= min_rows) & (F.col("_d") > 0)))
+        F.count(F.lit(1)).alias("_n"), F.count("_c").alias("_small"), F.sum("_c").alias("_s1"),
+        F.sum(F.col("_c").cast(whole) * F.col("_c").cast(whole)).alias("_s2"),
+        F.avg(scaled).alias("_mean"), F.stddev_pop(scaled).alias("_sd"))
+    spread = F.col("_n").cast(whole) * F.col("_s2") - F.col("_s1").cast(whole) * F.col("_s1")
+    exact = F.col("_small") == F.col("_n")
+    moments = (moments.withColumn("_d", F.when(exact, spread))
+               .filter((F.col("_n") >= min_rows) & F.when(exact, F.col("_d") > 0).otherwise(F.col("_sd") > 0)))
     joined = rows.join(moments, "user_id")
-    lead = F.col("_n").cast(exact) * F.col("_c") - F.col("_s1")
-    outlier = (lead > 0) & (lead * lead > F.lit(sigmas * sigmas) * F.col("_d"))
-    z = lead.cast("double") / F.sqrt(F.col("_d").cast("double"))
+    lead = F.col("_n").cast(whole) * F.col("_c") - F.col("_s1")
+    rough = (scaled - F.col("_mean")) / F.col("_sd")
+    outlier = F.when(exact, (lead > 0) & (lead * lead > F.lit(sigmas * sigmas) * F.col("_d"))).otherwise(rough > sigmas)
+    z = F.when(exact, lead.cast("double") / F.sqrt(F.col("_d").cast("double"))).otherwise(rough)
     return joined.filter(outlier).select("partition", "offset", "user_id", "amount", z.alias("z"))

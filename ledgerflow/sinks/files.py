@@ -16,7 +16,8 @@ EXPORT_STAMP = "%Y%m%d_%H%M%S"
 # Values are written and read back exactly: with a header, white space kept,
 # and quoted fields allowed to span lines.
 CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
-               "ignoreTrailingWhiteSpace": "false", "multiLine": "true"}
+               "ignoreTrailingWhiteSpace": "false", "multiLine": "true",
+               "escape": '"'}
 # A NULL is written as an empty unquoted field and an empty string as "";
 # reading with a NUL null marker keeps the two apart.
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}

@@ -18,6 +18,8 @@ def read_transactions_csv(spark: SparkSession, path: str, streaming: bool = Fals
     df = (reader.schema(SOURCE_CSV)
           .option("header", "true")
           .option("mode", "PERMISSIVE")
+          .option("multiLine", "true")
+          .option("escape", '"')
           .option("ignoreLeadingWhiteSpace", "false")
           .option("ignoreTrailingWhiteSpace", "false")
           .csv(path))

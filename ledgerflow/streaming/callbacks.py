@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.functions.money import cents, money_sum
+from ledgerflow.functions.money import money_sum, total
 from ledgerflow.operators.changelog import STAT_VALUES, upsert_user_stats
 from ledgerflow.operators.ordering import last_n
 from ledgerflow.operators.ranking import RETAINED_HIGH_VALUE
@@ -96,9 +96,9 @@ class DashboardHistory:
             F.count(F.lit(1)).cast("bigint").alias("active_users"),
             F.coalesce(F.sum("transaction_count"), F.lit(0)).cast("bigint")
             .alias("total_transactions"),
-            F.sum(cents(F.col("total_amount"))).alias("_cents"))
+            total(F.col("total_amount")).alias("_total"))
         return agg.select("active_users", "total_transactions",
-                          money_sum(F.col("_cents")).alias("total_amount"))
+                          money_sum(F.col("_total")).alias("total_amount"))
 
     def __call__(self, snapshot: DataFrame, batch_id: int) -> None:
         row = self.refresh(snapshot)

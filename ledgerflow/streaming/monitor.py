@@ -9,6 +9,8 @@ files, only after the queries are down.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.sinks.files import export_high_value, export_user_stats, run_stamp
@@ -33,7 +35,10 @@ def run_monitor(spark: SparkSession, envelope_stream: DataFrame, work: str,
             high.awaitTermination()
             users.awaitTermination()
         else:
-            spark.streams.awaitAnyTermination(timeout_seconds)
+            # Only these two count; other queries of the session may end.
+            end = None if timeout_seconds is None else time.monotonic() + timeout_seconds
+            while high.isActive and users.isActive and (end is None or time.monotonic() < end):
+                high.awaitTermination(1)
     except KeyboardInterrupt:
         pass
     finally:

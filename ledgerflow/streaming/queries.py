@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerflow.functions.times import ntz_as_instant
-from ledgerflow.functions.money import cents, money_sum
+from ledgerflow.functions.money import money_sum, total
 from ledgerflow.operators.filters import HIGH_VALUE_THRESHOLD, high_value_rows
 from ledgerflow.operators.parse import parse_transactions, with_payload_and_reason
 from ledgerflow.operators.stats import user_stats
@@ -122,11 +122,11 @@ def watermarked_spend_stream(transactions: DataFrame, width: str = "10 minutes",
             .withWatermark("event_time", delay))
     out = rows.groupBy(F.window("event_time", width).alias("w"), "user_id").agg(
         F.count("transaction_id").alias("transaction_count"),
-        F.sum(cents(F.col("amount"))).alias("_cents"))
+        total(F.col("amount")).alias("_total"))
     return out.select("user_id", F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"),
                       F.col("transaction_count").cast("bigint"),
-                      money_sum(F.col("_cents")).alias("total_amount"))
+                      money_sum(F.col("_total")).alias("total_amount"))
 
 
 __all__ = ["start", "typed_stream", "high_value_feed", "write_appends", "write_snapshots",

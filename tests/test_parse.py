@@ -1,16 +1,20 @@
 """Parsing, validation and per-user statistics on hand-built dirty messages,
 and parsing of a whole odd table against the brute-force model."""
 
+import csv
+import glob
 from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerflow.operators import parse, stats
+from ledgerflow.operators import audit, parse, stats
+from ledgerflow.operators.approx import sample_transactions
 from ledgerflow.operators.ranking import rank_users, recent_stats
 from ledgerflow.operators.filters import high_value_rows
 from ledgerflow.operators.reports import alert_lines
 from ledgerflow.schemas import ENVELOPE
+from ledgerflow.sinks.files import export_csv, read_export
 from tests import model
 
 T0 = datetime(2024, 3, 1, 9, 0, 0, tzinfo=timezone.utc)
@@ -150,3 +154,75 @@ def test_user_stats_match_model_on_odd_table(spark, data_dir):
            for r in stats.user_stats(parse.parse_transactions(
                spark.read.schema(ENVELOPE).parquet(path)).repartition(7)).collect()}
     assert got == want
+
+
+def record(spark, *values):
+    return spark.createDataFrame([(None, v, "t", 1, i, T0, 0) for i, v in enumerate(values)], ENVELOPE)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_no_amount_can_fail_or_vanish(spark, ansi):
+    # Made-up amounts: sub-cent ones, half cents, and some beyond any decimal.
+    amounts = {"tiny": ["0.004"] * 3, "half": ["0.01", "0.02"], "minus": ["-0.01", "-0.02"], "big": ["1e17", "1"],
+               "huge": ["1e300", "5", "1e300"], "none": ["x"]}
+    rows = record(spark, *[message(f"t{k}", u, a) for u, found in amounts.items() for k, a in enumerate(found)])
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        got = {r.user_id: (r.total_amount, r.avg_amount)
+               for r in stats.user_stats(parse.parse_transactions(rows)).collect()}
+        assert stats.amount_outliers(parse.parse_transactions(rows), min_rows=1).count() == 0
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert got == {"tiny": (0.01, 0.0), "half": (0.03, 0.02), "minus": (-0.03, -0.02), "big": (1e17 + 1, (1e17 + 1) / 2),
+                   "huge": (2e300, 2e300 / 3), "none": (None, None)}
+
+
+def test_only_one_whole_object_is_a_payload(spark):
+    good = message("a", "u", "5")
+    # Made-up malformed values: text after, before and between objects.
+    bad = [good + b" junk", good + good, good + b"}", good + b"," + good, b"x" + good, good[:-1], b"[" + good + b"]"]
+    rows = record(spark, b" \n" + good + b"\t", *bad)
+    got = {r.offset: r.transaction_id for r in parse.parse_transactions(rows).collect()}
+    assert got == {0: "a"} | {k + 1: None for k in range(len(bad))}
+    assert {r.offset: r.reason for r in parse.quarantine(rows).collect()} == {k + 1: "undecodable" for k in range(len(bad))}
+
+
+def test_a_time_with_a_line_break_is_no_time(spark):
+    rows = record(spark, message("a", "u", "5", "2024-03-01 09:00:00\\n"))
+    assert parse.parse_transactions(rows).first().transaction_timestamp is None
+
+
+def test_each_record_is_parsed_once(spark):
+    rows = high_value_rows(parse.parse_transactions(record(spark, message("a", "u", "500"))))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
+def test_hours_ignore_the_session_time_zone(spark):
+    rows = parse.parse_transactions(record(spark, message("a", "u", "5", "2026-03-08 02:30:00")))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert audit.hourly_volume(rows).first().hour == datetime(2026, 3, 8, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_a_repeated_field_counts_once(spark):
+    got = {r.field: (r.records, r.null_values) for r in audit.payload_field_census(record(spark, b'{"x": 1, "x": null}')).collect()}
+    assert got == {"x": (1, 1)}
+
+
+def test_samples_do_not_depend_on_partitions(spark):
+    rows = spark.range(20_000).selectExpr("'t' AS topic", "0 AS partition", "id AS offset")
+    one, other = (sample_transactions(rows.repartition(n)) for n in (1, 7))
+    assert sorted(one.collect()) == sorted(other.collect()) and 120 < one.count() < 290
+
+
+def test_exports_are_standard_csv(spark, scratch):
+    # Made-up texts with everything that CSV has to quote.
+    texts = ['say "hi"', "a,b", "back\\slash", "two\nlines", "", None, '"', ' padded ', '\\"']
+    rows = spark.createDataFrame([(str(k), t) for k, t in enumerate(texts)], "id string, text string").coalesce(1)
+    path = export_csv(rows, scratch, "texts")
+    assert {r.id: r.text for r in read_export(spark, path, "id string, text string").collect()} == dict(map(lambda r: (r.id, r.text), rows.collect()))
+    with open(glob.glob(f"{path}/part-*.csv")[0], newline="") as file:
+        assert [r[1] for r in csv.reader(file)][1:] == [t or "" for t in texts]
