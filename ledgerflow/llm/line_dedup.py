@@ -10,7 +10,7 @@ earlier line, by document id and then line number, has a Jaccard similarity of
 2. Lines with equal sets are one set, at its earliest place.
 3. Two sets similar enough share a word among their rarest ones (the prefix),
    so sets meet only under those.  Pairs are dropped before they leave the
-   join if their sizes, the places of the shared word or 64-bit sketches of
+   join if their sizes, the places of the shared word or 128-bit sketches of
    the sets show that they have too little in common.
 4. The remaining pairs are compared on all their words.
 
@@ -23,6 +23,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,22 +75,66 @@ def set_id(words: np.ndarray) -> int:
     return int(mix(mix(words).sum(keepdims=True) + np.uint64(len(words)))[0].astype(np.int64))
 
 
-def prefix_length(size: int, percent: int = PERCENT) -> int:
-    """So many of a set's rarest words must meet a similar set's."""
+def prefix_length(size, percent: int = PERCENT):
+    """So many of a set's rarest words must meet a similar set's (a number or
+    an array of numbers)."""
     return size - -(-percent * size // 100) + 1
 
 
-def _described(counts: np.ndarray):
-    def describe(text: bytes) -> tuple:
-        lines = []
-        for number, words in line_sets(text):
-            rare = words[np.lexsort((words, counts[words >> _COUNTER]))][:prefix_length(len(words))]
-            lines.append({
-                "line": number, "set_id": set_id(words),
-                "size": len(words), "prefix": rare.astype(np.uint32).astype(np.int32),
-                "sketch": int(np.bitwise_or.reduce(np.uint64(1) << (words & np.uint64(63))).astype(np.int64))})
-        return text.count(b"\n") + 1, lines
-    return describe
+def describe_lines(text: bytes, counts: np.ndarray) -> tuple[int, list[np.ndarray]]:
+    """The number of lines and, for those with words: their numbers, set ids,
+    sizes and two sketches, and all their prefixes with the length of each."""
+    words, per_line = word_hashes(text), np.array([len(line.split()) for line in text.split(b"\n")])
+    if not len(words):
+        return len(per_line), []
+    line = np.repeat(np.arange(len(per_line)), per_line)
+    order = np.lexsort((words, line))
+    words, line = words[order], line[order]
+    new = np.append(True, (words[1:] != words[:-1]) | (line[1:] != line[:-1]))
+    words, line = words[new], line[new]
+    sizes = np.bincount(line)
+    held = np.flatnonzero(sizes)
+    sizes = sizes[held]
+    starts = np.cumsum(sizes) - sizes
+    bit, half = np.uint64(1) << (words & np.uint64(63)), (words >> np.uint64(6)) & np.uint64(1)
+    rare = words[np.lexsort((words, counts[words >> _COUNTER], line))]
+    lengths = prefix_length(sizes)
+    chosen = np.arange(len(words)) - np.repeat(starts, sizes) < np.repeat(lengths, sizes)
+    return len(per_line), [
+        held, mix(np.add.reduceat(mix(words), starts) + sizes.astype(np.uint64)).astype(np.int64), sizes,
+        *(np.bitwise_or.reduceat(bit * side, starts).astype(np.int64) for side in (half, half ^ np.uint64(1))),
+        rare[chosen].astype(np.uint32).astype(np.int32), lengths]
+
+
+def _described(docs: DataFrame, counts) -> DataFrame:
+    """One row for each line with words, or one without a line for a document
+    that has none; ``row`` numbers the documents' rows."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    columns = ["row", "doc_id", "n_lines", "line", "set_id", "size", "sketch", "other_sketch", "prefix"]
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            found, repeats, n_lines = [], [], []
+            for text in batch.column(1):
+                n, lines = describe_lines(text.as_py(), counts.value)
+                n_lines.append(n)
+                repeats.append(len(lines[0]) if lines else 1)
+                found.append(lines or [np.array([-1]), *[np.zeros(1, np.int64)] * 4, np.zeros(0, np.int32), np.zeros(1, np.int64)])
+            if not found:
+                continue
+            owner = np.repeat(np.arange(len(found)), repeats)
+            line, set_ids, sizes, one, other, words, lengths = (np.concatenate(c) for c in zip(*found))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(row + owner), batch.column(0).take(pa.array(owner)), pa.array(np.array(n_lines)[owner], pa.int32()),
+                pa.array(line, pa.int32(), mask=line < 0), pa.array(set_ids), pa.array(sizes, pa.int32()), pa.array(one),
+                pa.array(other), pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(words))],
+                names=columns)
+            row += len(found)
+
+    return docs.select("doc_id", whole_text().cast("binary").alias("text")).mapInArrow(
+        describe, f"row bigint, doc_id {id_type}, n_lines int, line int, set_id bigint, size int, sketch bigint, "
+                  "other_sketch bigint, prefix array<int>")
 
 
 def _enough(common: Column, one: Column, other: Column) -> Column:
@@ -98,11 +143,11 @@ def _enough(common: Column, one: Column, other: Column) -> Column:
 
 def similar_sets(sets: DataFrame) -> DataFrame:
     """Pairs of sets (``one`` < ``other``) that may be similar enough."""
-    entries = sets.select("set_id", "size", "sketch", F.posexplode("prefix").alias("place", "word"))
+    entries = sets.select("set_id", "size", "sketch", "other_sketch", F.posexplode("prefix").alias("place", "word"))
     a, b = entries.alias("a"), entries.alias("b")
     size_a, size_b, place_a, place_b = (F.col(c) for c in ("a.size", "b.size", "a.place", "b.place"))
     around = F.least(place_a, place_b) + 1 + F.least(size_a - place_a, size_b - place_b) - 1
-    differing = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
+    differing = sum(F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in ("sketch", "other_sketch"))
     pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.set_id") < F.col("b.set_id"))
                    & (F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * PERCENT)
                    & _enough(around, size_a, size_b)
@@ -126,7 +171,7 @@ def _confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _similar(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """Pairs of sets that are similar enough, compared on all their words."""
-    pairs = materialize(similar_sets(firsts.select("set_id", "size", "sketch", "prefix")))
+    pairs = materialize(similar_sets(firsts.select("set_id", "size", "sketch", "other_sketch", "prefix")))
     asked = materialize(pairs.select(F.explode(F.array("one", "other")).alias("set_id")).distinct()
                         .join(firsts.select("set_id", "place.doc_id"), "set_id"))
     sources = materialize(asked.select(F.col("doc_id").alias("_id")).distinct())
@@ -145,14 +190,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     all others; a row that repeats an id and a text repeats its lines.  Null
     and empty texts have one line, which stays."""
     counts = docs.sparkSession.sparkContext.broadcast(word_counts(docs))
-    described = materialize(map_texts(
-        docs, lambda: _described(counts.value),
-        "n_lines int, lines array<struct<line: int, set_id: bigint, size: int, prefix: array<int>, sketch: bigint>>")
-        .withColumn("row", F.monotonically_increasing_id()))
-    place = F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "row", "line")
-    lines = described.select("row", "doc_id", "n_lines", F.explode_outer("lines").alias("l"))
-    known = lines.filter("l IS NOT NULL").select("row", "doc_id", "l.*").withColumn("place", place)
-    firsts = materialize(known.groupBy("set_id").agg(F.min(F.struct("place", "size", "sketch", "prefix")).alias("first"))
+    lines = materialize(_described(docs, counts))
+    place = F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "row", "line").alias("place")
+    firsts = materialize(lines.filter("line IS NOT NULL").groupBy("set_id")
+                         .agg(F.min(F.struct(place, "size", "sketch", "other_sketch", "prefix")).alias("first"))
                          .select("set_id", "first.*"))
     places = firsts.select("set_id", "place")
     links = (_similar(docs, firsts).join(places.toDF("one", "place"), "one")
@@ -162,8 +203,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     stays = materialize(places.join(later, "set_id", "left").filter("repeats IS NULL")
                         .select("set_id", F.col("place.row").alias("row"), F.col("place.line").alias("line"),
                                 F.lit(True).alias("stays")))
-    judged = (lines.select("row", "doc_id", "n_lines", "l.line", "l.set_id")
-              .join(stays, ["row", "line", "set_id"], "left"))
+    judged = lines.select("row", "doc_id", "n_lines", "line", "set_id").join(stays, ["row", "line", "set_id"], "left")
     return (judged.groupBy("row", "doc_id", "n_lines")
             .agg(F.sort_array(F.collect_list(F.when(F.col("stays").isNull(), F.col("line")))).alias("removed"))
             .drop("row"))
