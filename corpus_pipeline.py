@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.llm import exact_dedup, mixing, near_dedup, tokenization, toxicity
-from ledgerflow.llm.queries import HELD_OUT
+from ledgerflow.llm.queries import held_out
 from ledgerflow.operators.ordering import materialize
 from ledgerflow.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that are not toxic; null and empty texts stay."""
-    model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels"), ~HELD_OUT)
+    model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels"), ~held_out())
     return toxicity.drop_toxic(docs, model)
 
 

@@ -7,14 +7,17 @@ divisible by five, so that the others can measure them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (exact_dedup, fingerprints, line_dedup, mixing, near_dedup, quality, secret_scan,
                             sharding, tokenization, toxicity)
 from ledgerflow.sources.tables import read_table
 
-HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+def held_out() -> Column:
+    """Whether a document's label is kept for measuring; never true without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,14 +25,14 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _judged(scores: DataFrame, threshold: float) -> DataFrame:
-    return scores.select("doc_id", F.coalesce(HELD_OUT, F.lit(False)).alias("held_out"), "score",
+    return scores.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How good is each text?  Scores from 0.3 on are worth keeping."""
     docs = _documents(spark, folder)
-    weights = quality.fit_quality(docs, read_table(spark, folder, "labels"), ~HELD_OUT)
+    weights = quality.fit_quality(docs, read_table(spark, folder, "labels"), ~held_out())
     return _judged(quality.score_quality(docs, weights), quality.THRESHOLD)
 
 
@@ -42,7 +45,7 @@ def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic is each text?  Scores from 0.5 on are toxic."""
     docs = _documents(spark, folder)
-    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels"), ~HELD_OUT)
+    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels"), ~held_out())
     return _judged(toxicity.score_toxicity(docs, model), 0.5)
 
 
