@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.text import lossy_utf8
 from ledgerflow.operators import (approx, audit, batches, changelog, dedup, filters, parse,
                                   progress, ranking, reports, running, stats)
+from ledgerflow.operators.ordering import materialize
 from ledgerflow.sources.csv import drop_header_rows
 from ledgerflow.sources.tables import read_table
 
@@ -56,7 +57,9 @@ def parse_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return parse.quarantine(envelopes(spark, folder))
+    """Write the records that fail a check to a table of their own and return
+    it; clean records stay where the other jobs read them."""
+    return materialize(parse.quarantine(envelopes(spark, folder)))
 
 
 def validation_summary(spark: SparkSession, folder: str) -> DataFrame:

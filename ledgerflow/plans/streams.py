@@ -1,8 +1,7 @@
 """Ready-made streaming and sink jobs over a folder of tables.
 
 Each job reads the folder's landed topic records as a file stream, runs the
-streaming query until everything available is processed (``availableNow``),
-and returns what its sink holds, read back with Spark.  Outputs and
+streaming query until everything available is processed, and returns what its sink holds, read back with Spark.  Outputs and
 checkpoints go to a fresh folder under the session's shared checkpoint
 folder.  In production the same builders run on ``read_kafka`` with the
 10-second processing-time trigger.
@@ -24,8 +23,8 @@ from ledgerflow.sinks.files import export_user_stats as write_user_stats_export
 from ledgerflow.sinks.files import publish_tables, read_export
 from ledgerflow.sources.tables import read_table, stream_table
 from ledgerflow.streaming import queries as q
-from ledgerflow.streaming.callbacks import (AppendSink, DashboardHistory, RecentBuffer,
-                                            SnapshotSink, StatsTable, LandingSink)
+from ledgerflow.streaming.callbacks import (AppendSink, DashboardHistory, Inspection, LandingSink,
+                                            NamedTable, RecentBuffer, SnapshotSink, StatsTable)
 from ledgerflow.streaming.monitor import run_monitor
 
 HIGH_VALUE_SCHEMA = T.StructType([
@@ -62,12 +61,21 @@ def _drain(writer, name: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _catch_up(writer, name: str, checkpoint: str) -> None:
+    """Run a query on its regular trigger until it has read all there is."""
+    query = q.start(writer, name, checkpoint)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def stream_high_value(spark: SparkSession, folder: str) -> DataFrame:
     """The high-value feed as a streaming query handing each batch to an
     idempotent append callback."""
     work = work_dir(spark, "stream_high_value")
     sink = AppendSink(f"{work}/output")
-    _drain(q.write_appends(q.high_value_feed(_typed(spark, folder)), sink),
+    _catch_up(q.write_appends(q.high_value_feed(_typed(spark, folder)), sink),
            q.HIGH_VALUE_QUERY, f"{work}/checkpoint")
     return sink.read(spark, HIGH_VALUE_SCHEMA)
 
@@ -77,7 +85,7 @@ def stream_user_stats(spark: SparkSession, folder: str) -> DataFrame:
     published table."""
     work = work_dir(spark, "stream_user_stats")
     sink = SnapshotSink(f"{work}/published")
-    _drain(q.write_snapshots(q.running_user_stats(_typed(spark, folder)), sink),
+    _catch_up(q.write_snapshots(q.running_user_stats(_typed(spark, folder)), sink),
            q.USER_STATS_QUERY, f"{work}/checkpoint")
     return sink.read(spark)
 
@@ -103,27 +111,23 @@ def file_sink_high_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def memory_sink_high_value(spark: SparkSession, folder: str,
                            name: str = "high_value_transactions") -> DataFrame:
-    """The high-value feed exposed as a session table named ``name``.  The
-    rows are appended to files and the name is a view over them, so the
-    table can be queried while the stream runs and is not bound by driver
-    memory (``queries.to_memory`` is the driver-memory variant)."""
+    """The high-value feed exposed as a session table named ``name``, which
+    can be queried while the stream runs.  The rows are appended to files and
+    the name is a view over them, so it is not bound by driver memory
+    (``queries.to_memory`` is the driver-memory variant)."""
     work = work_dir(spark, "memory_sink_high_value")
-    sink = AppendSink(f"{work}/output")
-    _drain(q.write_appends(q.high_value_feed(_typed(spark, folder)), sink),
-           name, f"{work}/checkpoint")
-    sink.read(spark, HIGH_VALUE_SCHEMA).createOrReplaceTempView(name)
+    sink = NamedTable(spark, f"{work}/output", name, HIGH_VALUE_SCHEMA)
+    _drain(q.write_appends(q.high_value_feed(_typed(spark, folder)), sink), name, f"{work}/checkpoint")
     return spark.table(name)
 
 
 def console_inspection(spark: SparkSession, folder: str) -> DataFrame:
-    """Print the high-value rows micro-batch by micro-batch; returns the
-    progress of the batches that were printed."""
+    """Print the first high-value rows of each micro-batch; returns every
+    batch with its number of rows."""
     work = work_dir(spark, "console_inspection")
-    query = q.start(q.to_console(q.high_value_feed(_typed(spark, folder))),
-                    "console_inspection", f"{work}/checkpoint", available_now=True)
-    query.awaitTermination()
-    progress_rows = [(int(p["batchId"]), int(p["numInputRows"])) for p in query.recentProgress]
-    return spark.createDataFrame(progress_rows, "batch_id bigint, input_rows bigint")
+    sink = Inspection(f"{work}/printed")
+    _drain(q.write_appends(q.high_value_feed(_typed(spark, folder)), sink), "console_inspection", f"{work}/checkpoint")
+    return sink.table.read(spark, T.StructType([T.StructField("rows", T.LongType())])).select("batch_id", "rows")
 
 
 def land_typed_transactions(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,6 +42,37 @@ class AppendSink:
             raise
 
 
+class NamedTable(AppendSink):
+    """An append table that the session can query by ``name`` from before the
+    first batch on; every batch refreshes the name."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, schema: T.StructType):
+        super().__init__(folder)
+        self.spark, self.name, self.schema = spark, name, schema
+        self.refresh()
+
+    def refresh(self) -> None:
+        self.read(self.spark, self.schema).createOrReplaceTempView(self.name)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        super().__call__(batch, batch_id)
+        self.refresh()
+
+
+class Inspection(AppendSink):
+    """Prints the first ``rows`` rows of each batch, which is all that the
+    driver receives, and keeps each batch's number of rows."""
+
+    def __init__(self, folder: str, rows: int = 20, truncate: bool = False):
+        super().__init__(folder)
+        self.rows, self.truncate = rows, truncate
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch: {batch_id}")
+        batch.show(self.rows, self.truncate)
+        super().__call__(batch.agg(F.count(F.lit(1)).alias("rows")), batch_id)
+
+
 class RecentBuffer:
     """The ``n`` latest rows by arrival, kept across micro-batches: each batch
     is merged with the newest committed buffer below its id and stored as

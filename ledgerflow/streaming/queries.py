@@ -81,13 +81,6 @@ def running_user_stats(transactions: DataFrame) -> DataFrame:
     return user_stats(transactions)
 
 
-def to_console(df: DataFrame, mode: str = "append", rows: int = 20,
-               truncate: bool = False) -> DataStreamWriter:
-    """Print each micro-batch (its first ``rows`` rows) for inspection."""
-    return (df.writeStream.outputMode(mode).format("console")
-            .option("numRows", str(rows)).option("truncate", str(truncate).lower()))
-
-
 def to_memory(df: DataFrame, name: str, mode: str = "append") -> DataStreamWriter:
     """Keep the results in a driver-memory table queryable by ``name``; for
     inspecting small streams only (the rows live on the driver)."""

@@ -2,6 +2,7 @@
 checkpoint and redelivered batch ids give the batch result."""
 
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,7 +16,8 @@ from ledgerflow.schemas import ENVELOPE, HIGH_VALUE_COLUMNS
 from ledgerflow.sources.topic import stream_envelopes
 from ledgerflow.streaming import queries as q
 from ledgerflow.streaming.callbacks import (AppendSink, DashboardHistory, DedupSink, LandingSink,
-                                            RecentBuffer, SnapshotSink, StatsTable)
+                                            NamedTable, RecentBuffer, SnapshotSink, StatsTable)
+from ledgerflow.streaming.monitor import run_monitor
 
 CHUNKS = 4
 
@@ -252,3 +254,22 @@ def test_watermark_drops_rows_behind_it(spark, scratch):
     assert (10, 0, 1) in starts
     assert all(not (h == 10 and c > 1) for h, _, c in starts)
     assert (12, 0, 1) in starts
+
+
+def test_named_table_can_be_queried_between_batches(spark, scratch):
+    schema = "transaction_id string, user_id string, amount double, timestamp string"
+    batch = spark.createDataFrame([("a", "u", 250.0, None)], schema)
+    table = NamedTable(spark, scratch, "seen_so_far", batch.schema)
+    counts = [spark.table("seen_so_far").count()]
+    for batch_id in (0, 1, 1):  # the last one is delivered again
+        table(batch, batch_id)
+        counts.append(spark.table("seen_so_far").count())
+    assert counts == [0, 1, 2, 2]
+
+
+def test_monitor_outlives_other_queries(spark, staged, scratch):
+    source = spark.readStream.schema(ENVELOPE).parquet(staged)
+    run(source.writeStream.format("noop"), "ends_early", f"{scratch}/other")
+    started = time.monotonic()
+    run_monitor(spark, source, f"{scratch}/monitor", every="1 second", timeout_seconds=8)
+    assert time.monotonic() - started >= 8
