@@ -13,6 +13,9 @@ trainer, which cuts words in the middle.  Matches under ``SHORTEST`` bytes are
 switched off; with a gap before every word, a match needs a word's first five
 bytes.  Each window starts with an opening that both dictionaries hold, as
 the first match in a window costs more than the others.
+
+The compressor does not look for matches at every byte, so a text with only
+one or two toxic words can pass; several are found reliably.
 """
 
 from __future__ import annotations
