@@ -12,10 +12,12 @@ often than the other.  Its content is chosen here and not by zstandard's own
 trainer, which cuts words in the middle.  Matches under ``SHORTEST`` bytes are
 switched off; with a gap before every word, a match needs a word's first five
 bytes.  Each window starts with an opening that both dictionaries hold, as
-the first match in a window costs more than the others.
+the first match in a window costs more than the others.  Windows are short,
+so that one toxic word is a clear saving, and the compressor looks for
+matches at every byte.
 
-The compressor does not look for matches at every byte, so a text with only
-one or two toxic words can pass; several are found reliably.
+Near copies in the sample would make their subject look like a mark of their
+class, so only texts that share no sampled run of words are learnt from.
 """
 
 from __future__ import annotations
@@ -30,10 +32,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 
 from ledgerflow.llm.documents import labelled_sample, map_texts
+from ledgerflow.llm.word_hashing import constants, minimum_hashes, shingle_hashes, word_hashes
 
-WINDOW = 16
-GAP = b"  "
-SHORTEST = 7
+WINDOW = 8
+GAP = b"\n"
+SHORTEST = 6
 OPENING = bytes(range(128, 144))
 #: A dictionary's largest size.
 DICTIONARY_BYTES = 65_536
@@ -44,6 +47,7 @@ RATIO, UNSEEN, TEXTS = 8, 6, 5
 #: At most so many labelled documents of each class are used.
 PER_CLASS = 4_000
 LARGEST = 3
+_SAMPLED = constants(8, 9)
 
 
 @dataclass(frozen=True)
@@ -75,7 +79,7 @@ def train_dictionary(own: Counter, texts: int, other: Counter, others: int) -> b
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     options = zstandard.ZstdCompressionParameters.from_level(
-        1, strategy=zstandard.STRATEGY_FAST, min_match=SHORTEST,
+        1, strategy=zstandard.STRATEGY_GREEDY, min_match=SHORTEST, search_log=4,
         write_content_size=False, write_checksum=False, write_dict_id=False)
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(dict_data=content, compression_params=options)
@@ -109,10 +113,22 @@ def calibrate(values: np.ndarray, labels: np.ndarray) -> float:
     return float(limits[int(np.argmax(right))])
 
 
+def distinct_texts(examples: Iterable[tuple[bytes, int]]) -> Iterator[tuple[bytes, int]]:
+    """The examples that share no minimum hash of their five-word runs with an
+    earlier one."""
+    seen: set[tuple[int, int]] = set()
+    for text, label in examples:
+        lowest = minimum_hashes(shingle_hashes(word_hashes(text)), _SAMPLED)
+        own = set(enumerate(lowest.tolist()))
+        if not own & seen:
+            yield text, label
+        seen |= own
+
+
 def fit(examples: Iterable[tuple[bytes, int]]) -> ToxicityModel:
     """Three of four texts train the dictionaries, the fourth the threshold.
     Without texts of both classes nothing is toxic."""
-    examples = list(examples)
+    examples = list(distinct_texts(examples))
     learn = [e for k, e in enumerate(examples) if k % 4]
     held = [e for k, e in enumerate(examples) if not k % 4]
     toxic, ordinary = [t for t, y in learn if y], [t for t, y in learn if not y]
