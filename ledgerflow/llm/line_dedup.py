@@ -9,7 +9,8 @@ earlier line, by document id and then line number, has a Jaccard similarity of
    frequent than they are, and any common order gives the same pairs.
 2. Lines with equal sets are one set, at its earliest place.
 3. Two sets similar enough share a word among their rarest ones (the prefix),
-   so sets meet only under those.  Pairs are dropped before they leave the
+   so sets meet only under those: first the earliest set under each word, which
+   settles most near copies, then all earlier ones.  Pairs are dropped before they leave the
    join if their sizes, the places of the shared word or 128-bit sketches of
    the sets show that they have too little in common.
 4. The remaining pairs are compared on all their words.
@@ -34,21 +35,16 @@ from ledgerflow.operators.ordering import materialize
 PERCENT = 90
 COUNTERS = 1 << 20
 _COUNTER = np.uint64(64 - 20)
+_BELOW = np.uint64((1 << 44) - 1)
 
 
 def word_counts(docs: DataFrame) -> np.ndarray:
     """How often words occur, by the first 20 bits of their hash."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, waiting, held = np.zeros(COUNTERS, np.int64), [], 0
+        total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                waiting.append(word_hashes(text.as_py()) >> _COUNTER)
-                held += len(waiting[-1])
-                if held > COUNTERS:
-                    total += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=COUNTERS)
-                    waiting, held = [], 0
-        if held:
-            total += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=COUNTERS)
+            words = word_hashes(b"\n".join(batch.column(0).to_pylist()))
+            total += np.bincount((words >> _COUNTER).astype(np.int64), minlength=COUNTERS)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(total[found])], names=["counter", "n"])
 
@@ -81,15 +77,25 @@ def prefix_length(size, percent: int = PERCENT):
     return size - -(-percent * size // 100) + 1
 
 
-def describe_lines(text: bytes, counts: np.ndarray) -> tuple[int, list[np.ndarray]]:
-    """The number of lines and, for those with words: their numbers, set ids,
-    sizes and two sketches, and all their prefixes with the length of each."""
-    words, per_line = word_hashes(text), np.array([len(line.split()) for line in text.split(b"\n")])
+def rarity_order(counts: np.ndarray) -> np.ndarray:
+    """The place of each counter when the rarest come first."""
+    places = np.empty(COUNTERS, np.uint64)
+    places[np.argsort(counts, kind="stable")] = np.arange(COUNTERS, dtype=np.uint64)
+    return places
+
+
+def describe_lines(text: bytes, places: np.ndarray) -> list[np.ndarray]:
+    """For the lines of a text that have words: their numbers, set ids, sizes
+    and two sketches, and all their prefixes with the length of each."""
+    words = word_hashes(text)
     if not len(words):
-        return len(per_line), []
+        return [np.zeros(0, np.int64)] * 7
+    per_line = np.fromiter((len(line.split()) for line in text.split(b"\n")), np.int64)
     line = np.repeat(np.arange(len(per_line)), per_line)
-    order = np.lexsort((words, line))
-    words, line = words[order], line[order]
+    # The counter's place instead of its number: rare words have small keys.
+    keys = places[words >> _COUNTER] << _COUNTER | words & _BELOW
+    order = np.lexsort((keys, line))
+    words = words[order]
     new = np.append(True, (words[1:] != words[:-1]) | (line[1:] != line[:-1]))
     words, line = words[new], line[new]
     sizes = np.bincount(line)
@@ -97,16 +103,14 @@ def describe_lines(text: bytes, counts: np.ndarray) -> tuple[int, list[np.ndarra
     sizes = sizes[held]
     starts = np.cumsum(sizes) - sizes
     bit, half = np.uint64(1) << (words & np.uint64(63)), (words >> np.uint64(6)) & np.uint64(1)
-    rare = words[np.lexsort((words, counts[words >> _COUNTER], line))]
     lengths = prefix_length(sizes)
     chosen = np.arange(len(words)) - np.repeat(starts, sizes) < np.repeat(lengths, sizes)
-    return len(per_line), [
-        held, mix(np.add.reduceat(mix(words), starts) + sizes.astype(np.uint64)).astype(np.int64), sizes,
-        *(np.bitwise_or.reduceat(bit * side, starts).astype(np.int64) for side in (half, half ^ np.uint64(1))),
-        rare[chosen].astype(np.uint32).astype(np.int32), lengths]
+    return [held, mix(np.add.reduceat(mix(words), starts) + sizes.astype(np.uint64)).astype(np.int64), sizes,
+            *(np.bitwise_or.reduceat(bit * side, starts).astype(np.int64) for side in (half, half ^ np.uint64(1))),
+            words[chosen].astype(np.uint32).astype(np.int32), lengths]
 
 
-def _described(docs: DataFrame, counts) -> DataFrame:
+def _described(docs: DataFrame, places) -> DataFrame:
     """One row for each line with words, or one without a line for a document
     that has none; ``row`` numbers the documents' rows."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -115,22 +119,24 @@ def _described(docs: DataFrame, counts) -> DataFrame:
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            found, repeats, n_lines = [], [], []
-            for text in batch.column(1):
-                n, lines = describe_lines(text.as_py(), counts.value)
-                n_lines.append(n)
-                repeats.append(len(lines[0]) if lines else 1)
-                found.append(lines or [np.array([-1]), *[np.zeros(1, np.int64)] * 4, np.zeros(0, np.int32), np.zeros(1, np.int64)])
-            if not found:
+            texts = batch.column(1).to_pylist()
+            if not texts:
                 continue
-            owner = np.repeat(np.arange(len(found)), repeats)
-            line, set_ids, sizes, one, other, words, lengths = (np.concatenate(c) for c in zip(*found))
+            # All texts of a batch are described as one, then told apart.
+            n_lines = np.array([text.count(b"\n") + 1 for text in texts])
+            ends = np.cumsum(n_lines)
+            line, *values, prefixes, lengths = describe_lines(b"\n".join(texts), places.value)
+            owner = np.searchsorted(ends, line, side="right")
+            line = line - (ends - n_lines)[owner]
+            bare = np.setdiff1d(np.arange(len(texts)), owner)
+            owner, line = np.append(owner, bare), np.append(line, np.full(len(bare), -1))
+            set_ids, sizes, one, other, lengths = (np.append(v, np.zeros(len(bare), np.int64)) for v in (*values, lengths))
             yield pa.RecordBatch.from_arrays([
-                pa.array(row + owner), batch.column(0).take(pa.array(owner)), pa.array(np.array(n_lines)[owner], pa.int32()),
+                pa.array(row + owner), batch.column(0).take(pa.array(owner)), pa.array(n_lines[owner], pa.int32()),
                 pa.array(line, pa.int32(), mask=line < 0), pa.array(set_ids), pa.array(sizes, pa.int32()), pa.array(one),
-                pa.array(other), pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(words))],
-                names=columns)
-            row += len(found)
+                pa.array(other), pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()),
+                                                          pa.array(prefixes, pa.int32()))], names=columns)
+            row += len(texts)
 
     return docs.select("doc_id", whole_text().cast("binary").alias("text")).mapInArrow(
         describe, f"row bigint, doc_id {id_type}, n_lines int, line int, set_id bigint, size int, sketch bigint, "
@@ -141,14 +147,19 @@ def _enough(common: Column, one: Column, other: Column) -> Column:
     return common * (100 + PERCENT) >= (one + other) * PERCENT
 
 
-def similar_sets(sets: DataFrame) -> DataFrame:
-    """Pairs of sets (``one`` < ``other``) that may be similar enough."""
-    entries = sets.select("set_id", "size", "sketch", "other_sketch", F.posexplode("prefix").alias("place", "word"))
-    a, b = entries.alias("a"), entries.alias("b")
-    size_a, size_b, place_a, place_b = (F.col(c) for c in ("a.size", "b.size", "a.place", "b.place"))
-    around = F.least(place_a, place_b) + 1 + F.least(size_a - place_a, size_b - place_b) - 1
+def _postings(sets: DataFrame) -> DataFrame:
+    """Each set under every word of its prefix."""
+    return sets.select("set_id", "place", "size", "sketch", "other_sketch", F.posexplode("prefix").alias("at", "word"))
+
+
+def similar_sets(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Pairs of a set (``one``) and an earlier one (``other``), both given as
+    postings, that may be similar enough."""
+    a, b = later.alias("a"), earlier.alias("b")
+    size_a, size_b, at_a, at_b = (F.col(c) for c in ("a.size", "b.size", "a.at", "b.at"))
+    around = F.least(at_a, at_b) + F.least(size_a - at_a, size_b - at_b)
     differing = sum(F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in ("sketch", "other_sketch"))
-    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.set_id") < F.col("b.set_id"))
+    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.place") > F.col("b.place"))
                    & (F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * PERCENT)
                    & _enough(around, size_a, size_b)
                    & _enough((size_a + size_b - differing) / 2, size_a, size_b))
@@ -169,9 +180,10 @@ def _confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["one", "other"]).filter(pa.array(similar, pa.bool_()))
 
 
-def _similar(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Pairs of sets that are similar enough, compared on all their words."""
-    pairs = materialize(similar_sets(firsts.select("set_id", "size", "sketch", "other_sketch", "prefix")))
+def _confirmed(docs: DataFrame, firsts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The sets (``set_id``) that are similar enough to an earlier one of
+    ``pairs``, compared on all their words."""
+    pairs = materialize(pairs)
     asked = materialize(pairs.select(F.explode(F.array("one", "other")).alias("set_id")).distinct()
                         .join(firsts.select("set_id", "place.doc_id"), "set_id"))
     sources = materialize(asked.select(F.col("doc_id").alias("_id")).distinct())
@@ -180,8 +192,24 @@ def _similar(docs: DataFrame, firsts: DataFrame) -> DataFrame:
                         .select(F.inline("lines")).join(broadcast_if_small(asked.select("set_id")), "set_id", "left_semi")
                         .dropDuplicates(["set_id"]))
     one, other = words.toDF("one", "words"), words.toDF("other", "other_words")
-    return pairs.join(one, "one").join(other, "other").select("one", "other", "words", "other_words").mapInArrow(
+    similar = pairs.join(one, "one").join(other, "other").select("one", "other", "words", "other_words").mapInArrow(
         _confirm, "one bigint, other bigint")
+    return materialize(similar.select(F.col("one").alias("set_id")).distinct())
+
+
+def _repeating(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The sets that are similar enough to an earlier one.
+
+    One earlier set is enough, and in a large group of near copies nearly all
+    are similar to the earliest under a common word.  So sets meet only that
+    one first, and those without a match then meet all earlier ones."""
+    postings = _postings(firsts)
+    earliest = (postings.groupBy("word")
+                .agg(F.min(F.struct("place", "set_id", "size", "sketch", "other_sketch", "at")).alias("first"))
+                .select("word", "first.*"))
+    found = _confirmed(docs, firsts, similar_sets(postings, earliest))
+    still_open = _postings(firsts.join(broadcast_if_small(found), "set_id", "left_anti"))
+    return found.unionAll(_confirmed(docs, firsts, similar_sets(still_open, postings)))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -189,18 +217,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     of its lines that repeat an earlier one.  Rows without an id come after
     all others; a row that repeats an id and a text repeats its lines.  Null
     and empty texts have one line, which stays."""
-    counts = docs.sparkSession.sparkContext.broadcast(word_counts(docs))
-    lines = materialize(_described(docs, counts))
+    order = docs.sparkSession.sparkContext.broadcast(rarity_order(word_counts(docs)))
+    lines = materialize(_described(docs, order))
     place = F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "row", "line").alias("place")
     firsts = materialize(lines.filter("line IS NOT NULL").groupBy("set_id")
                          .agg(F.min(F.struct(place, "size", "sketch", "other_sketch", "prefix")).alias("first"))
                          .select("set_id", "first.*"))
-    places = firsts.select("set_id", "place")
-    links = (_similar(docs, firsts).join(places.toDF("one", "place"), "one")
-             .join(places.toDF("other", "other_place"), "other"))
-    later = links.select(F.when(F.col("place") > F.col("other_place"), F.col("one")).otherwise(F.col("other"))
-                         .alias("set_id")).distinct().withColumn("repeats", F.lit(True))
-    stays = materialize(places.join(later, "set_id", "left").filter("repeats IS NULL")
+    later = _repeating(docs, firsts)
+    stays = materialize(firsts.join(later, "set_id", "left_anti")
                         .select("set_id", F.col("place.row").alias("row"), F.col("place.line").alias("line"),
                                 F.lit(True).alias("stays")))
     judged = lines.select("row", "doc_id", "n_lines", "line", "set_id").join(stays, ["row", "line", "set_id"], "left")
