@@ -65,6 +65,14 @@ def stats_as_of_batch(changelog: DataFrame, as_of: int | None = None) -> DataFra
     return latest.select("user_id", "as_of_batch", *STAT_VALUES)
 
 
+def compact_changelog(changelog: DataFrame, as_of: int) -> DataFrame:
+    """The changes after batch ``as_of`` and each user's latest one up to it:
+    all that merging, and reading the table as of that batch or later, need."""
+    columns = ["batch_id", "user_id", *STAT_VALUES]
+    return (latest_changes(changelog, F.lit(as_of)).select(*columns)
+            .unionByName(changelog.filter(F.col("batch_id") > as_of).select(*columns).dropDuplicates()))
+
+
 def changelog_regressions(changelog: DataFrame) -> DataFrame:
     """Consecutive changelog rows of a user (by batch id) where the running
     count went down.  Two different rows of one user in one batch have no

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import lossy_utf8
 from ledgerflow.operators import (approx, audit, batches, changelog, dedup, filters, parse,
-                                  progress, ranking, reports, running, stats)
+                                  progress, ranking, reports, resends, running, stats, user_ids)
 from ledgerflow.operators.ordering import materialize
+from ledgerflow.schemas import STATS_CHANGELOG
+from ledgerflow.session import work_dir
 from ledgerflow.sources.csv import drop_header_rows
 from ledgerflow.sources.tables import read_table
+from ledgerflow.streaming.versioned import VersionedTable
 
 DEFAULT_KEYWORD = "refund"
 CURRENCY_KEYWORD = "EUR"
@@ -298,3 +301,35 @@ def changelog_regressions(spark: SparkSession, folder: str) -> DataFrame:
 def user_stats_delta(spark: SparkSession, folder: str) -> DataFrame:
     return changelog.user_stats_delta(user_stats_of(spark, folder),
                                       read_table(spark, folder, "stats_snapshot"))
+
+
+def compact_stats_changelog(spark: SparkSession, folder: str, as_of: int | None = None) -> DataFrame:
+    """Publish the changelog without the rows that nothing reads any more.
+    Readers of the versioned table see the last complete version, so never a
+    mixture of both."""
+    full = read_table(spark, folder, "stats_changelog")
+    if as_of is None:
+        as_of = changelog.default_as_of(full).first()[0] or 0
+    table = VersionedTable(work_dir(spark, "stats_changelog"), STATS_CHANGELOG)
+    table.publish(changelog.compact_changelog(full, as_of), as_of)
+    return table.read(spark)
+
+
+# Producer runs, lost records and spellings --------------------------------
+
+def producer_run_resends(spark: SparkSession, folder: str) -> DataFrame:
+    """What did each run of the back office's producer add or repeat?"""
+    return resends.run_resends(read_table(spark, folder, "tx_run_envelopes"))
+
+
+def lost_topic_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Which records left their topic before they were landed?"""
+    columns = ["topic", "partition", "offset", "timestamp"]
+    return resends.lost_ranges(envelopes(spark, folder).select(*columns).unionByName(
+        read_table(spark, folder, "tx_run_envelopes").select(*columns)))
+
+
+def unify_user_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics per user whatever the spelling of the id.  The mapping of
+    spellings is stored first, and the statistics are summed from it."""
+    return user_ids.unified_stats(materialize(user_ids.spelling_parts(transactions(spark, folder))))
