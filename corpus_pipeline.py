@@ -28,8 +28,9 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document for each group of near duplicates."""
-    return near_dedup.drop_near_duplicates(docs)
+    """One document for each group of texts that share at least 80% of their
+    five-word runs, directly or through others."""
+    return near_dedup.drop_near_duplicates(docs, percent=80, matches=36)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,14 +3,16 @@
 A text's set holds its distinct runs of five words, with A-Z lower-cased; a
 shorter text is one run as a whole.  Its signature has ``COORDINATES``
 minimum hashes, and two signatures agree in a coordinate with the probability
-of the sets' Jaccard similarity.  Pairs with at least ``MATCHES`` equal
-coordinates are candidates; at a similarity of 0.85 fewer than three pairs in
-a million have less.
+of the sets' Jaccard similarity.  Pairs with at least ``matches`` equal
+coordinates are candidates, and those with a similarity of ``percent`` or more
+are linked.  ``matches`` decides how many are missed: at a similarity of 0.85,
+fewer than three pairs in a million have less than 40 equal coordinates; at
+0.8, fewer than five in a million have less than 36.
 
 1. Texts with equal sets are one class, represented by its smallest id.
 2. Representatives are posted under coordinate-value pairs.  Ordered by
-   rarity, two signatures with ``MATCHES`` pairs in common share one of the
-   first ``COORDINATES - MATCHES + 1``; only those are posted, so the long
+   rarity, two signatures with ``matches`` pairs in common share one of the
+   first ``COORDINATES - matches + 1``; only those are posted, so the long
    lists of frequent pairs are skipped, and most texts are never posted.
 3. Documents that share a list, directly or through others, form a group.
    Inside a group, collisions of whole signatures are counted, and pairs above
@@ -38,9 +40,9 @@ from ledgerflow.operators.ordering import materialize
 
 WORDS = 5
 COORDINATES = 64
-MATCHES = 40
-#: Links need 100 * intersection >= PERCENT * union.
+#: Links need 100 * intersection >= percent * union.
 PERCENT = 85
+MATCHES = 40
 BLOCK_DOCUMENTS = 2_000
 BLOCK_SHINGLES = 2_000_000
 
@@ -102,22 +104,23 @@ def link_block(nodes: np.ndarray, signatures: np.ndarray, sets: list[np.ndarray]
     return [(int(nodes[k]), int(nodes[root[k]])) for k in range(len(nodes)) if root[k] != k]
 
 
-def _link_group(rows: pd.DataFrame) -> pd.DataFrame:
+def _link_group(rows: pd.DataFrame, percent: int, matches: int) -> pd.DataFrame:
     rows = rows.sort_values(["node", "side"], kind="stable")
     links = link_block(
         rows.node.to_numpy(), np.stack([np.frombuffer(s, np.uint32) for s in rows.signature]),
-        [np.frombuffer(s, np.uint64) for s in rows.shingles], rows.side.to_numpy().astype(bool))
+        [np.frombuffer(s, np.uint64) for s in rows.shingles], rows.side.to_numpy().astype(bool),
+        percent, matches)
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def _groups(signed: DataFrame) -> DataFrame:
+def _groups(signed: DataFrame, matches: int) -> DataFrame:
     """``node`` and ``group`` of all documents that share a posting list."""
     postings = signed.select(F.col("doc_id").alias("node"), F.explode("postings").alias("posting"))
     shared = postings.groupBy("posting").agg(F.count(F.lit(1)).alias("frequency")).filter("frequency > 1")
     rarest = (postings.join(shared, "posting").groupBy("node")
               .agg(F.sort_array(F.collect_set(F.struct("frequency", "posting"))).alias("shared"))
-              .filter(F.size("shared") >= MATCHES)
-              .select("node", F.explode(F.slice("shared", F.lit(1), F.size("shared") - MATCHES + 1)).alias("entry"))
+              .filter(F.size("shared") >= matches)
+              .select("node", F.explode(F.slice("shared", F.lit(1), F.size("shared") - matches + 1)).alias("entry"))
               .select("node", "entry.posting"))
     lists = materialize(rarest)
     first = lists.groupBy("posting").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
@@ -126,7 +129,7 @@ def _groups(signed: DataFrame) -> DataFrame:
         stars.select("component", "component").distinct())
 
 
-def _links(docs: DataFrame, groups: DataFrame) -> DataFrame:
+def _links(docs: DataFrame, groups: DataFrame, percent: int, matches: int) -> DataFrame:
     """``node`` and ``component`` of linked representatives."""
     members = broadcast_if_small(groups)
     texts = docs.join(members, docs["doc_id"] == members["node"], "left_semi")
@@ -140,13 +143,14 @@ def _links(docs: DataFrame, groups: DataFrame) -> DataFrame:
             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("group", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"),
                     (own > other).cast("int").alias("side"), "node", "signature", "shingles"))
-    links = materialize(rows.groupBy("group", "low", "high").applyInPandas(_link_group, "a bigint, b bigint"))
+    links = materialize(rows.groupBy("group", "low", "high").applyInPandas(
+        lambda block: _link_group(block, percent, matches), "a bigint, b bigint"))
     if spread.filter("blocks > 1").isEmpty():
         return links.toDF("node", "component")
     return connected_components(links)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT, matches: int = MATCHES) -> DataFrame:
     """Every document with ``n_shingles``, its ``component_id`` (the smallest
     id it is linked with, directly or through others) and ``kept``, true for
     the document that stands for its component.  Rows that repeat an id are
@@ -157,8 +161,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies = materialize(usable.select("doc_id", "set_id").join(classes, "set_id")
                          .filter("doc_id > class_id").select("doc_id", "set_id", "class_id").distinct())
     known = broadcast_if_small(copies, 200_000)
-    groups = materialize(_groups(usable.join(known, ["doc_id", "set_id"], "left_anti")))
-    linked = _links(docs, groups)
+    groups = materialize(_groups(usable.join(known, ["doc_id", "set_id"], "left_anti"), matches))
+    linked = _links(docs, groups, percent, matches)
     return (signed.select("doc_id", "n_shingles", "set_id").join(known, ["doc_id", "set_id"], "left")
             .withColumn("node", F.coalesce("class_id", F.when(F.col("set_id").isNotNull(), F.col("doc_id"))))
             .join(broadcast_if_small(linked), "node", "left")
@@ -167,7 +171,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT, matches: int = MATCHES) -> DataFrame:
     """The documents, all columns, with one document for each component."""
-    dropped = materialize(near_duplicates(docs).filter("NOT kept").select(F.col("doc_id").alias("_id")).distinct())
+    dropped = materialize(near_duplicates(docs, percent, matches).filter("NOT kept")
+                          .select(F.col("doc_id").alias("_id")).distinct())
     return docs.join(broadcast_if_small(dropped), docs["doc_id"] == F.col("_id"), "left_anti")

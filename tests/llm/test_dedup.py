@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 
+import corpus_pipeline
 from ledgerflow.llm import exact_dedup, line_dedup, near_dedup
 from ledgerflow.llm.components import connected_components
 from tests.llm.conftest import ODD
@@ -97,6 +98,19 @@ def test_near_duplicates_equal_brute_force(documents):
     assert len(set(root.values())) < len(root) - 10
 
 
+def test_corpus_pipeline_drops_near_copies_from_80_percent_on(spark, documents):
+    text = [f"w{k}" for k in range(60)]
+    near, far = text.copy(), text.copy()
+    near[30] = "other"
+    far[20] = far[40] = "other"
+    rows = [(k, " ".join(t)) for k, t in enumerate((text, near, far))]
+    a, b, c = (shingles(t) for _, t in rows)
+    assert 0.8 <= len(a & b) / len(a | b) < 0.85 and max(len(x & c) / len(x | c) for x in (a, b)) < 0.8
+    left = corpus_pipeline.drop_near_copies(spark, documents(rows), "")
+    assert {r.doc_id for r in left.collect()} == {0, 2}
+    assert near_dedup.drop_near_duplicates(documents(rows)).count() == 3
+
+
 def test_large_groups_are_linked_across_blocks(documents, monkeypatch):
     rows = random_texts(2, 60)
     expected = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(documents(rows)).collect()}
