@@ -32,7 +32,8 @@ from ledgerflow.llm.documents import broadcast_if_small, map_texts, whole_text
 from ledgerflow.llm.word_hashing import mix, word_hashes
 from ledgerflow.operators.ordering import materialize
 
-PERCENT = 90
+#: A line of ten words still repeats one that has another word in one place.
+PERCENT = 80
 COUNTERS = 1 << 20
 _COUNTER = np.uint64(64 - 20)
 _BELOW = np.uint64((1 << 44) - 1)

@@ -187,10 +187,15 @@ def test_repeated_lines_equal_brute_force(documents):
         assert text == "\n".join(kept)
 
 
+def test_short_lines_with_one_other_word_are_repeated(documents):
+    rows = [(1, "a b c d e f g h i j"), (2, "a b c d X f g h i j\na b c d X f g h Y j")]
+    assert {r.doc_id: r.removed for r in line_dedup.repeated_lines(documents(rows)).collect()} == {1: [], 2: [0, 1]}
+
+
 def test_repeated_lines_on_odd_rows(odd):
     got = line_dedup.repeated_lines(odd).collect()
     assert len(got) == len(ODD)
-    assert sorted(len(r.removed) for r in got if r.doc_id == 5) == [0, 2]
+    assert sorted(len(r.removed) for r in got if r.doc_id == 5) == [1, 2]
     assert [r.removed for r in got if r.doc_id == 7] == [[0]]
 
 
