@@ -82,19 +82,18 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The documents, all columns, with one row for each text.  Only the ids
-    of rows to drop are joined with the texts."""
+    and hashes of rows to drop are joined with the texts."""
     rows = materialize(_repeated_rows(docs))
     found = materialize(rows.join(_groups(rows), "text_sha256")
                         .filter(~F.col("doc_id").eqNullSafe(F.col("keep_id")) | (F.col("keep_rows") > 1))
-                        .select(F.col("doc_id").alias("_id"), F.col("text_length").alias("_length"),
-                                F.col("head_hash").alias("_head"),
+                        .select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha256"),
                                 F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("_stays")))
-    text = normalised()
-    same = (docs["doc_id"].eqNullSafe(F.col("_id")) & (F.length(text) == F.col("_length"))
-            & (F.xxhash64(F.substring(text, 1, HEAD)) == F.col("_head")))
-    single = docs.join(broadcast_if_small(found), same, "left_anti")
+    hashed = docs.withColumn("_text", F.sha2(normalised(), 256))
+    # Rows may share an id, or have none, and still differ in their texts.
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_sha256"))
+    single = hashed.join(broadcast_if_small(found), same, "left_anti").drop("_text")
     repeated = found.filter("_stays")
     if repeated.isEmpty():
         return single
     # Rows that repeat the id that stays: one of them, whichever comes first.
-    return single.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
+    return single.unionByName(hashed.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_text"]).drop("_text"))

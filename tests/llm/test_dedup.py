@@ -80,6 +80,14 @@ def test_dropping_keeps_one_row_for_each_text(odd):
     assert (4, "one two three four five six") in rows and (1, "") in rows
 
 
+def test_dropping_keeps_every_text_of_rows_that_share_an_id(documents):
+    head = "the same beginning " * 5
+    texts = [head + "one", head + "one", head + "two", head + "two", head + "six"]
+    rows = [(None, t) for t in texts] + [(5, t + " more") for t in texts]
+    left = exact_dedup.drop_duplicates(documents(rows)).collect()
+    assert sorted(r.text for r in left) == sorted({t for _, t in rows})
+
+
 def test_many_open_groups_are_hashed_in_place(documents, monkeypatch):
     docs = documents([(k, f"text {k % 7}") for k in range(40)])
     expected = {tuple(r) for r in exact_dedup.mark_duplicates(docs).collect()}
