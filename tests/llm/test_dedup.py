@@ -119,6 +119,17 @@ def test_corpus_pipeline_drops_near_copies_from_80_percent_on(spark, documents):
     assert near_dedup.drop_near_duplicates(documents(rows)).count() == 3
 
 
+def test_rows_that_share_an_id_are_dropped_by_their_own_text(documents):
+    text = [f"w{k}" for k in range(60)]
+    near, other = " ".join(text + ["end"]), " ".join(text[::-1])
+    rows = [(1, " ".join(text)), (2, near), (2, other), (2, other), (2, ""), (3, "short")]
+    got = near_dedup.near_duplicates(documents(rows)).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == [
+        (1, 56, 1), (2, 0, 2), (2, 56, 2), (2, 56, 2), (2, 57, 1), (3, 1, 3)]
+    left = near_dedup.drop_near_duplicates(documents(rows)).collect()
+    assert sorted((r.doc_id, r.text) for r in left) == sorted([rows[0], rows[2], rows[4], rows[5]])
+
+
 def test_large_groups_are_linked_across_blocks(documents, monkeypatch):
     rows = random_texts(2, 60)
     expected = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(documents(rows)).collect()}
