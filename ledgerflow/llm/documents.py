@@ -6,12 +6,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 BROADCAST_ROWS = 500_000
+SLICE_BYTES = 2 << 20
 
 
 def whole_text(text: str = "text") -> Column:
@@ -19,6 +21,17 @@ def whole_text(text: str = "text") -> Column:
     return F.coalesce(F.col(text), F.lit(""))
 
 
+def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Cuts a batch of texts, given as (start, stop), into runs of about ``most``
+    bytes, so that a task holds the results of few long texts at a time."""
+    start = size = 0
+    for at, length in enumerate(pc.binary_length(texts).to_pylist(), 1):
+        size += length or 0
+        if size >= most or at == len(texts):
+            yield start, at
+            start, size = at, 0
+
+
 def map_texts(docs: DataFrame, make: Callable[[], Callable[[bytes], tuple]],
               schema: str, text: str = "text") -> DataFrame:
     """``doc_id`` and the columns of ``schema`` for every document.
@@ -32,11 +45,11 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[bytes], tuple]],
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = make()
         for batch in batches:
-            values = [of(value.as_py()) for value in batch.column(1)]
-            columns = zip(*values) if values else [[] for _ in arrow]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(list(c), f.type) for c, f in zip(columns, arrow))],
-                names=result.names)
+            for start, stop in slices(batch.column(1)):
+                values = [of(value.as_py()) for value in batch.column(1)[start:stop]]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[start:stop],
+                     *(pa.array(list(c), f.type) for c, f in zip(zip(*values), arrow))], names=result.names)
 
     rows = docs.select("doc_id", F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
     return rows.mapInArrow(run, result)

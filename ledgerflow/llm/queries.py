@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (exact_dedup, fingerprints, line_dedup, mixing, near_dedup, quality, secret_scan,
-                            sharding, tokenization, toxicity)
+                            sharding, token_alignment, tokenization, top_k, toxicity, vectors, whitening)
+from ledgerflow.operators.ordering import materialize
 from ledgerflow.sources.tables import read_table
 
 
@@ -102,3 +103,40 @@ def shuffle_into_shards(spark: SparkSession, folder: str) -> DataFrame:
 def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Which lines of each document nearly repeat an earlier line?"""
     return line_dedup.repeated_lines(_documents(spark, folder))
+
+
+def _embeddings(spark: SparkSession, folder: str, scale: int) -> DataFrame:
+    """Usable embeddings as whole numbers, to compare them exactly."""
+    stored = read_table(spark, folder, "embeddings").filter(vectors.is_usable(F.col("embedding")))
+    return stored.select("vec_id", vectors.whole_parts(F.col("embedding"), scale).alias("x"))
+
+
+def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most similar embeddings of every hundredth one, exact, to
+    measure approximate indexes against."""
+    candidates = _embeddings(spark, folder, 1024)
+    return top_k.exact_top_k(candidates, candidates.filter("vec_id % 100 = 0"), 10)
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four strongest components of the table, each of
+    variance one, with figures that show how good the fit is."""
+    done = whitening.whiten(_embeddings(spark, folder, 256), components=4)
+    values = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "value")
+    return done.select("vec_id", "n", "deviation", "identity_error", values).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", F.col("deviation").try_cast("bigint").alias("deviation"),
+        "value.whitened", "value.explained", "identity_error")
+
+
+def align_tokenizers(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies cover each other in each document, and
+    how common its links are in all documents, to map one vocabulary to the other."""
+    aligned = token_alignment.align_documents(
+        _documents(spark, folder), *token_alignment.tokenizer_files(tokenizer_dir))
+    stored = materialize(aligned.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups", "n_links", "pairs", "times",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")))
+    weights = token_alignment.weigh_links(stored, materialize(token_alignment.count_links(stored)), "row")
+    common = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_best", "count_sum")]
+    return stored.join(weights, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", *common, "groups_sha256")
