@@ -119,7 +119,7 @@ class _Words:
         self.size = 0
 
     def align(self, text: bytes) -> list[tuple]:
-        """The result of :func:`_link` for each word; nothing if a tokenizer
+        """What :meth:`_learn` found for each word; nothing if a tokenizer
         changes any of them."""
         try:
             whole = " " + text.decode()
@@ -130,35 +130,49 @@ class _Words:
         words = _BETWEEN_WORDS.split(whole) if self.apart else [whole]
         if self.size > REMEMBERED:
             self.known, self.size = {}, 0
-        new = list(set(words).difference(self.known))
+        # Only the last word of a text can end in white space; the others can be
+        # put together in any order without new tokens between them.
+        new = sorted(set(words).difference(self.known), key=lambda word: word[-1].isspace())
         if new:
             self.size += sum(map(len, new))
-            self.known.update(zip(new, map(self._one, new, self.a.encode_batch(new, add_special_tokens=False),
-                                           self.b.encode([w[1:] for w in new], return_type="proto", num_threads=1))))
+            self._learn(new)
         found = [self.known[word] for word in words]
         return [] if None in found else found
 
-    def _one(self, word: str, a, b) -> tuple | None:
-        a_ids, b_ids = a.ids, [piece.id for piece in b.pieces]
+    def _learn(self, words: list[str]) -> None:
+        """Encodes words together and remembers for each the number of tokens of
+        both, the number of groups, the groups as text and the linked pairs; None
+        for a word that a tokenizer changes."""
+        text = "".join(words)
+        a = self.a.encode(text, add_special_tokens=False)
+        b = self.b.encode(text[1:], return_type="proto").pieces
+        a_ids, b_ids = a.ids, [piece.id for piece in b]
         a_parts, b_parts = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        if not b"".join(a_parts) == b"".join(b_parts) == word.encode():
-            return None
-        if word.isascii():
-            return _link(a_ids, [end for _, end in a.offsets], b_ids, [piece.end + 1 for piece in b.pieces])
-        return _link(a_ids, list(accumulate(map(len, a_parts))), b_ids, list(accumulate(map(len, b_parts))))
-
-
-def _link(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> tuple:
-    """Number of ids of both, number of groups, the groups as text, and the
-    linked pairs, from two lists of ids and the places where their tokens end."""
-    links, groups = [], []
-    i = j = a_from = b_from = 0
-    while i < len(a):
-        links.append((a[i] << 32) + b[j])
-        a_end, b_end = a_ends[i], b_ends[j]
-        i += a_end <= b_end
-        j += b_end <= a_end
-        if a_end == b_end:
-            groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
-            a_from, b_from = i, j
-    return len(a), len(b), len(groups), ";".join(groups), tuple(links)
+        if not b"".join(a_parts) == b"".join(b_parts) == text.encode():
+            if len(words) == 1:
+                self.known[text] = None
+            else:
+                for word in words:
+                    self._learn([word])
+            return
+        if text.isascii():
+            a_ends, b_ends, sizes = [end for _, end in a.offsets], [piece.end + 1 for piece in b], map(len, words)
+        else:
+            a_ends, b_ends = ([*accumulate(map(len, parts))] for parts in (a_parts, b_parts))
+            sizes = (len(word.encode()) for word in words)
+        a_names, b_names = [*map(str, a_ids)], [*map(str, b_ids)]
+        i = j = a_from = b_from = 0
+        for word, stop in zip(words, accumulate(sizes)):
+            links, groups, a_first, b_first = [], [], i, j
+            end = 0
+            while end < stop:
+                links.append((a_ids[i] << 32) + b_ids[j])
+                a_end, b_end = a_ends[i], b_ends[j]
+                if a_end <= b_end:
+                    i += 1
+                if b_end <= a_end:
+                    j += 1
+                if a_end == b_end:
+                    groups.append(f"{','.join(a_names[a_from:i])}|{','.join(b_names[b_from:j])}")
+                    a_from, b_from, end = i, j, a_end
+            self.known[word] = (i - a_first, j - b_first, len(groups), ";".join(groups), tuple(links))
