@@ -1,14 +1,14 @@
 """Amounts: parsing from text and exact money arithmetic.
 
 Summing doubles makes rounded totals depend on the order of addition (and so
-on partitioning), so amounts are summed as exact decimals with six places and
-rounded once, half away from zero to cents, when a total or mean is read.
-Amounts of 1e15 or more do not fit; they are summed as doubles beside the
-others, so one absurd amount neither fails a job nor disappears.
+on partitioning), and rounding each amount first adds up errors.  So an amount is
+split into a whole number and a fraction, each is summed as a decimal, and the
+total or mean is rounded once, half away from zero to cents, when it is read.
+Fractions have twenty places, more than a double holds of any amount that matters.
+Amounts of 1e28 or more are summed as doubles beside the others, so one absurd
+amount neither fails a job nor disappears.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,41 +28,58 @@ def parse_amount(text: Column) -> Column:
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
-EXACT = "decimal(21,6)"
-EXACT_BELOW = 1e15
-_CENT = Decimal("0.01")
-
+#: Doubles from 1e15 on are read as whole numbers; their fractions are noise.
+WHOLE_FROM, LARGE_FROM = 1e15, 1e28
+PARTS = ["whole", "fraction", "large"]
 
-def exact_part(amount: Column) -> Column:
-    """The amount as an exact decimal; NULL if it is too large for one."""
-    return F.when(F.abs(amount) < F.lit(EXACT_BELOW), amount).cast(EXACT)
 
-
-def large_part(amount: Column) -> Column:
-    """The amount if it is too large for an exact decimal, else NULL."""
-    return F.when(F.abs(amount) >= F.lit(EXACT_BELOW), amount)
+def amount_parts(amount: Column) -> dict[str, Column]:
+    """The amount as three numbers that can be summed, in any order, each NULL
+    where it does not apply; to be read by :func:`money_sum` and :func:`money_mean`."""
+    size = F.abs(amount)
+    exact = F.when(size < F.lit(WHOLE_FROM), amount).cast("decimal(35,20)")
+    return {"whole": F.coalesce(F.floor(exact).cast("decimal(28,0)"),
+                                F.when(size < F.lit(LARGE_FROM), amount).cast("decimal(28,0)")),
+            "fraction": (exact - F.floor(exact)).cast("decimal(20,20)"),
+            "large": F.when(size >= F.lit(LARGE_FROM), amount)}
 
 
 def total(amount: Column) -> Column:
     """Aggregate: the sum of amounts, to be read by :func:`money_sum` and
     :func:`money_mean`."""
-    return F.struct(F.sum(exact_part(amount)).alias("exact"), F.sum(large_part(amount)).alias("large"))
+    return F.struct(*[F.sum(part).alias(name) for name, part in amount_parts(amount).items()])
+
+
+def _magnitude(summed: Column) -> tuple[Column, Column, Column]:
+    """Whether a total is negative, and its absolute value as a whole number and
+    a fraction from 0 to 1."""
+    fraction = F.coalesce(summed["fraction"], F.lit(0).cast("decimal(1,0)"))
+    whole = summed["whole"] + F.floor(fraction)
+    rest = fraction - F.floor(fraction)
+    negative = whole < 0
+    return negative, F.when(negative, -whole - 1).otherwise(whole), F.when(negative, 1 - rest).otherwise(rest)
+
+
+def _signed(negative: Column, value: Column) -> Column:
+    return F.when(negative, -value).otherwise(value).cast("double")
 
 
 def money_sum(summed: Column) -> Column:
     """A total rounded to cents; NULL when there were no amounts."""
-    exact, large = summed["exact"], summed["large"]
-    return (F.when(large.isNull(), F.round(exact, 2).cast("double"))
-            .otherwise(large + F.coalesce(exact.cast("double"), F.lit(0.0))))
+    negative, whole, rest = _magnitude(summed)
+    exact = _signed(negative, whole + F.round(rest, 2))
+    return F.when(summed["large"].isNull(), exact).otherwise(summed["large"] + F.coalesce(exact, F.lit(0.0)))
 
 
 def money_mean(summed: Column, n: Column) -> Column:
     """The mean of ``n`` amounts from their total, rounded to cents; NULL when
     there are none."""
-    exact, large = summed["exact"], summed["large"]
-    cents = F.call_function("div", F.lit(2) * F.abs(exact) + n * F.lit(_CENT), F.lit(2) * n * F.lit(_CENT))
-    return F.when(n > 0, F.when(large.isNotNull(), money_sum(summed) / n)
-                  .otherwise(F.signum(exact.cast("double")) * cents.cast("double") / F.lit(100.0)))
+    negative, whole, rest = _magnitude(summed)
+    rough = money_sum(summed) / n
+    # floor(cents / n + 1/2) in whole numbers; beyond 1e15 a double has no cents.
+    cents = F.call_function("div", 200 * whole + F.floor(200 * rest) + n, 2 * n)
+    return F.when(n > 0, F.when(F.abs(rough) < F.lit(WHOLE_FROM), _signed(negative, cents) / F.lit(100.0))
+                  .otherwise(rough))
 
 
 def round_money(amount: Column) -> Column:

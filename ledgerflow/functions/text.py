@@ -31,6 +31,16 @@ STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
                "allowNonNumericNumbers": "false"}
 
 
+def quote_numbers(text: Column, fields: list[str]) -> Column:
+    """The JSON text with the numbers of the named fields written as strings.
+    Spark's reader would rewrite them as text (``1E2`` as ``100.0``); as strings
+    they stay as sent.  Inside strings nothing matches, as quotes are escaped
+    there, and only a whole valid number does, so no bad record becomes valid."""
+    member = rf'("(?:{"|".join(fields)})"[ \t\n\r]*:[ \t\n\r]*)'
+    number = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[ \t\n\r]*[,}])"
+    return F.regexp_replace(text, member + number, '$1"$2"')
+
+
 def json_object(text: Column, schema) -> Column:
     """An array that holds the text's one JSON object; NULL or without exactly
     one element for anything else.  Read as an element of a list, an object

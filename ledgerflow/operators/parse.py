@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.money import parse_amount
-from ledgerflow.functions.text import is_blank, is_json_object, json_object, lossy_utf8, strict_utf8
+from ledgerflow.functions.text import (is_blank, is_json_object, json_object, lossy_utf8, quote_numbers,
+                                       strict_utf8)
 from ledgerflow.functions.times import parse_time
-from ledgerflow.schemas import PAYLOAD, TRANSACTION_COLUMNS
+from ledgerflow.schemas import PAYLOAD, PAYLOAD_FIELDS, TRANSACTION_COLUMNS
 
 # Quarantine reasons, in the order they are checked.
 UNDECODABLE = "undecodable"
@@ -44,11 +45,12 @@ def with_payload(envelopes: DataFrame, *keep: str) -> DataFrame:
 
     A value that is NULL, not valid UTF-8, or not exactly one JSON object gives
     NULL fields.  JSON strings come back unescaped and otherwise untouched,
-    JSON null or an absent field as NULL; extra fields are ignored.  Filters on
+    numbers as they are written, JSON null or an absent field as NULL; extra fields are ignored.  Filters on
     the fields are not pushed below the expansion, so each record is parsed
     once, whatever follows."""
     found = envelopes.select("topic", "partition", "offset", F.col("timestamp").alias("kafka_timestamp"), *keep,
-                             json_object(strict_utf8(F.col("value")), T.ArrayType(PAYLOAD)).alias("_found"))
+                             json_object(quote_numbers(strict_utf8(F.col("value")), PAYLOAD_FIELDS),
+                                         T.ArrayType(PAYLOAD)).alias("_found"))
     return found.select("topic", "partition", "offset", "kafka_timestamp", *keep,
                         F.inline_outer(F.when(F.size("_found") == 1, F.col("_found"))))
 

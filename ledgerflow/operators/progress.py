@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.money import exact_part, large_part, money_sum
+from ledgerflow.functions.money import PARTS, amount_parts, money_sum
 from ledgerflow.operators.batches import USER_STATS_QUERY, committed_ranges, rows_of_query
 from ledgerflow.operators.stats import finish_stats, stats_parts
 
@@ -27,7 +27,7 @@ def running_user_parts(transactions: DataFrame, offset_log: DataFrame,
                             ["batch_id", "user_id"])
     w = (Window.partitionBy("user_id").orderBy("batch_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    amounts = F.struct(*[F.sum(F.col("amount_total")[part]).over(w).alias(part) for part in ("exact", "large")])
+    amounts = F.struct(*[F.sum(F.col("amount_total")[part]).over(w).alias(part) for part in PARTS])
     return per_batch.select("batch_id", "user_id", *[F.sum(c).over(w).alias(c) for c in _PART_COLS],
                             amounts.alias("amount_total"))
 
@@ -50,17 +50,17 @@ def dashboard_refreshes(transactions: DataFrame, offset_log: DataFrame,
     prev_total = F.lag("total_amount").over(w)
     prev_count = F.lag("transaction_count").over(w)
     first_seen = F.lag("batch_id").over(w).isNull()
+    now, before = amount_parts(F.col("total_amount")), amount_parts(prev_total)
     deltas = updates.select(
         "batch_id",
         F.when(first_seen, 1).otherwise(0).alias("_new_user"),
         (F.col("transaction_count") - F.coalesce(prev_count, F.lit(0))).alias("_tx"),
-        *[(F.coalesce(part(F.col("total_amount")), F.lit(0)) - F.coalesce(part(prev_total), F.lit(0))).alias(name)
-          for name, part in (("_exact", exact_part), ("_large", large_part))],
+        *[(F.coalesce(now[part], F.lit(0)) - F.coalesce(before[part], F.lit(0))).alias(part) for part in PARTS],
         F.when(F.col("total_amount").isNotNull() & prev_total.isNull(), 1).otherwise(0)
         .alias("_with_total"),
     )
     per_batch = deltas.groupBy("batch_id").agg(*[F.sum(c).alias(c) for c in
-                                                 ["_new_user", "_tx", "_exact", "_large", "_with_total"]])
+                                                 ["_new_user", "_tx", "_with_total", *PARTS]])
     batches = (committed_ranges_all(offset_log)
                .filter(F.col("query_name") == F.lit(query_name))
                .select("batch_id").distinct())
@@ -71,8 +71,8 @@ def dashboard_refreshes(transactions: DataFrame, offset_log: DataFrame,
         "batch_id",
         F.sum("_new_user").over(run).cast("bigint").alias("active_users"),
         F.sum("_tx").over(run).cast("bigint").alias("total_transactions"),
-        F.struct(F.sum("_exact").over(run).alias("exact"),
-                 F.nullif(F.sum("_large").over(run), F.lit(0.0)).alias("large")).alias("_total"),
+        F.struct(*[F.sum(part).over(run).alias(part) for part in PARTS[:2]],
+                 F.nullif(F.sum("large").over(run), F.lit(0.0)).alias("large")).alias("_total"),
         F.sum("_with_total").over(run).alias("_with_total"),
     )
     return totals.select("batch_id", "active_users", "total_transactions",

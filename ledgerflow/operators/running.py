@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.money import exact_part, large_part, money_sum
+from ledgerflow.functions.money import PARTS, amount_parts, money_sum
 from ledgerflow.operators.ordering import materialize
 from ledgerflow.schemas import ARRIVAL
 
@@ -46,8 +46,8 @@ def running_user_total(transactions: DataFrame) -> DataFrame:
     """For each transaction with a user and a valid amount: the user's exact
     cumulative spend up to and including it, in arrival order."""
     rows = (transactions.filter(F.col("user_id").isNotNull() & F.col("amount").isNotNull())
-            .select("partition", "offset", "kafka_timestamp", "user_id", "amount",
-                    exact_part(F.col("amount")).alias("exact"), large_part(F.col("amount")).alias("large")))
-    summed = running_sum(rows, "user_id", ARRIVAL, ["exact", "large"])
+            .select("partition", "offset", "kafka_timestamp", "user_id", "amount")
+            .withColumns(amount_parts(F.col("amount"))))
+    summed = running_sum(rows, "user_id", ARRIVAL, PARTS)
     return summed.select("partition", "offset", "user_id", "amount",
-                         money_sum(F.struct("exact", "large")).alias("running_total"))
+                         money_sum(F.struct(*PARTS)).alias("running_total"))

@@ -132,31 +132,37 @@ def amount_outliers(transactions: DataFrame, sigmas: int = 3, min_rows: int = 10
     deviations above their user's mean (users with fewer than ``min_rows``
     valid rows, or no spread, are skipped), with the z-score.
 
-    The test is decided on exact sums of the amounts (n, sum a, sum a^2):
+    An amount can lie exactly on the limit, like the odd one of ten, so the
+    test is decided on exact sums (n, sum a, sum a^2) in millionths:
     ``n*a - sum a > 0`` and ``(n*a - sum a)^2 > sigmas^2 * (n * sum a^2 - (sum a)^2)``.
-    Amounts of ten billion or more would not fit; their users' sums are
-    doubles.  The per-user sums are a small aggregate joined back on the user
-    id; adaptive execution broadcasts it when it is small and splits a hot
-    user's rows across tasks otherwise.
+    Where these do not fit 38 digits, or an amount has more than six decimals,
+    doubles decide, and what lies within a billionth of the limit is on it.  The
+    per-user sums are a small aggregate joined back on the user id; adaptive
+    execution broadcasts it when it is small and splits a hot user's rows across
+    tasks otherwise.
     """
     whole = "decimal(38,0)"
     rows = (transactions.filter(F.col("user_id").isNotNull() & F.col("amount").isNotNull())
             .select("partition", "offset", "user_id", "amount"))
-    small = F.abs(F.col("amount")) < F.lit(1e10)
-    scaled = F.col("amount") * F.lit(1e-160)  # so that squares stay finite
-    cents = F.when(small, F.round(F.col("amount") * 100)).cast("bigint")
-    rows = rows.withColumn("_c", cents)
+    fits = F.abs(F.col("amount")) < F.lit(1e12)
+    millionths = F.when(fits, F.col("amount")).cast("decimal(32,20)") * 1_000_000
+    unit = F.when(millionths == F.floor(millionths), F.floor(millionths)).cast("decimal(18,0)")
+    scaled = F.col("amount") * F.lit(1e-160)  # amounts whose squares are not finite
+    rows = rows.withColumn("_u", unit)
     moments = rows.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.count("_c").alias("_small"), F.sum("_c").alias("_s1"),
-        F.sum(F.col("_c").cast(whole) * F.col("_c").cast(whole)).alias("_s2"),
-        F.avg(scaled).alias("_mean"), F.stddev_pop(scaled).alias("_sd"))
-    spread = F.col("_n").cast(whole) * F.col("_s2") - F.col("_s1").cast(whole) * F.col("_s1")
-    exact = F.col("_small") == F.col("_n")
-    moments = (moments.withColumn("_d", F.when(exact, spread))
-               .filter((F.col("_n") >= min_rows) & F.when(exact, F.col("_d") > 0).otherwise(F.col("_sd") > 0)))
+        F.count(F.lit(1)).cast(whole).alias("_n"), F.count("_u").alias("_exact"),
+        F.try_sum(F.col("_u")).cast(whole).alias("_s1"), F.try_sum(F.col("_u") * F.col("_u")).alias("_s2"),
+        F.avg("amount").alias("_mean"), F.stddev_pop("amount").alias("_sd"),
+        F.avg(scaled).alias("_mean_scaled"), F.stddev_pop(scaled).alias("_sd_scaled"),
+        F.min("amount").alias("_least"), F.max("amount").alias("_most"))
+    spread = F.try_subtract(F.try_multiply("_n", "_s2"), F.try_multiply("_s1", "_s1"))
+    moments = (moments.filter((F.col("_n") >= min_rows) & (F.col("_least") < F.col("_most")))
+               .withColumn("_d", F.when(F.col("_exact") == F.col("_n"), spread)))
     joined = rows.join(moments, "user_id")
-    lead = F.col("_n").cast(whole) * F.col("_c") - F.col("_s1")
-    rough = (scaled - F.col("_mean")) / F.col("_sd")
-    outlier = F.when(exact, (lead > 0) & (lead * lead > F.lit(sigmas * sigmas) * F.col("_d"))).otherwise(rough > sigmas)
-    z = F.when(exact, lead.cast("double") / F.sqrt(F.col("_d").cast("double"))).otherwise(rough)
-    return joined.filter(outlier).select("partition", "offset", "user_id", "amount", z.alias("z"))
+    lead = F.try_subtract(F.try_multiply("_n", F.col("_u").cast(whole)), F.col("_s1"))
+    limit = F.try_multiply(F.lit(sigmas * sigmas).cast(whole), F.col("_d"))
+    rough = (F.when(F.col("_sd") < F.lit(float("inf")), F.try_divide(F.col("amount") - F.col("_mean"), "_sd"))
+             .otherwise(F.try_divide(scaled - F.col("_mean_scaled"), "_sd_scaled")))
+    above = F.coalesce((lead > 0) & (F.try_multiply(lead, lead) > limit), rough > sigmas + 1e-9)
+    z = F.coalesce(lead.cast("double") / F.sqrt(F.col("_d").cast("double")), rough)
+    return joined.filter(above).select("partition", "offset", "user_id", "amount", z.alias("z"))

@@ -294,11 +294,11 @@ SELECT "partition", "offset", user_id, amount,
 FROM t WHERE user_id IS NOT NULL AND amount IS NOT NULL"""
 
 AMOUNT_OUTLIERS = TRANSACTIONS + """
-, v AS (SELECT * FROM t WHERE user_id IS NOT NULL AND amount IS NOT NULL),
-m AS (SELECT user_id, count(*) AS n, sum(cents) AS s1, sum(cents::HUGEINT * cents) AS s2
+, v AS (SELECT *, cents::HUGEINT * 10000 AS units FROM t WHERE user_id IS NOT NULL AND amount IS NOT NULL),
+m AS (SELECT user_id, count(*) AS n, sum(units) AS s1, sum(units * units) AS s2
       FROM v GROUP BY 1),
-d AS (SELECT *, n::HUGEINT * s2 - s1::HUGEINT * s1 AS spread FROM m WHERE n >= 10),
-x AS (SELECT v.*, d.n::HUGEINT * v.cents - d.s1 AS lead, d.spread
+d AS (SELECT *, n * s2 - s1 * s1 AS spread FROM m WHERE n >= 10),
+x AS (SELECT v.*, d.n * v.units - d.s1 AS lead, d.spread
       FROM v JOIN d USING (user_id) WHERE d.spread > 0)
 SELECT "partition", "offset", user_id, amount, lead::DOUBLE / sqrt(spread::DOUBLE) AS z
 FROM x WHERE lead > 0 AND lead * lead > 9 * spread"""

@@ -40,7 +40,7 @@ def payload(value: bytes | None) -> dict | None:
     if text is None:
         return None
     try:
-        obj = json.loads(text, parse_constant=_reject_constant)
+        obj = json.loads(text, parse_constant=_reject_constant, parse_int=str, parse_float=str)
     except ValueError:
         return None
     return obj if isinstance(obj, dict) else None
@@ -54,8 +54,6 @@ def field_text(obj: dict | None, name: str) -> str | None:
         return v
     if isinstance(v, bool):
         return "true" if v else "false"
-    if isinstance(v, (int, float)):
-        return repr(v) if isinstance(v, float) else str(v)
     return json.dumps(v)
 
 
