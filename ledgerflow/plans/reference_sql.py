@@ -293,6 +293,7 @@ SELECT "partition", "offset", user_id, amount,
                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DOUBLE / 100 AS running_total
 FROM t WHERE user_id IS NOT NULL AND amount IS NOT NULL"""
 
+# Huge integers are read as doubles through their text, which rounds only once.
 AMOUNT_OUTLIERS = TRANSACTIONS + """
 , v AS (SELECT *, cents::HUGEINT * 10000 AS units FROM t WHERE user_id IS NOT NULL AND amount IS NOT NULL),
 m AS (SELECT user_id, count(*) AS n, sum(units) AS s1, sum(units * units) AS s2
@@ -300,7 +301,7 @@ m AS (SELECT user_id, count(*) AS n, sum(units) AS s1, sum(units * units) AS s2
 d AS (SELECT *, n * s2 - s1 * s1 AS spread FROM m WHERE n >= 10),
 x AS (SELECT v.*, d.n * v.units - d.s1 AS lead, d.spread
       FROM v JOIN d USING (user_id) WHERE d.spread > 0)
-SELECT "partition", "offset", user_id, amount, lead::DOUBLE / sqrt(spread::DOUBLE) AS z
+SELECT "partition", "offset", user_id, amount, lead::VARCHAR::DOUBLE / sqrt(spread::VARCHAR::DOUBLE) AS z
 FROM x WHERE lead > 0 AND lead * lead > 9 * spread"""
 
 _SOURCE = """
