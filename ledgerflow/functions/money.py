@@ -50,6 +50,11 @@ def total(amount: Column) -> Column:
     return F.struct(*[F.sum(part).alias(name) for name, part in amount_parts(amount).items()])
 
 
+def merged(totals: Column) -> Column:
+    """Aggregate: the total of several totals."""
+    return F.struct(*[F.sum(totals[part]).alias(part) for part in PARTS])
+
+
 def _magnitude(summed: Column) -> tuple[Column, Column, Column]:
     """Whether a total is negative, and its absolute value as a whole number and
     a fraction from 0 to 1."""

@@ -73,6 +73,28 @@ def compact_changelog(changelog: DataFrame, as_of: int) -> DataFrame:
             .unionByName(changelog.filter(F.col("batch_id") > as_of).select(*columns).dropDuplicates()))
 
 
+def with_stats_before(rows: DataFrame, changelog: DataFrame) -> DataFrame:
+    """Add to every row (with ``user_id`` and ``batch_id``) its user's statistics as
+    they stood before the batch, NULL if there were none: the user's latest change
+    in an earlier batch.
+
+    Only the distinct users and batches of the rows are put in order with the
+    changes, so a user's sort grows with the number of batches, not of
+    transactions, and the rows of a busy user stay spread over batches."""
+    values = F.struct(*STAT_VALUES)
+    asked = rows.select("user_id", "batch_id").distinct()
+    changed = changelog.groupBy("user_id", "batch_id").agg(F.max(values).alias("_stats"))
+    both = (asked.withColumns({"_stats": F.lit(None).cast(changed.schema["_stats"].dataType), "_asked": F.lit(True)})
+            .unionByName(changed.withColumn("_asked", F.lit(False))))
+    # Of one batch, the question comes before the change.
+    earlier = (Window.partitionBy("user_id").orderBy("batch_id", F.desc("_asked"))
+               .rowsBetween(Window.unboundedPreceding, -1))
+    answers = (both.withColumn("_stats", F.last("_stats", ignorenulls=True).over(earlier)).filter("_asked")
+               .select(F.col("user_id").alias("_user"), F.col("batch_id").alias("_batch"), "_stats"))
+    return (rows.join(answers, rows["user_id"].eqNullSafe(F.col("_user")) & (rows["batch_id"] == F.col("_batch")))
+            .select(*rows.columns, "_stats.*"))
+
+
 def changelog_regressions(changelog: DataFrame) -> DataFrame:
     """Consecutive changelog rows of a user (by batch id) where the running
     count went down.  Two different rows of one user in one batch have no

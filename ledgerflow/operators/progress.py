@@ -23,8 +23,13 @@ def running_user_parts(transactions: DataFrame, offset_log: DataFrame,
                        query_name: str = USER_STATS_QUERY) -> DataFrame:
     """Per batch and user with rows in that batch: the user's partial sums
     over all rows the query read through that batch."""
-    per_batch = stats_parts(rows_of_query(transactions, offset_log, query_name),
-                            ["batch_id", "user_id"])
+    return accumulate(stats_parts(rows_of_query(transactions, offset_log, query_name),
+                                  ["batch_id", "user_id"]))
+
+
+def accumulate(per_batch: DataFrame) -> DataFrame:
+    """Partial sums of each user over all batches up to each one, from those of
+    single batches."""
     w = (Window.partitionBy("user_id").orderBy("batch_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     amounts = F.struct(*[F.sum(F.col("amount_total")[part]).over(w).alias(part) for part in PARTS])

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.text import lossy_utf8
 from ledgerflow.operators.dedup import POSITION, drop_landed_copies
 from ledgerflow.operators.parse import type_fields, with_payload
-from ledgerflow.schemas import ARRIVAL
+from ledgerflow.operators.running import with_previous
+from ledgerflow.operators.versions import CONTENTS, ORDER
 
 #: Offsets of one topic partition are searched for gaps in slices this long.
 SLICE = 1_000_000
@@ -28,14 +29,14 @@ def run_resends(envelopes: DataFrame) -> DataFrame:
     """Per producer run (header ``run_id``): how many records were new
     transactions, ``unchanged`` re-sends, ``changed`` re-sends, or had no id.
 
-    Each record is compared with the one that last arrived with the same id.
-    Records without an id need no order, so they take no part in the sort."""
+    Each record is compared with the one that last arrived with the same id,
+    however many records one id has.  Records without an id need no order, so they
+    take no part in the sort."""
     parsed = with_payload(envelopes.withColumn("run_id", header_text("run_id")), "run_id")
     typed = drop_landed_copies(parsed.select(*POSITION, "kafka_timestamp", "run_id", *type_fields(
         F.col("transaction_id"), F.col("user_id"), F.col("amount"), F.col("timestamp"))))
-    contents = F.struct("user_id", "amount", "timestamp")
-    before = F.lag(contents).over(Window.partitionBy("transaction_id").orderBy(*ARRIVAL, "topic"))
-    judged = (typed.filter("transaction_id IS NOT NULL").withColumn("_before", before)
+    contents = F.struct(*CONTENTS)
+    judged = (with_previous(typed.filter("transaction_id IS NOT NULL"), "transaction_id", ORDER, CONTENTS, "_before")
               .select("run_id", "kafka_timestamp",
                       F.when(F.col("_before").isNull(), "new")
                       .when(F.col("_before").eqNullSafe(contents), "unchanged").otherwise("changed").alias("kind")))

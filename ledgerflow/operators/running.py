@@ -1,4 +1,4 @@
-"""Running totals per key, safe for hot keys.
+"""Running totals and previous rows per key, safe for hot keys.
 
 A window partitioned by user would move each user's whole history into one
 task; one user may send a third of all traffic.  Instead the rows are
@@ -42,6 +42,27 @@ def running_sum(df: DataFrame, key: str, order_by: list[str], values: list[str],
     return local.join(carried, [key, "_chunk"]).withColumns(both).drop("_chunk", *[f"_{v}" for v in values])
 
 
+def with_previous(df: DataFrame, key: str, order_by: list[str], values: list[str],
+                  name: str = "previous", partitions: int | None = None) -> DataFrame:
+    """Add ``name``: a struct of the ``values`` of the key's row before this one in
+    ``order_by``; NULL for the first.  Rows equal in key and order stand in any order.
+
+    A chunk's first row continues the key of the chunk before it, so it takes the
+    last row of that chunk if it has the same key."""
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [key, *order_by]
+    chunked = materialize(df.repartitionByRange(n_parts, *order).withColumn("_chunk", F.spark_partition_id()))
+    local = F.lag(F.struct(*values)).over(Window.partitionBy(key, "_chunk").orderBy(*order_by))
+    # One row per chunk, so the window is small and the broadcast is safe.
+    ends = chunked.groupBy("_chunk").agg(F.max(F.struct(
+        *[F.col(c).alias(f"k{i}") for i, c in enumerate(order)], F.struct(*values).alias("values"))).alias("_end"))
+    before = ends.select("_chunk", F.lag("_end").over(Window.orderBy("_chunk")).alias("_carry"))
+    carried = F.when(F.col("_carry.k0").eqNullSafe(F.col(key)), F.col("_carry.values"))
+    return (chunked.withColumn(name, local).join(F.broadcast(before), "_chunk")
+            .withColumn(name, F.coalesce(F.col(name), carried)).drop("_chunk", "_carry"))
+
+
 def running_user_total(transactions: DataFrame) -> DataFrame:
     """For each transaction with a user and a valid amount: the user's exact
     cumulative spend up to and including it, in arrival order."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.money import merged
 from ledgerflow.functions.text import trim_space
 from ledgerflow.operators.stats import finish_stats, stats_parts
 
@@ -27,8 +28,8 @@ def spelling_parts(transactions: DataFrame) -> DataFrame:
 def unified_stats(parts: DataFrame) -> DataFrame:
     """Statistics per ``canonical_id`` and its number of ``spellings``, from
     :func:`spelling_parts`."""
-    merged = parts.groupBy("canonical_id").agg(
+    summed = parts.groupBy("canonical_id").agg(
         F.count("user_id").alias("spellings"), F.sum("transaction_count").alias("transaction_count"),
-        F.struct(F.sum("amount_total.exact").alias("exact"), F.sum("amount_total.large").alias("large")).alias("amount_total"),
+        merged(F.col("amount_total")).alias("amount_total"),
         F.sum("amount_count").alias("amount_count"))
-    return finish_stats(merged, ["canonical_id", "spellings"])
+    return finish_stats(summed, ["canonical_id", "spellings"])

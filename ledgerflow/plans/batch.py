@@ -265,11 +265,6 @@ def batch_durations(spark: SparkSession, folder: str) -> DataFrame:
     return batches.batch_durations(offset_log(spark, folder))
 
 
-def user_stats_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Per committed statistics batch: the users it changed, with running values."""
-    return progress.user_stats_updates(transactions(spark, folder), offset_log(spark, folder))
-
-
 def dashboard_refreshes(spark: SparkSession, folder: str) -> DataFrame:
     return progress.dashboard_refreshes(transactions(spark, folder), offset_log(spark, folder))
 
@@ -294,6 +289,18 @@ def stats_as_of_batch(spark: SparkSession, folder: str, as_of: int | None = None
     return changelog.stats_as_of_batch(read_table(spark, folder, "stats_changelog"), as_of)
 
 
+def high_value_in_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Each high-value transaction beside its user's usual spending before the
+    micro-batch that read it, to tell what is unusual for the user."""
+    rows = materialize(
+        batches.rows_of_query(high_value_rows(spark, folder), offset_log(spark, folder), batches.HIGH_VALUE_QUERY)
+        .select("batch_id", "partition", "offset", "transaction_id", "user_id", "amount"))
+    known = changelog.with_stats_before(rows, read_table(spark, folder, "stats_changelog"))
+    return known.select(*rows.columns, F.col("transaction_count").alias("earlier_transactions"),
+                        F.col("avg_amount").alias("usual_amount"),
+                        F.try_divide("amount", "avg_amount").alias("ratio"))
+
+
 def changelog_regressions(spark: SparkSession, folder: str) -> DataFrame:
     return changelog.changelog_regressions(read_table(spark, folder, "stats_changelog"))
 

@@ -14,17 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.operators import batches, dedup, filters, parse, progress, ranking, reports, stats
+from ledgerflow.operators.compare import changed_rows, compare_bags, judged_rows
 from ledgerflow.operators.ordering import materialize
+from ledgerflow.operators.versions import hourly_changes
 from ledgerflow.plans import batch
 from ledgerflow.schemas import TRANSACTION
-from ledgerflow.session import work_dir
+from ledgerflow.session import large_state, work_dir
 from ledgerflow.sinks.files import export_high_value as write_high_value_export
 from ledgerflow.sinks.files import export_user_stats as write_user_stats_export
 from ledgerflow.sinks.files import publish_tables, read_export
 from ledgerflow.sources.tables import read_table, stream_table
 from ledgerflow.streaming import queries as q
-from ledgerflow.streaming.callbacks import (AppendSink, DashboardHistory, Inspection, LandingSink,
-                                            NamedTable, RecentBuffer, SnapshotSink, StatsTable)
+from ledgerflow.streaming.callbacks import (AppendSink, CurrentTransactions, DashboardHistory, Inspection,
+                                            LandingSink, NamedTable, RecentBuffer, SnapshotSink, StatsTable,
+                                            UpdateTable)
 from ledgerflow.streaming.monitor import run_monitor
 
 HIGH_VALUE_SCHEMA = T.StructType([
@@ -46,6 +49,9 @@ WATERMARK_SCHEMA = T.StructType([
     T.StructField("transaction_count", T.LongType()),
     T.StructField("total_amount", T.DoubleType()),
 ])
+ROUND_TRIP_SCHEMA = ("source string, export string, transaction_id string, user_id string, amount double, "
+                     "timestamp string, transaction_count bigint, total_amount double, avg_amount double, "
+                     "changed boolean")
 EXPORT_HIGH_VALUE_SCHEMA = ("position int, transaction_id string, user_id string, amount double, "
                             "timestamp string")
 EXPORT_USER_STATS_SCHEMA = ("user_id string, transaction_count bigint, total_amount double, "
@@ -90,6 +96,32 @@ def stream_user_stats(spark: SparkSession, folder: str) -> DataFrame:
     return sink.read(spark)
 
 
+def user_stats_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per committed statistics batch: the users it changed, with running values.
+
+    The landed records are read as a stream whose micro-batches need not be those
+    of the log.  Each one emits the users and batches it changes; the values of a
+    user's batches are then added up."""
+    work = work_dir(spark, "user_stats_updates")
+    parts = q.batch_user_parts(_typed(spark, folder), batch.offset_log(spark, folder))
+    table = UpdateTable(f"{work}/changes", ["batch_id", "user_id"], parts.schema)
+    with large_state(spark):
+        _drain(q.write_updates(parts, table), "user_stats_updates", f"{work}/checkpoint")
+    return stats.finish_stats(progress.accumulate(table.latest(spark)), ["batch_id", "user_id"])
+
+
+def current_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest version of each transaction that the back office's producer sent,
+    while its runs send corrected files again.  Replaced versions go to a history."""
+    work = work_dir(spark, "current_transactions")
+    changes = hourly_changes(q.typed_stream(stream_table(spark, folder, "tx_run_envelopes")))
+    sink = CurrentTransactions(work, changes.schema)
+    with large_state(spark):
+        _drain(q.write_updates(changes, sink), "current_transactions", f"{work}/checkpoint")
+    sink.publish(spark)
+    return sink.current(spark)
+
+
 def retain_recent_high_value(spark: SparkSession, folder: str,
                              n: int = ranking.RETAINED_HIGH_VALUE) -> DataFrame:
     """The rolling buffer of the latest high-value rows, kept across batches."""
@@ -195,6 +227,29 @@ def export_user_stats(spark: SparkSession, folder: str) -> DataFrame:
     return read_export(spark, path, EXPORT_USER_STATS_SCHEMA)
 
 
+def export_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Do the CSV exports hold what was exported?  Writes both for each topic, reads
+    the files back and marks every row that is not as it was.  Changed and lost rows
+    are stored with their values before and after."""
+    work = work_dir(spark, "export_round_trip")
+    result = spark.createDataFrame([], ROUND_TRIP_SCHEMA)
+    for source in ("tx_envelopes", "tx_run_envelopes"):
+        tx = parse.parse_transactions(read_table(spark, folder, source))
+        rows = materialize(ranking.recent(filters.high_value_rows(tx), ranking.EXPORTED_HIGH_VALUE))
+        users = materialize(stats.user_stats(tx))
+        exports = [
+            ("high_value", rows, "position", write_high_value_export(rows, f"{work}/{source}"), EXPORT_HIGH_VALUE_SCHEMA),
+            ("user_stats", users, "user_id", write_user_stats_export(users, f"{work}/{source}"), EXPORT_USER_STATS_SCHEMA)]
+        for export, exported, key, path, schema in exports:
+            if path is None:
+                continue
+            compared = materialize(compare_bags(exported, read_export(spark, path, schema)))
+            changed_rows(compared, [key]).write.parquet(f"{work}/changed/source={source}/export={export}")
+            judged = judged_rows(compared).withColumns({"source": F.lit(source), "export": F.lit(export)})
+            result = result.unionByName(judged.drop("position"), allowMissingColumns=True)
+    return result
+
+
 def dedup_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Write the exactly-once view of the transactions and read it back."""
     work = work_dir(spark, "dedup_transactions")

@@ -73,6 +73,25 @@ OFFSET_LOG = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
 ])
 
+# The latest version of each transaction, and the versions that were replaced.
+CURRENT_TRANSACTIONS = T.StructType([
+    T.StructField("transaction_id", T.StringType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("amount", T.DoubleType()),
+    T.StructField("timestamp", T.StringType()),
+    T.StructField("versions", T.LongType()),
+    T.StructField("valid_from", T.TimestampType()),
+])
+
+REPLACED_TRANSACTIONS = T.StructType([
+    T.StructField("transaction_id", T.StringType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("amount", T.DoubleType()),
+    T.StructField("timestamp", T.StringType()),
+    T.StructField("valid_from", T.TimestampType()),
+    T.StructField("valid_to", T.TimestampType()),
+])
+
 HIGH_VALUE_COLUMNS = ["transaction_id", "user_id", "amount", "timestamp"]
 
 # Order in which records reached the topic.

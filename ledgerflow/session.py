@@ -9,9 +9,18 @@ temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Streaming state on local disk instead of in the heap, so that millions of keys
+# fit; each batch uploads its changes only.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # Settings the jobs are designed for: adaptive execution (runtime broadcast
 # of small sides, skew splitting, partition coalescing), UTC session time.
 RECOMMENDED_CONF = {
@@ -19,8 +28,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    **STATE_CONF,
 }
 
 
@@ -35,6 +43,23 @@ def build_session(app_name: str = "ledgerflow", master: str | None = None,
     return builder.getOrCreate()
 
 
+@contextmanager
+def large_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block keep their state in RocksDB, whatever the
+    session's setting."""
+    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session."""
     root = spark.conf.get("spark.checkpoint.dir", None)

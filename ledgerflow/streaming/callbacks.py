@@ -13,10 +13,12 @@ from pyspark.sql import types as T
 
 from ledgerflow.functions.money import money_sum, total
 from ledgerflow.operators.changelog import STAT_VALUES, upsert_user_stats
-from ledgerflow.operators.ordering import last_n
+from ledgerflow.operators.ordering import last_n, materialize
 from ledgerflow.operators.ranking import RETAINED_HIGH_VALUE
-from ledgerflow.schemas import ARRIVAL, HIGH_VALUE_COLUMNS, TRANSACTION, USER_STATS
-from ledgerflow.streaming.versioned import PartitionedAppends, VersionedTable
+from ledgerflow.operators.versions import HOUR_KEY, current_versions, replaced_versions, version_chain
+from ledgerflow.schemas import (ARRIVAL, CURRENT_TRANSACTIONS, HIGH_VALUE_COLUMNS, REPLACED_TRANSACTIONS,
+                                TRANSACTION, USER_STATS)
+from ledgerflow.streaming.versioned import KEEP, PartitionedAppends, VersionedTable, VersionedTables
 
 
 def _recent_schema() -> T.StructType:
@@ -73,14 +75,65 @@ class Inspection(AppendSink):
         super().__call__(batch.agg(F.count(F.lit(1)).alias("rows")), batch_id)
 
 
+class UpdateTable:
+    """What an update-mode query emits: the rows that each micro-batch changed,
+    the newest of each key counting."""
+
+    def __init__(self, folder: str, keys: list[str], schema: T.StructType):
+        self.keys, self.schema = keys, schema
+        self.table = PartitionedAppends(folder, "micro_batch")
+
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        self.table.write(changed, batch_id)
+
+    def changes(self, spark: SparkSession) -> DataFrame:
+        """All emitted rows, with the ``micro_batch`` that emitted them."""
+        return self.table.read(spark, self.schema)
+
+    def latest(self, spark: SparkSession) -> DataFrame:
+        values = F.struct(*[c for c in self.schema.fieldNames() if c not in self.keys])
+        return (self.changes(spark).groupBy(*self.keys).agg(F.max_by(values, "micro_batch").alias("_values"))
+                .select(*self.keys, "_values.*").select(*self.schema.fieldNames()))
+
+
+class CurrentTransactions:
+    """The latest version of every transaction and a history of replaced ones,
+    from a stream of :func:`~ledgerflow.operators.versions.hourly_changes`.
+
+    Micro-batches store what they change.  Both tables are worked out from all of
+    it, every ``publish_every`` batches, and become visible together."""
+
+    def __init__(self, folder: str, schema: T.StructType, publish_every: int = 60):
+        self.changes = UpdateTable(f"{folder}/changes", HOUR_KEY, schema)
+        self.tables = VersionedTables(f"{folder}/published", {
+            "current": CURRENT_TRANSACTIONS, "history": REPLACED_TRANSACTIONS})
+        self.publish_every = publish_every
+
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        self.changes(changed, batch_id)
+        if (batch_id + 1) % self.publish_every == 0:
+            self.publish(changed.sparkSession)
+
+    def publish(self, spark: SparkSession) -> None:
+        newest = self.changes.changes(spark).agg(F.max("micro_batch")).first()[0]
+        chain = materialize(version_chain(self.changes.latest(spark)))
+        self.tables.publish({"current": current_versions(chain), "history": replaced_versions(chain)}, newest or 0)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        return self.tables.read(spark, "current")
+
+    def history(self, spark: SparkSession) -> DataFrame:
+        return self.tables.read(spark, "history")
+
+
 class RecentBuffer:
     """The ``n`` latest rows by arrival, kept across micro-batches: each batch
     is merged with the newest committed buffer below its id and stored as
     the buffer version of its own id."""
 
-    def __init__(self, folder: str, n: int = RETAINED_HIGH_VALUE):
+    def __init__(self, folder: str, n: int = RETAINED_HIGH_VALUE, keep: int = KEEP):
         self.n = n
-        self.table = VersionedTable(folder, _recent_schema())
+        self.table = VersionedTable(folder, _recent_schema(), keep)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -20,9 +20,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerflow.functions.times import ntz_as_instant
 from ledgerflow.functions.money import money_sum, total
+from ledgerflow.operators.batches import rows_of_query
 from ledgerflow.operators.filters import HIGH_VALUE_THRESHOLD, high_value_rows
 from ledgerflow.operators.parse import parse_transactions, with_payload_and_reason
-from ledgerflow.operators.stats import user_stats
+from ledgerflow.operators.stats import stats_parts, user_stats
 from ledgerflow.operators.reports import windowed_user_spend
 from ledgerflow.schemas import HIGH_VALUE_COLUMNS
 
@@ -81,6 +82,20 @@ def running_user_stats(transactions: DataFrame) -> DataFrame:
     return user_stats(transactions)
 
 
+def batch_user_parts(transactions: DataFrame, offset_log: DataFrame, query_name: str = USER_STATS_QUERY,
+                     open_for: str = "1 day") -> DataFrame:
+    """Partial sums of each user in each logged batch, for landed records that are
+    read again in other micro-batches than the first time (run in update mode).
+
+    A batch stays open for late records until batches planned ``open_for`` later
+    arrive; then its state goes.  So the state holds the users of recent batches,
+    whatever the length of the history."""
+    planned = (offset_log.filter(F.col("query_name") == F.lit(query_name))
+               .groupBy("batch_id").agg(F.min("planned_at").alias("planned_at")))
+    rows = rows_of_query(transactions, offset_log, query_name).join(planned, "batch_id")
+    return stats_parts(rows.withWatermark("planned_at", open_for), ["batch_id", "planned_at", "user_id"])
+
+
 def to_memory(df: DataFrame, name: str, mode: str = "append") -> DataStreamWriter:
     """Keep the results in a driver-memory table queryable by ``name``; for
     inspecting small streams only (the rows live on the driver)."""

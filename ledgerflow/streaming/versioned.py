@@ -1,12 +1,16 @@
 """Versioned tables for micro-batch sinks.
 
 ``foreachBatch`` sinks run at least once: a batch can be delivered again
-after a failure.  A versioned table stores one complete version per batch id
-under ``<folder>/versions/version=<id>`` and, once the version is fully
-written, appends ``<id>`` to a commit log.  Readers only use committed
+after a failure.  Versioned tables store one complete version per batch id
+and commit it once it is fully written.  Readers only use committed
 versions, a redelivered batch rewrites its own version (never one it reads),
 and a batch always builds on the newest committed version *below* its id, so
 a retry never merges the same batch twice.
+
+Versions are kept in a ring of ``keep`` folders: a new version takes the place
+of the one ``keep`` batches before it.  So storage is bounded, a retry still finds
+the version it builds on, and a reader has ``keep - 1`` further batches to finish.
+A slower one fails and can start again; it never sees a mixture of versions.
 """
 
 from __future__ import annotations
@@ -15,26 +19,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMITS = T.StructType([T.StructField("version", T.LongType())])
+_COMMITS = T.StructType([T.StructField("version", T.LongType()), T.StructField("slot", T.IntegerType())])
+#: At a batch every ten seconds, readers have four minutes.
+KEEP = 25
 
 
-class VersionedTable:
-    """A table whose versions are keyed by micro-batch id."""
+class VersionedTables:
+    """Tables that change together: one commit publishes a version of all."""
 
-    def __init__(self, folder: str, schema: T.StructType):
+    def __init__(self, folder: str, schemas: dict[str, T.StructType], keep: int = KEEP):
+        if keep < 2:
+            raise ValueError("a retry needs the version before its own")
         self.folder = folder.rstrip("/")
-        self.schema = schema
-
-    @property
-    def commits_path(self) -> str:
-        return f"{self.folder}/commits"
+        self.schemas = schemas
+        self.keep = keep
 
-    def version_path(self, version: int) -> str:
-        return f"{self.folder}/versions/version={version}"
+    def _path(self, version: int, name: str) -> str:
+        return f"{self.folder}/versions/slot={version % self.keep}/{name}"
 
     def _commits(self, spark: SparkSession) -> DataFrame:
         try:
-            return spark.read.schema(_COMMITS).parquet(self.commits_path)
+            return spark.read.schema(_COMMITS).parquet(f"{self.folder}/commits")
         except Exception as error:
             if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
                 return spark.createDataFrame([], _COMMITS)
@@ -45,26 +50,45 @@ class VersionedTable:
         commits = self._commits(spark)
         if below is not None:
             commits = commits.filter(F.col("version") < F.lit(below))
-        # The commit log holds one small row per batch.
-        row = commits.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        # The commit log holds one row per stored version.
+        return commits.agg(F.max("version")).first()[0]
 
-    def read(self, spark: SparkSession, version: int | None = None,
-             below: int | None = None) -> DataFrame:
-        """A committed version (default: the newest), or an empty table."""
+    def read(self, spark: SparkSession, name: str, below: int | None = None) -> DataFrame:
+        """One table of the newest committed version, or an empty table."""
+        version = self.latest_version(spark, below)
         if version is None:
-            version = self.latest_version(spark, below)
-        if version is None:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(self.version_path(version))
+            return spark.createDataFrame([], self.schemas[name])
+        return spark.read.schema(self.schemas[name]).parquet(self._path(version, name))
+
+    def publish(self, tables: dict[str, DataFrame], version: int) -> None:
+        """Write every table as the complete ``version``, then commit them."""
+        for name, schema in self.schemas.items():
+            tables[name].select(*schema.fieldNames()).write.mode("overwrite").parquet(self._path(version, name))
+        spark = tables[name].sparkSession
+        commit = spark.range(1).select(F.lit(version).cast("bigint").alias("version"),
+                                       F.lit(version % self.keep).alias("slot"))
+        (commit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("slot").parquet(f"{self.folder}/commits"))
+
+
+class VersionedTable:
+    """One table whose versions are keyed by micro-batch id."""
+
+    def __init__(self, folder: str, schema: T.StructType, keep: int = KEEP):
+        self.schema = schema
+        self._tables = VersionedTables(folder, {"rows": schema}, keep)
+
+    def latest_version(self, spark: SparkSession, below: int | None = None) -> int | None:
+        """The newest committed version (below ``below`` when given)."""
+        return self._tables.latest_version(spark, below)
+
+    def read(self, spark: SparkSession, below: int | None = None) -> DataFrame:
+        """The newest committed version, or an empty table."""
+        return self._tables.read(spark, "rows", below)
 
     def publish(self, df: DataFrame, version: int) -> None:
         """Write ``df`` as the complete ``version``, then commit it."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            self.version_path(version))
-        spark = df.sparkSession
-        (spark.createDataFrame([(int(version),)], _COMMITS)
-         .write.mode("append").parquet(self.commits_path))
+        self._tables.publish({"rows": df}, version)
 
 
 class PartitionedAppends:

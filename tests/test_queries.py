@@ -8,7 +8,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerflow.plans import batch
+from ledgerflow.plans import batch, streams
 from tests import model
 
 
@@ -150,7 +150,7 @@ def test_update_stream_and_dashboard(spark, odd, rows, log):
                       if r["query_name"] == "user_stats" and r["committed_at"] is not None})
     got = {(r["batch_id"], r["user_id"]): (r["transaction_count"], r["total_amount"],
                                           r["avg_amount"])
-           for r in batch.user_stats_updates(spark, odd).collect()}
+           for r in streams.user_stats_updates(spark, odd).collect()}
     want = {}
     dash = {}
     for b in batches:

@@ -14,7 +14,7 @@ from ledgerflow.plans import batch, streams
 from ledgerflow.plans.reference_sql import ORACLES
 
 # Jobs whose function name differs from the statement's name.
-RENAMED = {"user_stats_update_stream": batch.user_stats_updates}
+RENAMED = {"user_stats_update_stream": streams.user_stats_updates}
 
 
 def job(name):
