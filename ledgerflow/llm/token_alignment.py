@@ -27,8 +27,8 @@ from tokenizers import Tokenizer
 from ledgerflow.llm.documents import broadcast_if_small, map_texts
 
 _BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
-#: Characters of distinct words that a task remembers.
-REMEMBERED = 5_000_000
+#: Characters of distinct words after which a worker forgets those not seen lately.
+REMEMBERED = 3_000_000
 
 
 def tokenizer_files(folder: str | None = None) -> tuple[str, str]:
@@ -50,7 +50,7 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     that either tokenizer changes, have no tokens.  Repeated rows stay, each with
     the same result, and an empty table gives no rows."""
     def make():
-        words = _Words(byte_level, pieces)
+        words = _words(byte_level, pieces)
 
         def align(text: bytes) -> tuple:
             found = words.align(text)
@@ -108,14 +108,21 @@ def _pieces(path: str) -> tuple[sentencepiece.SentencePieceProcessor, list[bytes
     return tokenizer, content, not any(re.search("[^▁]▁", name) for name in names)
 
 
+@lru_cache(maxsize=1)
+def _words(byte_level: str, pieces: str) -> _Words:
+    """One memory of words for all tasks of a Python worker."""
+    return _Words(byte_level, pieces)
+
+
 class _Words:
-    """Aligns texts word by word and remembers the words."""
+    """Aligns texts word by word and remembers the words that came last."""
 
     def __init__(self, byte_level: str, pieces: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
         self.a, self.a_bytes = _byte_level(byte_level)
         self.b, self.b_bytes, self.apart = _pieces(pieces)
         self.known: dict[str, tuple | None] = {}
+        self.older: dict[str, tuple | None] = {}
         self.size = 0
 
     def align(self, text: bytes) -> list[tuple]:
@@ -129,10 +136,15 @@ class _Words:
             return []
         words = _BETWEEN_WORDS.split(whole) if self.apart else [whole]
         if self.size > REMEMBERED:
-            self.known, self.size = {}, 0
+            self.known, self.older, self.size = {}, self.known, 0
+        new = set(words).difference(self.known)
+        again = [word for word in new if word in self.older]
+        for word in again:
+            self.known[word] = self.older[word]
+            self.size += len(word)
         # Only the last word of a text can end in white space; the others can be
         # put together in any order without new tokens between them.
-        new = sorted(set(words).difference(self.known), key=lambda word: word[-1].isspace())
+        new = sorted(new.difference(again), key=lambda word: word[-1].isspace())
         if new:
             self.size += sum(map(len, new))
             self._learn(new)
