@@ -40,10 +40,13 @@ SHORTEST = 6
 OPENING = bytes(range(128, 144))
 #: A dictionary's largest size.
 DICTIONARY_BYTES = 65_536
-#: A beginning is distinctive if its share of one class's texts is ``RATIO``
-#: times that of the other, taken as if ``UNSEEN`` more texts there had it,
-#: and if it occurs in at least ``TEXTS`` texts.
-RATIO, UNSEEN, TEXTS = 8, 6, 5
+#: A beginning is distinctive if its share of one class's texts is several times
+#: that of the other, taken as if ``UNSEEN`` more texts there had it, and if it
+#: occurs in at least ``TEXTS`` texts.  Wording of a language that few texts are in
+#: has a small share of either class, so how many times is tried out.
+RATIOS, UNSEEN, TEXTS = (8, 6, 5, 4, 3), 6, 5
+#: Looser limits flag more ordinary texts, so they must be that much more accurate.
+WORTH = 0.01
 #: At most so many labelled documents of each class are used.
 PER_CLASS = 4_000
 LARGEST = 3
@@ -69,11 +72,11 @@ def _beginnings(texts: list[bytes]) -> Counter:
     return found
 
 
-def train_dictionary(own: Counter, texts: int, other: Counter, others: int) -> bytes:
+def train_dictionary(own: Counter, texts: int, other: Counter, others: int, ratio: float) -> bytes:
     """The distinctive beginnings of one class's words, the most frequent
     ones last, where they cost least to refer to."""
     starts = [start for start, count in sorted(own.items(), key=lambda item: (item[1], item[0]))
-              if count >= TEXTS and count * others >= RATIO * (other[start] + UNSEEN) * texts]
+              if count >= TEXTS and count * others >= ratio * (other[start] + UNSEEN) * texts]
     return (GAP + GAP.join(starts) + GAP + OPENING)[-DICTIONARY_BYTES:]
 
 
@@ -103,14 +106,14 @@ def savings(toxic: bytes, ordinary: bytes):
     return of
 
 
-def calibrate(values: np.ndarray, labels: np.ndarray) -> float:
-    """The threshold with the best mean accuracy of both classes."""
+def calibrate(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """The best mean accuracy of both classes, and the threshold that gives it."""
     limits = np.unique(values)
     if not len(limits) or labels.all() or not labels.any():
-        return float("inf")
+        return 0.0, float("inf")
     limits = np.append((limits[1:] + limits[:-1]) / 2, limits[-1] + 1)
-    right = [(values[labels] >= t).mean() + (values[~labels] < t).mean() for t in limits]
-    return float(limits[int(np.argmax(right))])
+    right = [((values[labels] >= t).mean() + (values[~labels] < t).mean()) / 2 for t in limits]
+    return float(max(right)), float(limits[int(np.argmax(right))])
 
 
 def distinct_texts(examples: Iterable[tuple[bytes, int]]) -> Iterator[tuple[bytes, int]]:
@@ -126,18 +129,23 @@ def distinct_texts(examples: Iterable[tuple[bytes, int]]) -> Iterator[tuple[byte
 
 
 def fit(examples: Iterable[tuple[bytes, int]]) -> ToxicityModel:
-    """Three of four texts train the dictionaries, the fourth the threshold.
-    Without texts of both classes nothing is toxic."""
+    """Three of four texts train pairs of dictionaries; the fourth decides which
+    pair is best, and its threshold.  Without texts of both classes nothing is toxic."""
     examples = list(distinct_texts(examples))
     learn = [e for k, e in enumerate(examples) if k % 4]
     held = [e for k, e in enumerate(examples) if not k % 4]
     toxic, ordinary = [t for t, y in learn if y], [t for t, y in learn if not y]
     t, o = _beginnings(toxic), _beginnings(ordinary)
-    own = train_dictionary(t, len(toxic), o, len(ordinary))
-    other = train_dictionary(o, len(ordinary), t, len(toxic))
-    of = savings(own, other)
-    return ToxicityModel(own, other, calibrate(np.array([of(text) for text, _ in held]),
-                                               np.array([bool(y) for _, y in held])))
+    known = np.array([bool(y) for _, y in held])
+    best = (-1.0, None)
+    for ratio in RATIOS:
+        own = train_dictionary(t, len(toxic), o, len(ordinary), ratio)
+        other = train_dictionary(o, len(ordinary), t, len(toxic), ratio)
+        of = savings(own, other)
+        accuracy, threshold = calibrate(np.array([of(text) for text, _ in held]), known)
+        if accuracy > best[0] + WORTH:
+            best = accuracy, ToxicityModel(own, other, threshold)
+    return best[1]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Column, label: str = "toxic",
