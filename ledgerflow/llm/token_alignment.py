@@ -185,6 +185,9 @@ class _Words:
                 if b_end <= a_end:
                     j += 1
                 if a_end == b_end:
-                    groups.append(f"{','.join(a_names[a_from:i])}|{','.join(b_names[b_from:j])}")
+                    if i == a_from + 1 and j == b_from + 1:
+                        groups.append(f"{a_names[a_from]}|{b_names[b_from]}")
+                    else:
+                        groups.append(f"{','.join(a_names[a_from:i])}|{','.join(b_names[b_from:j])}")
                     a_from, b_from, end = i, j, a_end
             self.known[word] = (i - a_first, j - b_first, len(groups), ";".join(groups), tuple(links))
