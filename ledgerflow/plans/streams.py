@@ -28,7 +28,7 @@ from ledgerflow.streaming import queries as q
 from ledgerflow.streaming.callbacks import (AppendSink, CurrentTransactions, DashboardHistory, Inspection,
                                             LandingSink, NamedTable, RecentBuffer, SnapshotSink, StatsTable,
                                             UpdateTable)
-from ledgerflow.streaming.monitor import run_monitor
+from ledgerflow.streaming.monitor import run_monitor, run_single_read_monitor
 
 HIGH_VALUE_SCHEMA = T.StructType([
     T.StructField("transaction_id", T.StringType()),
@@ -201,6 +201,17 @@ def transaction_monitor(spark: SparkSession, folder: str) -> DataFrame:
                        available_now=True)
 
 
+def single_read_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the monitor as one query that reads the topic once; returns the user
+    statistics that it exported."""
+    work = work_dir(spark, "single_read_monitor")
+    exports = run_single_read_monitor(spark, stream_table(spark, folder, "tx_envelopes"), work, available_now=True)
+    path = exports.filter("export = 'user_statistics'").first()["path"]
+    if path is None:
+        return spark.createDataFrame([], EXPORT_USER_STATS_SCHEMA)
+    return read_export(spark, path, EXPORT_USER_STATS_SCHEMA)
+
+
 def export_high_value(spark: SparkSession, folder: str) -> DataFrame:
     """Run the high-value query into the rolling buffer, stop it, then write
     the last 10 rows to a time-stamped CSV; returns the CSV read back."""

@@ -53,6 +53,17 @@ USER_STATS = T.StructType([
     T.StructField("avg_amount", T.DoubleType()),
 ])
 
+# A user's sums, which can be added to those of further records.
+USER_PARTS = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("transaction_count", T.LongType()),
+    T.StructField("amount_total", T.StructType([
+        T.StructField("whole", T.DecimalType(38, 0)),
+        T.StructField("fraction", T.DecimalType(38, 20)),
+        T.StructField("large", T.DoubleType())])),
+    T.StructField("amount_count", T.LongType()),
+])
+
 STATS_CHANGELOG = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("user_id", T.StringType()),

@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.functions.money import money_sum, total
+from ledgerflow.functions.money import merged, money_sum, total
 from ledgerflow.operators.changelog import STAT_VALUES, upsert_user_stats
+from ledgerflow.operators.filters import high_value_rows
 from ledgerflow.operators.ordering import last_n, materialize
 from ledgerflow.operators.ranking import RETAINED_HIGH_VALUE
+from ledgerflow.operators.stats import finish_stats, stats_parts
 from ledgerflow.operators.versions import HOUR_KEY, current_versions, replaced_versions, version_chain
 from ledgerflow.schemas import (ARRIVAL, CURRENT_TRANSACTIONS, HIGH_VALUE_COLUMNS, REPLACED_TRANSACTIONS,
-                                TRANSACTION, USER_STATS)
+                                TRANSACTION, USER_PARTS, USER_STATS)
 from ledgerflow.streaming.versioned import KEEP, PartitionedAppends, VersionedTable, VersionedTables
 
 
@@ -147,6 +149,37 @@ class RecentBuffer:
         return last_n(self.table.read(spark), self.n)
 
 
+class MonitorSink:
+    """Both results of the monitor from one read of the topic: the latest high-value
+    rows and every user's sums.  Each micro-batch is parsed once and added to the
+    results before it, and both become visible together, so a failure between the
+    two writes neither loses nor repeats a record."""
+
+    def __init__(self, folder: str, n: int = RETAINED_HIGH_VALUE):
+        self.n = n
+        self.tables = VersionedTables(folder, {"high_value": _recent_schema(), "users": USER_PARTS})
+
+    def __call__(self, transactions: DataFrame, batch_id: int) -> None:
+        spark = transactions.sparkSession
+        rows = transactions.persist()
+        try:
+            high = high_value_rows(rows).select(*_recent_schema().fieldNames())
+            latest = last_n(self.tables.read(spark, "high_value", below=batch_id).unionByName(high), self.n)
+            sums = self.tables.read(spark, "users", below=batch_id).unionByName(stats_parts(rows)).groupBy("user_id").agg(
+                F.sum("transaction_count").alias("transaction_count"), merged(F.col("amount_total")).alias("amount_total"),
+                F.sum("amount_count").alias("amount_count"))
+            amounts = F.col("amount_total").cast(USER_PARTS["amount_total"].dataType)
+            self.tables.publish({"high_value": latest, "users": sums.withColumn("amount_total", amounts)}, batch_id)
+        finally:
+            rows.unpersist()
+
+    def high_value(self, spark: SparkSession) -> DataFrame:
+        return self.tables.read(spark, "high_value")
+
+    def user_stats(self, spark: SparkSession) -> DataFrame:
+        return finish_stats(self.tables.read(spark, "users"))
+
+
 class SnapshotSink:
     """Replace the published statistics table with each complete snapshot."""
 

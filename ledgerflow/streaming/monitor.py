@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.sinks.files import export_high_value, export_user_stats, run_stamp
 from ledgerflow.streaming import queries as q
-from ledgerflow.streaming.callbacks import RecentBuffer, SnapshotSink
+from ledgerflow.streaming.callbacks import MonitorSink, RecentBuffer, SnapshotSink
 
 
 def run_monitor(spark: SparkSession, envelope_stream: DataFrame, work: str,
@@ -49,10 +49,29 @@ def run_monitor(spark: SparkSession, envelope_stream: DataFrame, work: str,
         error = query.exception()
         if error is not None:
             raise RuntimeError(f"query {query.name} failed") from error
+    return _export(spark, buffer.table.read(spark), published.read(spark), work)
+
+
+def run_single_read_monitor(spark: SparkSession, envelope_stream: DataFrame, work: str,
+                            every: str = q.TRIGGER_EVERY, available_now: bool = False,
+                            timeout_seconds: float | None = None) -> DataFrame:
+    """The monitor with one query for both results: it reads and parses the topic
+    once, and the exports show the same records.  Otherwise like :func:`run_monitor`."""
+    sink = MonitorSink(f"{work}/monitor")
+    query = q.start(q.write_appends(q.typed_stream(envelope_stream), sink), "monitor",
+                    f"{work}/checkpoints/monitor", every, available_now)
+    try:
+        query.awaitTermination(timeout_seconds)
+    except KeyboardInterrupt:
+        pass
+    finally:
+        if query.isActive:
+            query.stop()
+    return _export(spark, sink.high_value(spark), sink.user_stats(spark), work)
+
+
+def _export(spark: SparkSession, high_value: DataFrame, users: DataFrame, work: str) -> DataFrame:
     stamp = run_stamp()
-    exports = [
-        ("high_value_transactions",
-         export_high_value(buffer.table.read(spark), f"{work}/exports", stamp=stamp)),
-        ("user_statistics", export_user_stats(published.read(spark), f"{work}/exports", stamp=stamp)),
-    ]
+    exports = [("high_value_transactions", export_high_value(high_value, f"{work}/exports", stamp=stamp)),
+               ("user_statistics", export_user_stats(users, f"{work}/exports", stamp=stamp))]
     return spark.createDataFrame(exports, "export string, path string")

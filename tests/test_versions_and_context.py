@@ -14,6 +14,7 @@ from ledgerflow.functions.money import money_sum, total
 from ledgerflow.operators import parse, progress, stats
 from ledgerflow.operators.changelog import with_stats_before
 from ledgerflow.operators.compare import changed_rows, compare_bags, judged_rows
+from ledgerflow.operators.filters import high_value_rows
 from ledgerflow.operators.running import with_previous
 from ledgerflow.operators.versions import hourly_changes
 from ledgerflow.plans import batch, streams
@@ -22,7 +23,7 @@ from ledgerflow.session import large_state
 from ledgerflow.sinks.files import export_user_stats, read_export
 from ledgerflow.sources.topic import stream_envelopes
 from ledgerflow.streaming import queries as q
-from ledgerflow.streaming.callbacks import CurrentTransactions, RecentBuffer, UpdateTable
+from ledgerflow.streaming.callbacks import CurrentTransactions, MonitorSink, RecentBuffer, UpdateTable
 from tests import model
 
 
@@ -143,6 +144,44 @@ def test_live_statistics_emit_only_changed_users(spark, data_dir, scratch):
     assert {r["user_id"]: tuple(r)[1:] for r in changes.latest(spark).collect()} == model.user_stats(parsed)
 
 
+class FailsOnce(MonitorSink):
+    """Breaks off after the first of the two tables of its second batch."""
+    failed = False
+
+    def __call__(self, transactions, batch_id):
+        if batch_id == 1 and not self.failed:
+            self.failed = True
+            high_value_rows(transactions).write.mode("overwrite").parquet(self.tables._path(1, "high_value"))
+            raise RuntimeError("stopped between the tables")
+        super().__call__(transactions, batch_id)
+
+
+def test_monitor_with_one_read_survives_a_failure_between_its_tables(spark, data_dir, scratch):
+    table = pq.read_table(f"{data_dir}/odd/tx_envelopes.parquet").sort_by("timestamp").slice(0, 6000)
+    deliver(table, f"{scratch}/topic", [range(0, 2000), range(2000, 4000), range(4000, 6000)])
+    sink = FailsOnce(f"{scratch}/monitor", n=20)
+
+    def once():
+        typed = q.typed_stream(stream_envelopes(spark, f"{scratch}/topic", max_files_per_trigger=1))
+        drain(spark, q.write_appends(typed, sink), scratch)
+
+    with pytest.raises(Exception, match="between the tables"):
+        once()
+    assert sink.tables.latest_version(spark) == 0
+    once()
+    parsed = [model.parse(r) for r in table.to_pylist()]
+    assert {r["user_id"]: tuple(r)[1:] for r in sink.user_stats(spark).collect()} == model.user_stats(parsed)
+    want = [(r["transaction_id"], r["amount"]) for r in model.last_n(model.high_value(parsed), 20)]
+    got = sink.high_value(spark).collect()
+    assert sorted(((r["transaction_id"], r["amount"]) for r in got), key=repr) == sorted(want, key=repr)
+
+
+def test_exports_of_the_monitor_with_one_read(spark, data_dir):
+    want = model.user_stats([model.parse(r) for r in rows_of(f"{data_dir}/odd/tx_envelopes.parquet")])
+    got = streams.single_read_monitor(spark, f"{data_dir}/odd")
+    assert {r["user_id"]: tuple(r)[1:] for r in got.collect()} == want
+
+
 def test_high_value_in_context(spark, data_dir):
     odd = f"{data_dir}/odd"
     log = [r for r in rows_of(f"{odd}/offset_log.parquet") if r["query_name"] == "high_value"]
