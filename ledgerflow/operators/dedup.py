@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.text import is_json_object, strict_utf8
 from ledgerflow.operators.parse import type_fields, with_payload
-from ledgerflow.schemas import ARRIVAL, TRANSACTION_COLUMNS
+from ledgerflow.schemas import ARRIVAL, PAYLOAD_FIELDS, TRANSACTION_COLUMNS
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -84,6 +85,22 @@ def conflicting_source_rows(source_rows: DataFrame) -> DataFrame:
         "transaction_id", F.col("rows").cast("bigint"), F.col("versions").cast("bigint"))
 
 
+def missing_rows(source_rows: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """The distinct source rows that no topic record carries with exactly the same
+    four texts (NULL equals NULL): a correction is missing, a re-sent row is not.
+
+    Both sides are reduced to distinct rows before the one shuffle, so rows that
+    repeat without end cost nothing there."""
+    payload = with_payload(envelopes, "value")
+    # Without any field, only a real object (and not a broken record) says so.
+    empty = F.coalesce(*PAYLOAD_FIELDS).isNull()
+    sent = payload.filter(~empty | is_json_object(strict_utf8(F.col("value"))))
+    both = (source_rows.select(*PAYLOAD_FIELDS, F.lit(False).alias("_sent"))
+            .unionAll(sent.select(*PAYLOAD_FIELDS, F.lit(True))))
+    return (both.groupBy(*PAYLOAD_FIELDS).agg(F.max("_sent").alias("_sent"))
+            .filter(~F.col("_sent")).drop("_sent"))
+
+
 def source_vs_topic(source: DataFrame, transactions: DataFrame) -> DataFrame:
     """Per distinct source transaction id: whether the topic carries it,
     whether some published amount equals some source amount (NULL when not

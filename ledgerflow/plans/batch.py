@@ -17,6 +17,7 @@ from ledgerflow.operators import (approx, audit, batches, changelog, dedup, filt
 from ledgerflow.operators.ordering import materialize
 from ledgerflow.schemas import STATS_CHANGELOG
 from ledgerflow.session import work_dir
+from ledgerflow.sinks.kafka import encode_messages
 from ledgerflow.sources.csv import drop_header_rows
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming.versioned import VersionedTable
@@ -78,10 +79,18 @@ def load_source_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The topic messages the producer sends for the source rows."""
-    from ledgerflow.sinks.kafka import encode_messages
     return encode_messages(source_rows(spark, folder))
 
 
+def publish_missing_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The source rows that a stopped producer still has to send, so that it need
+    not start at the first row again.  Their messages are stored in a new folder,
+    from which they can be loaded into the topic."""
+    missing = materialize(dedup.missing_rows(source_rows(spark, folder), envelopes(spark, folder)))
+    encode_messages(missing).write.parquet(work_dir(spark, "missing_messages"))
+    return missing
+
+
 def payload_field_census(spark: SparkSession, folder: str) -> DataFrame:
     return audit.payload_field_census(envelopes(spark, folder))
 

@@ -6,9 +6,11 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerflow.operators import changelog, resends
+from ledgerflow.operators import changelog, dedup, resends
 from ledgerflow.plans import batch
+from ledgerflow.sinks.kafka import encode_messages
 from tests import model
 
 
@@ -91,3 +93,28 @@ def test_compact_changelog_serves_later_reads(spark, odd):
         assert (rows_of(changelog.stats_as_of_batch(compact, as_of))
                 == rows_of(changelog.stats_as_of_batch(full, as_of)))
     assert rows_of(changelog.compact_changelog(compact, last // 2)) == rows_of(compact)
+
+
+def test_source_rows_still_to_send(spark, odd):
+    fields = ["transaction_id", "user_id", "amount", "timestamp"]
+    objects = [o for o in (model.payload(r["value"]) for r in table(odd, "tx_envelopes")) if o is not None]
+    sent = {tuple(model.field_text(o, f) for f in fields) for o in objects}
+    want = {tuple(r[f] for f in fields) for r in table(odd, "tx_source_rows")} - sent - {tuple(fields)}
+    assert rows_of(batch.publish_missing_rows(spark, odd)) == Counter(want)
+    assert want and sent & {tuple(r[f] for f in fields) for r in table(odd, "tx_source_rows")}
+
+
+def test_nothing_is_missing_once_the_missing_rows_were_sent(spark):
+    schema = "transaction_id string, user_id string, amount string, timestamp string"
+    # Made-up rows: a correction, a repeated row, an empty text and a row without any field.
+    source = spark.createDataFrame([("a", "u", "1.0", None), ("a", "u", "1.00", None), ("b", "", "2", "t"),
+                                    ("b", "", "2", "t"), (None, None, None, None)], schema)
+
+    def records(messages):
+        return messages.select("key", "value", F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+                               F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"))
+
+    topic = records(encode_messages(source.limit(1)).union(spark.sql("SELECT CAST(NULL AS BINARY), CAST('broken' AS BINARY)")))
+    missing = dedup.missing_rows(source, topic)
+    assert rows_of(missing) == Counter([("a", "u", "1.00", None), ("b", "", "2", "t"), (None, None, None, None)])
+    assert dedup.missing_rows(source, topic.unionByName(records(encode_messages(missing)))).isEmpty()
