@@ -4,6 +4,7 @@ bounded broadcasts and bounded training samples."""
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +22,21 @@ def whole_text(text: str = "text") -> Column:
     return F.coalesce(F.col(text), F.lit(""))
 
 
+def any_columns(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Lets a step that returns documents with all their columns work whatever the
+    further columns are called: they travel in one column."""
+    @wraps(step)
+    def run(docs: DataFrame, *args, **options) -> DataFrame:
+        own = ("doc_id", "text", "source")
+        further = [F.col(f"`{c}`") for c in docs.columns if c not in own]
+        if not further:
+            return step(docs, *args, **options)
+        packed = docs.select(*[c for c in docs.columns if c in own], F.struct(*further).alias("further"))
+        return step(packed, *args, **options).select(
+            *[c if c in own else F.col("further").getField(c).alias(c) for c in docs.columns])
+    return run
+
+
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Cuts a batch of texts, given as (start, stop), into runs of about ``most``
     bytes, so that a task holds the results of few long texts at a time."""

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.documents import broadcast_if_small, whole_text
+from ledgerflow.llm.documents import any_columns, broadcast_if_small, whole_text
 from ledgerflow.operators.ordering import materialize
 
 HEAD = 64
@@ -80,6 +80,7 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
                     "text_sha256"))
 
 
+@any_columns
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The documents, all columns, with one row for each text.  Only the ids
     and hashes of rows to drop are joined with the texts."""

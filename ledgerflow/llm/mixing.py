@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.documents import broadcast_if_small, whole_text
+from ledgerflow.llm.documents import any_columns, broadcast_if_small, whole_text
 from ledgerflow.operators.ordering import global_rank, materialize
 
 WEIGHTS = (3, 1, 2)
@@ -125,6 +125,7 @@ def mix_sources(docs: DataFrame, seed: int = 11) -> DataFrame:
                     F.when(F.col("size") > 0, F.col("whole") + extra).otherwise(0).alias("copies")))
 
 
+@any_columns
 def mixed_documents(docs: DataFrame, seed: int = 11) -> DataFrame:
     """The mix itself: the documents, all columns, each as often as taken."""
     # Rows that repeat an id are taken alike.

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
-from ledgerflow.llm.documents import broadcast_if_small, map_texts, whole_text
+from ledgerflow.llm.documents import any_columns, broadcast_if_small, map_texts, whole_text
 from ledgerflow.llm.word_hashing import constants, minimum_hashes, shingle_hashes, word_hashes
 from ledgerflow.operators.ordering import materialize
 
@@ -195,6 +195,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, matches: int = MATC
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+@any_columns
 def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT, matches: int = MATCHES) -> DataFrame:
     """The documents, all columns, with one row for each component."""
     judged = materialize(_judged(docs, percent, matches))

@@ -7,7 +7,7 @@ import re
 import numpy as np
 
 import corpus_pipeline
-from ledgerflow.llm import exact_dedup, line_dedup, near_dedup
+from ledgerflow.llm import exact_dedup, line_dedup, mixing, near_dedup
 from ledgerflow.llm.components import connected_components
 from tests.llm.conftest import ODD
 
@@ -223,3 +223,15 @@ def test_shingle_sets_match_words():
     for _ in range(50):
         text = "".join(rng.choice(list("aAbB \t\n\x0bé"), rng.integers(0, 60)))
         assert len(near_dedup.shingle_set(text.encode())) == len(shingles(text))
+
+
+def test_steps_work_with_columns_of_any_name(spark):
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(1, text, "a", "x", 1, 1), (2, text, "a", None, 2, 2), (3, text + " more", "b", "y", 3, 3), (4, None, None, "z", 4, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _id string, _text int, `odd.name` int")
+    for step, kept in ((exact_dedup.drop_duplicates, {1, 3, 4}), (near_dedup.drop_near_duplicates, {1, 4})):
+        left = step(docs)
+        assert left.columns == docs.columns
+        assert {tuple(r) for r in left.collect()} == {r for r in rows if r[0] in kept}
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} <= set(rows)
