@@ -12,7 +12,6 @@ Texts never move: only ids, sizes and checksums are shuffled.
 
 from __future__ import annotations
 
-import math
 import random
 
 from pyspark.sql import DataFrame
@@ -22,38 +21,32 @@ from ledgerflow.llm.documents import whole_text
 from ledgerflow.operators.ordering import global_rank, materialize
 
 _LOCAL_BITS = 33
+#: Beside the most likely value, rarer ones do not change a draw.
+NEGLIGIBLE = 1e-18
 
 
 def hypergeometric(rng: random.Random, good: int, bad: int, draws: int) -> int:
     """How many of ``draws`` items taken from ``good + bad`` are good.
 
-    The law is summed from its most likely value outwards until the sum
-    passes one uniform number, so the cost follows its standard deviation."""
+    Values are weighed from the most likely one outwards, each by its ratio to the
+    last, until the weights no longer count.  So nothing is rounded away however
+    many items there are, and the cost follows the standard deviation."""
     low, high = max(0, draws - bad), min(good, draws)
-    if low == high:
-        return low
     peak = min(high, max(low, (draws + 1) * (good + 1) // (good + bad + 2)))
-
-    def choose(n: int, k: int) -> float:
-        return math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
-
-    weight = math.exp(choose(good, peak) + choose(bad, draws - peak) - choose(good + bad, draws))
-    left = rng.random() - weight
-    up, up_weight, down, down_weight = peak, weight, peak, weight
-    while left > 0 and (up < high or down > low):
-        if up < high:
-            up_weight *= (good - up) * (draws - up) / ((up + 1) * (bad - draws + up + 1))
-            up += 1
-            left -= up_weight
-            if left <= 0:
-                return up
-        if down > low:
-            down_weight *= down * (bad - draws + down) / ((good - down + 1) * (draws - down + 1))
-            down -= 1
-            left -= down_weight
-            if left <= 0:
-                return down
-    return peak
+    values, weights = [peak], [1.0]
+    at, weight = peak, 1.0
+    while at < high and weight > NEGLIGIBLE:
+        weight *= (good - at) * (draws - at) / ((at + 1) * (bad - draws + at + 1))
+        at += 1
+        values.append(at)
+        weights.append(weight)
+    at, weight = peak, 1.0
+    while at > low and weight > NEGLIGIBLE:
+        weight *= at * (bad - draws + at) / ((good - at + 1) * (draws - at + 1))
+        at -= 1
+        values.append(at)
+        weights.append(weight)
+    return rng.choices(values, weights)[0]
 
 
 def communication_matrix(rows: list[int], shards: int, seed: int) -> list[list[int]]:

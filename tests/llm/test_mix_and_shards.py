@@ -2,6 +2,8 @@
 
 import itertools
 import random
+import statistics
+import time
 import zlib
 from collections import Counter
 
@@ -111,6 +113,17 @@ def test_shards_are_exact_and_gapless(documents):
     assert sharding.shuffle_into_shards(documents(rows).filter("doc_id < 0")).count() == 0
 
 
+def test_draws_from_billions_keep_mean_and_spread():
+    rng = random.Random(5)
+    good, bad, count = 5_000_000_000, 35_000_000_000, 1_000_000
+    started = time.process_time()
+    draws = [sharding.hypergeometric(rng, good, bad, count) for _ in range(600)]
+    assert (time.process_time() - started) / len(draws) < 0.05
+    spread = (count * 0.125 * 0.875) ** 0.5
+    assert abs(statistics.mean(draws) - count * 0.125) < 4 * spread / len(draws) ** 0.5
+    assert statistics.stdev(draws) == pytest.approx(spread, rel=0.12)
+
+
 def test_every_shard_draws_from_everywhere(documents):
     got = sharding.shuffle_into_shards(documents([(k, "") for k in range(4000)]), 4).collect()
     for shard in range(4):
