@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import lossy_utf8
-from ledgerflow.operators import (approx, audit, batches, changelog, dedup, filters, parse,
+from ledgerflow.operators import (approx, audit, batches, changelog, dedup, filters, lateness, parse,
                                   progress, ranking, reports, resends, running, stats, user_ids)
 from ledgerflow.operators.ordering import materialize
 from ledgerflow.schemas import STATS_CHANGELOG
@@ -287,6 +287,11 @@ def dashboard_summary(spark: SparkSession, folder: str, n: int = ranking.DASHBOA
     return reports.dashboard_summary(stats.user_stats(tx), filters.high_value_rows(tx), processed, n)
 
 
+def watermark_delay_loss(spark: SparkSession, folder: str, delays: tuple[int, ...] = lateness.DELAYS) -> DataFrame:
+    """What would the windowed spend job lose with each watermark delay?"""
+    return lateness.watermark_losses(transactions(spark, folder), offset_log(spark, folder), delays)
+
+
 # State tables --------------------------------------------------------------
 
 def upsert_user_stats(spark: SparkSession, folder: str) -> DataFrame:

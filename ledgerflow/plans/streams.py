@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.operators import batches, dedup, filters, parse, progress, ranking, reports, stats
+from ledgerflow.operators import batches, dedup, filters, parse, progress, ranking, reports, stats, summaries
 from ledgerflow.operators.compare import changed_rows, compare_bags, judged_rows
 from ledgerflow.operators.ordering import materialize
 from ledgerflow.operators.versions import hourly_changes
@@ -25,9 +25,10 @@ from ledgerflow.sinks.files import export_user_stats as write_user_stats_export
 from ledgerflow.sinks.files import publish_tables, read_export
 from ledgerflow.sources.tables import read_table, stream_table
 from ledgerflow.streaming import queries as q
-from ledgerflow.streaming.callbacks import (AppendSink, CurrentTransactions, DashboardHistory, Inspection,
-                                            LandingSink, NamedTable, RecentBuffer, SnapshotSink, StatsTable,
+from ledgerflow.streaming.callbacks import (AppendSink, CurrentTransactions, DashboardHistory,
+                                            HourlySummaries, Inspection, LandingSink, NamedTable, RecentBuffer, SnapshotSink, StatsTable,
                                             UpdateTable)
+from ledgerflow.streaming.intake import FileIntake, delivered_files
 from ledgerflow.streaming.monitor import run_monitor, run_single_read_monitor
 
 HIGH_VALUE_SCHEMA = T.StructType([
@@ -133,6 +134,24 @@ def retain_recent_high_value(spark: SparkSession, folder: str,
                                      "timestamp")
 
 
+def high_value_any_span(spark: SparkSession, folder: str, hours: int = 24) -> DataFrame:
+    """For each hour with high-value transactions, the figures of the ``hours`` hours
+    up to it, read from stored hourly summaries that the stream keeps up to date."""
+    work = work_dir(spark, "high_value_summaries")
+    sink = HourlySummaries(f"{work}/summaries")
+    _drain(q.write_appends(q.high_value_feed(_typed(spark, folder), keep_arrival=True), sink),
+           "high_value_summaries", f"{work}/checkpoint")
+    return summaries.trailing_figures(sink.read(spark), hours)
+
+
+def take_in_files(spark: SparkSession, inbox: str, store: str) -> FileIntake:
+    """Take in the CSV files that arrived in ``inbox`` since the last run, each
+    contents once; ``store`` keeps the rows, the record of files and the checkpoint."""
+    intake = FileIntake(store)
+    _drain(q.write_appends(delivered_files(spark, inbox), intake), "source_files", f"{store}/checkpoint")
+    return intake
+
+
 def file_sink_high_value(spark: SparkSession, folder: str) -> DataFrame:
     """The high-value feed appended to Parquet files by the file sink."""
     work = work_dir(spark, "file_sink_high_value")

@@ -46,6 +46,18 @@ SOURCE_CSV = T.StructType([
     T.StructField("timestamp", T.StringType()),
 ])
 
+# Those rows with their amounts and times typed.
+SOURCE_TRANSACTION = T.StructType([TRANSACTION[c] for c in PAYLOAD_FIELDS] + [TRANSACTION["transaction_timestamp"]])
+
+# A CSV file as delivered by the producer, and the earlier file that it repeats.
+DELIVERED_FILE = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modified_at", T.TimestampType()),
+    T.StructField("bytes", T.LongType()),
+    T.StructField("sha256", T.StringType()),
+    T.StructField("repeats", T.StringType()),
+])
+
 USER_STATS = T.StructType([
     T.StructField("user_id", T.StringType()),
     T.StructField("transaction_count", T.LongType()),
@@ -64,6 +76,17 @@ USER_PARTS = T.StructType([
     T.StructField("amount_count", T.LongType()),
 ])
 
+# High-value transactions of one hour: exact figures, and sketches of amounts and users.
+HOUR_SUMMARY = T.StructType([
+    T.StructField("hour", T.TimestampType()),
+    T.StructField("high_value_count", T.LongType()),
+    USER_PARTS["amount_total"],
+    T.StructField("min_amount", T.DoubleType()),
+    T.StructField("max_amount", T.DoubleType()),
+    T.StructField("amounts", T.BinaryType()),
+    T.StructField("users", T.BinaryType()),
+])
+
 STATS_CHANGELOG = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("user_id", T.StringType()),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ledgerflow.schemas import PAYLOAD_FIELDS, SOURCE_CSV
 
 
-def read_transactions_csv(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Read a headered CSV file or folder of transactions with a declared
+def read_transactions_csv(spark: SparkSession, path: str | list[str], streaming: bool = False) -> DataFrame:
+    """Read a headered CSV file, folder or list of files of transactions with a declared
     all-text schema (no inference).  Blank fields become NULL; values are
     otherwise kept exactly as written (no trimming).  With ``streaming`` the
     folder is read as a file stream.  Repeated header lines, as left by

@@ -17,9 +17,10 @@ from ledgerflow.operators.filters import high_value_rows
 from ledgerflow.operators.ordering import last_n, materialize
 from ledgerflow.operators.ranking import RETAINED_HIGH_VALUE
 from ledgerflow.operators.stats import finish_stats, stats_parts
+from ledgerflow.operators.summaries import add_summaries, hourly_summaries
 from ledgerflow.operators.versions import HOUR_KEY, current_versions, replaced_versions, version_chain
-from ledgerflow.schemas import (ARRIVAL, CURRENT_TRANSACTIONS, HIGH_VALUE_COLUMNS, REPLACED_TRANSACTIONS,
-                                TRANSACTION, USER_PARTS, USER_STATS)
+from ledgerflow.schemas import (ARRIVAL, CURRENT_TRANSACTIONS, HIGH_VALUE_COLUMNS, HOUR_SUMMARY,
+                                REPLACED_TRANSACTIONS, TRANSACTION, USER_PARTS, USER_STATS)
 from ledgerflow.streaming.versioned import KEEP, PartitionedAppends, VersionedTable, VersionedTables
 
 
@@ -149,6 +150,22 @@ class RecentBuffer:
         return last_n(self.table.read(spark), self.n)
 
 
+class HourlySummaries:
+    """Stored summaries of the high-value rows, one an hour; each micro-batch is added
+    to them.  All are written again every time (at most 40 KB for each hour of the
+    history), so run the query on a trigger of minutes, not seconds."""
+
+    def __init__(self, folder: str, keep: int = KEEP):
+        self.table = VersionedTable(folder, HOUR_SUMMARY, keep)
+
+    def __call__(self, high_value: DataFrame, batch_id: int) -> None:
+        stored = self.table.read(high_value.sparkSession, below=batch_id)
+        self.table.publish(add_summaries(stored, hourly_summaries(high_value)), batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.table.read(spark)
+
+
 class MonitorSink:
     """Both results of the monitor from one read of the topic: the latest high-value
     rows and every user's sums.  Each micro-batch is parsed once and added to the
