@@ -25,9 +25,9 @@ from ledgerflow.sinks.files import export_user_stats as write_user_stats_export
 from ledgerflow.sinks.files import publish_tables, read_export
 from ledgerflow.sources.tables import read_table, stream_table
 from ledgerflow.streaming import queries as q
-from ledgerflow.streaming.callbacks import (AppendSink, CurrentTransactions, DashboardHistory,
-                                            HourlySummaries, Inspection, LandingSink, NamedTable, RecentBuffer, SnapshotSink, StatsTable,
-                                            UpdateTable)
+from ledgerflow.streaming.callbacks import (AppendSink, CountedAppends, CurrentTransactions, DashboardHistory,
+                                            HourlySummaries, Inspection, LandingSink, NamedTable, RecentBuffer,
+                                            SnapshotSink, StatsTable, UpdateTable)
 from ledgerflow.streaming.intake import FileIntake, delivered_files
 from ledgerflow.streaming.monitor import run_monitor, run_single_read_monitor
 
@@ -87,6 +87,15 @@ def stream_high_value(spark: SparkSession, folder: str) -> DataFrame:
     return sink.read(spark, HIGH_VALUE_SCHEMA)
 
 
+def live_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many high-value rows did each micro-batch of the running query carry, and
+    how many beyond those shown?  Counted while the rows are written."""
+    work = work_dir(spark, "live_batch_counts")
+    sink = CountedAppends(f"{work}/output")
+    _drain(q.write_appends(q.high_value_feed(_typed(spark, folder)), sink), "counted_high_value", f"{work}/checkpoint")
+    return sink.batch_counts(spark)
+
+
 def stream_user_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-user statistics in complete mode; each batch replaces the
     published table."""

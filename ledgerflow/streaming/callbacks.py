@@ -7,11 +7,12 @@ newest committed version) from a small commit log.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.money import merged, money_sum, total
+from ledgerflow.operators.batches import PREVIEW_ROWS
 from ledgerflow.operators.changelog import STAT_VALUES, upsert_user_stats
 from ledgerflow.operators.filters import high_value_rows
 from ledgerflow.operators.ordering import last_n, materialize
@@ -64,6 +65,29 @@ class NamedTable(AppendSink):
         self.refresh()
 
 
+class CountedAppends(AppendSink):
+    """An append table that also keeps each batch's number of rows.  Rows are counted
+    while they are written, so no batch is read twice, and a batch that is delivered
+    again replaces its count."""
+
+    def __init__(self, folder: str):
+        super().__init__(f"{folder}/rows")
+        self.counts = PartitionedAppends(f"{folder}/counts")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        written = Observation()
+        super().__call__(batch.observe(written, F.count(F.lit(1)).alias("row_count")), batch_id)
+        count = F.lit(written.get.get("row_count", 0)).cast("bigint")
+        self.counts.write(batch.sparkSession.range(1).select(count.alias("row_count")), batch_id)
+
+    def batch_counts(self, spark: SparkSession, shown: int = PREVIEW_ROWS) -> DataFrame:
+        """Each batch that carried rows: how many, and how many beyond the ``shown``
+        ones.  The number of these batches is the number of refreshes."""
+        counts = self.counts.read(spark, T.StructType([T.StructField("row_count", T.LongType())]))
+        return counts.filter("row_count > 0").select(
+            "batch_id", "row_count", F.greatest(F.col("row_count") - shown, F.lit(0)).cast("bigint").alias("not_shown"))
+
+
 class Inspection(AppendSink):
     """Prints the first ``rows`` rows of each batch, which is all that the
     driver receives, and keeps each batch's number of rows."""

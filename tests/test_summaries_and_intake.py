@@ -1,5 +1,6 @@
-"""Stored hourly summaries, losses to a watermark, and the intake of delivered files,
-each against a plain-Python model, for split, repeated and interrupted deliveries."""
+"""Stored hourly summaries, counts of micro-batches, losses to a watermark, and the
+intake of delivered files, each against a plain-Python model, for split, repeated and
+interrupted deliveries."""
 
 import csv
 import math
@@ -19,7 +20,7 @@ from ledgerflow.schemas import PAYLOAD_FIELDS
 from ledgerflow.sources.csv import read_transactions_csv
 from ledgerflow.sources.topic import stream_envelopes
 from ledgerflow.streaming import queries as q
-from ledgerflow.streaming.callbacks import HourlySummaries
+from ledgerflow.streaming.callbacks import CountedAppends, HourlySummaries
 from ledgerflow.streaming.intake import FileIntake, delivered_files
 from tests import model
 from tests.test_versions_and_context import AWKWARD, deliver, drain
@@ -86,6 +87,24 @@ def test_summaries_of_odd_users_and_of_nothing(spark):
     assert trailing_figures(hourly_summaries(rows.limit(0)), 3).count() == 0
 
 
+def test_batches_are_counted_while_they_are_written(spark, data_dir, scratch):
+    table = pq.read_table(f"{data_dir}/odd/tx_envelopes.parquet")
+    parsed = [model.parse(r) for r in table.to_pylist()]
+    high = [i for i, r in enumerate(parsed) if r["amount"] is not None and r["amount"] > 200]
+    low = [i for i, r in enumerate(parsed) if r["amount"] is not None and r["amount"] < 200]
+    sink = CountedAppends(f"{scratch}/sink")
+    for delivered in ([high[:3] + low[:50], low[50:90]], [high[3:40]]):
+        deliver(table, f"{scratch}/topic", delivered)
+        typed = q.typed_stream(stream_envelopes(spark, f"{scratch}/topic", max_files_per_trigger=1))
+        drain(spark, q.write_appends(q.high_value_feed(typed), sink), scratch)
+    want = [(0, 3, 0), (2, 37, 32)]
+    assert sorted(map(tuple, sink.batch_counts(spark).collect())) == want
+    again = batch.high_value(spark, f"{data_dir}/odd").limit(7)
+    sink(again, 2)
+    assert sorted(map(tuple, sink.batch_counts(spark).collect())) == [(0, 3, 0), (2, 7, 2)]
+    assert streams.live_batch_counts(spark, f"{data_dir}/odd").agg(F.sum("row_count")).first()[0] == len(high)
+
+
 def test_losses_to_each_watermark_delay(spark, data_dir):
     odd = f"{data_dir}/odd"
     log = [r for r in pq.read_table(f"{odd}/offset_log.parquet").to_pylist() if r["query_name"] == "user_stats"]
