@@ -12,5 +12,7 @@
 * ``changelog`` - merging and validating the statistics changelog.
 * ``audit`` - schema drift, validation summary, order and lateness.
 * ``approx`` - sketches, heavy hitters, samples.
+* ``summaries`` - stored hourly summaries that answer any span of hours.
+* ``lateness`` - what each watermark delay would drop.
 * ``reports`` - text lines, segments, windowed spend, dashboard panels.
 """

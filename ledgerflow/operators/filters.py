@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.text import lossy_utf8
+from ledgerflow.operators.parse import decode_envelope
 from ledgerflow.schemas import HIGH_VALUE_COLUMNS
 
 HIGH_VALUE_THRESHOLD = 200
@@ -35,6 +35,4 @@ def containing(df: DataFrame, keyword: str, column: str = "json_value") -> DataF
 def keyword_messages(envelopes: DataFrame, keyword: str) -> DataFrame:
     """Topic records whose message text (lossy UTF-8) contains the keyword:
     ``partition, offset, json_value``."""
-    text = envelopes.select("topic", "partition", "offset",
-                            lossy_utf8(F.col("value")).alias("json_value"))
-    return containing(text, keyword).select("partition", "offset", "json_value")
+    return containing(decode_envelope(envelopes), keyword).select("partition", "offset", "json_value")

@@ -180,10 +180,6 @@ def hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     return audit.hourly_volume(transactions(spark, folder))
 
 
-def windowed_user_spend_batch(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.windowed_user_spend(transactions(spark, folder))
-
-
 def user_spend_segments(spark: SparkSession, folder: str) -> DataFrame:
     tx = transactions(spark, folder)
     return reports.user_spend_segments(stats.user_stats(tx), tx)

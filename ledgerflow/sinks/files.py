@@ -60,22 +60,6 @@ def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
-def write_versioned(df: DataFrame, folder: str, version: int) -> str:
-    """Write one complete version of a table to ``<folder>/version=<n>``
-    (replacing an earlier attempt at the same version).  Readers only use
-    versions whose ``_SUCCESS`` marker exists."""
-    path = f"{folder.rstrip('/')}/version={version}"
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
-def write_partitions(df: DataFrame, folder: str, partition_col: str) -> None:
-    """Overwrite only the partitions present in ``df`` (other partitions of
-    the folder stay as they are)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(folder))
-
-
 def publish_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
     """Write each named table to ``<folder>/<name>`` and return the paths."""
     paths = {}

@@ -27,10 +27,3 @@ def publish(df: DataFrame, servers: str, topic: str) -> None:
     Kafka connector on the classpath."""
     (encode_messages(df).write.format(KAFKA_FORMAT)
      .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
-
-
-def publish_stream(df: DataFrame, servers: str, topic: str, checkpoint: str):
-    """Send every row of a stream to the topic; returns the running query."""
-    return (encode_messages(df).writeStream.format(KAFKA_FORMAT)
-            .option("kafka.bootstrap.servers", servers).option("topic", topic)
-            .option("checkpointLocation", checkpoint).start())

@@ -25,14 +25,8 @@ def read_kafka(spark: SparkSession, servers: str, topic: str,
     options are passed through (for example ``maxOffsetsPerTrigger``).
     """
     reader = spark.readStream if streaming else spark.read
-    reader = (reader.format(KAFKA_FORMAT)
-              .option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic)
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", str(fail_on_data_loss).lower()))
-    for name, value in options.items():
-        reader = reader.option(name, value)
-    return reader.load()
+    chosen = kafka_options(servers, topic, starting_offsets, fail_on_data_loss) | options
+    return reader.format(KAFKA_FORMAT).options(**chosen).load()
 
 
 def kafka_options(servers: str, topic: str, starting_offsets: str = "earliest",

@@ -11,10 +11,11 @@ import pytest
 from ledgerflow.operators import audit, parse, stats
 from ledgerflow.operators.approx import sample_transactions
 from ledgerflow.operators.ranking import rank_users, recent_stats
-from ledgerflow.operators.filters import high_value_rows
+from ledgerflow.operators.filters import high_value_rows, keyword_messages
 from ledgerflow.operators.reports import alert_lines
 from ledgerflow.schemas import ENVELOPE
 from ledgerflow.sinks.files import export_csv, read_export
+from ledgerflow.sources.topic import kafka_options
 from tests import model
 
 T0 = datetime(2024, 3, 1, 9, 0, 0, tzinfo=timezone.utc)
@@ -226,3 +227,18 @@ def test_exports_are_standard_csv(spark, scratch):
     assert {r.id: r.text for r in read_export(spark, path, "id string, text string").collect()} == dict(map(lambda r: (r.id, r.text), rows.collect()))
     with open(glob.glob(f"{path}/part-*.csv")[0], newline="") as file:
         assert [r[1] for r in csv.reader(file)][1:] == [t or "" for t in texts]
+
+
+def test_messages_as_text(spark):
+    """Made-up records: bytes that are not UTF-8 become replacement characters."""
+    at = datetime(2026, 3, 2, 10)
+    rows = spark.createDataFrame([(b"k\xff", "é€".encode() + b"\xc3", "t", 1, 2, at, 0), (None, None, "t", 1, 3, at, 0)], ENVELOPE)
+    assert [tuple(r) for r in parse.decode_envelope(rows).orderBy("offset").collect()] == [
+        ("k\ufffd", "é€\ufffd", "t", 1, 2, at), (None, None, "t", 1, 3, at)]
+    assert [tuple(r) for r in keyword_messages(rows, "€").collect()] == [(1, 2, "é€\ufffd")]
+
+
+def test_topic_options():
+    assert kafka_options("host:9092", "transactions") == {
+        "kafka.bootstrap.servers": "host:9092", "subscribe": "transactions", "startingOffsets": "earliest",
+        "failOnDataLoss": "false"}
