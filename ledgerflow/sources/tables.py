@@ -31,11 +31,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table of the folder as a file stream (new files of that name)."""
+    """Read one table of the folder as a file stream, whether it is stored as one
+    file or as a folder of files, to which more may be added."""
     schema = KNOWN_SCHEMAS.get(name)
     if schema is None:
         schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # A file stream takes a single file only from a pattern; this one matches just the table.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")

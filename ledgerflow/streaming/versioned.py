@@ -105,8 +105,13 @@ class PartitionedAppends:
          .partitionBy(self.column).parquet(self.folder))
 
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(T.StructType(
-                [*schema.fields, T.StructField(self.column, T.LongType())]))
-        return reader.parquet(self.folder)
+        """All rows; none, if ``schema`` is given and no batch was written yet."""
+        if schema is None:
+            return spark.read.parquet(self.folder)
+        schema = T.StructType([*schema.fields, T.StructField(self.column, T.LongType())])
+        try:
+            return spark.read.schema(schema).parquet(self.folder)
+        except Exception as error:
+            if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+                return spark.createDataFrame([], schema)
+            raise
