@@ -30,3 +30,8 @@ def in_parts(spark):
 
 def test_console_inspection(spark, in_parts):
     assert [tuple(r) for r in streams.console_inspection(spark, in_parts).collect()] == [(0, 3)]
+
+
+def test_current_transactions(spark, in_parts):
+    current = streams.current_transactions(spark, in_parts).collect()
+    assert sorted((r.transaction_id, r.user_id, f"{r.amount:.2f}") for r in current) == SENT
