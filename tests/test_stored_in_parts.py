@@ -35,3 +35,8 @@ def test_console_inspection(spark, in_parts):
 def test_current_transactions(spark, in_parts):
     current = streams.current_transactions(spark, in_parts).collect()
     assert sorted((r.transaction_id, r.user_id, f"{r.amount:.2f}") for r in current) == SENT
+
+
+def test_land_typed_transactions(spark, in_parts):
+    landed = streams.land_typed_transactions(spark, in_parts).collect()
+    assert sorted((r.transaction_id, r.user_id, f"{r.amount:.2f}") for r in landed) == SENT
