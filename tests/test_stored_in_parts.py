@@ -40,3 +40,7 @@ def test_current_transactions(spark, in_parts):
 def test_land_typed_transactions(spark, in_parts):
     landed = streams.land_typed_transactions(spark, in_parts).collect()
     assert sorted((r.transaction_id, r.user_id, f"{r.amount:.2f}") for r in landed) == SENT
+
+
+def test_live_batch_counts(spark, in_parts):
+    assert [tuple(r) for r in streams.live_batch_counts(spark, in_parts).collect()] == [(0, 3, 0)]
