@@ -44,3 +44,9 @@ def test_land_typed_transactions(spark, in_parts):
 
 def test_live_batch_counts(spark, in_parts):
     assert [tuple(r) for r in streams.live_batch_counts(spark, in_parts).collect()] == [(0, 3, 0)]
+
+
+def test_user_stats_update_stream(spark, in_parts):
+    updates = streams.user_stats_updates(spark, in_parts).collect()
+    assert sorted((r.batch_id, r.user_id, r.transaction_count, r.total_amount) for r in updates) == [
+        (0, "u1", 1, 250.0), (0, "u2", 1, 10.5), (1, "u1", 2, 550.25), (1, "u2", 2, 410.5)]
