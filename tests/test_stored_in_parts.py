@@ -50,3 +50,8 @@ def test_user_stats_update_stream(spark, in_parts):
     updates = streams.user_stats_updates(spark, in_parts).collect()
     assert sorted((r.batch_id, r.user_id, r.transaction_count, r.total_amount) for r in updates) == [
         (0, "u1", 1, 250.0), (0, "u2", 1, 10.5), (1, "u1", 2, 550.25), (1, "u2", 2, 410.5)]
+
+
+def test_windowed_user_spend(spark, in_parts):
+    spend = streams.windowed_user_spend(spark, in_parts).collect()
+    assert sorted((r.user_id, r.transaction_count, r.total_amount) for r in spend) == [("u1", 2, 550.25), ("u2", 2, 410.5)]
