@@ -7,15 +7,15 @@ versions, a redelivered batch rewrites its own version (never one it reads),
 and a batch always builds on the newest committed version *below* its id, so
 a retry never merges the same batch twice.
 
-Versions are kept in a ring of ``keep`` folders: a new version takes the place
-of the one ``keep`` batches before it.  So storage is bounded, a retry still finds
-the version it builds on, and a reader has ``keep - 1`` further batches to finish.
+Versions are kept in ``keep`` folders: when all are taken, a new version takes the
+place of the oldest one, whatever their numbers.  So storage is bounded, a retry still
+finds the version it builds on, and a reader has ``keep - 1`` further batches to finish.
 A slower one fails and can start again; it never sees a mixture of versions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,8 +34,20 @@ class VersionedTables:
         self.schemas = schemas
         self.keep = keep
 
-    def _path(self, version: int, name: str) -> str:
-        return f"{self.folder}/versions/slot={version % self.keep}/{name}"
+    def _path(self, slot: int, name: str) -> str:
+        return f"{self.folder}/versions/slot={slot}/{name}"
+
+    def _slot(self, spark: SparkSession, version: int) -> int:
+        """Where to write a version: in its own place if it has one, else in a free
+        one, else in that of the oldest, but never over the version it builds on."""
+        stored = {row.version: row.slot for row in self._commits(spark).collect()}
+        if version in stored:
+            return stored[version]
+        free = set(range(self.keep)) - set(stored.values())
+        if free:
+            return min(free)
+        base = max((v for v in stored if v < version), default=None)
+        return stored[min(v for v in stored if v != base)]
 
     def _commits(self, spark: SparkSession) -> DataFrame:
         try:
@@ -45,28 +57,33 @@ class VersionedTables:
                 return spark.createDataFrame([], _COMMITS)
             raise
 
-    def latest_version(self, spark: SparkSession, below: int | None = None) -> int | None:
-        """The newest committed version (below ``below`` when given)."""
+    def _newest(self, spark: SparkSession, below: int | None = None) -> Row | None:
         commits = self._commits(spark)
         if below is not None:
             commits = commits.filter(F.col("version") < F.lit(below))
         # The commit log holds one row per stored version.
-        return commits.agg(F.max("version")).first()[0]
+        return commits.agg(F.max(F.struct("version", "slot"))).first()[0]
+
+    def latest_version(self, spark: SparkSession, below: int | None = None) -> int | None:
+        """The newest committed version (below ``below`` when given)."""
+        newest = self._newest(spark, below)
+        return newest and newest.version
 
     def read(self, spark: SparkSession, name: str, below: int | None = None) -> DataFrame:
         """One table of the newest committed version, or an empty table."""
-        version = self.latest_version(spark, below)
-        if version is None:
+        newest = self._newest(spark, below)
+        if newest is None:
             return spark.createDataFrame([], self.schemas[name])
-        return spark.read.schema(self.schemas[name]).parquet(self._path(version, name))
+        return spark.read.schema(self.schemas[name]).parquet(self._path(newest.slot, name))
 
     def publish(self, tables: dict[str, DataFrame], version: int) -> None:
         """Write every table as the complete ``version``, then commit them."""
+        spark = next(iter(tables.values())).sparkSession
+        slot = self._slot(spark, version)
         for name, schema in self.schemas.items():
-            tables[name].select(*schema.fieldNames()).write.mode("overwrite").parquet(self._path(version, name))
-        spark = tables[name].sparkSession
+            tables[name].select(*schema.fieldNames()).write.mode("overwrite").parquet(self._path(slot, name))
         commit = spark.range(1).select(F.lit(version).cast("bigint").alias("version"),
-                                       F.lit(version % self.keep).alias("slot"))
+                                       F.lit(slot).alias("slot"))
         (commit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("slot").parquet(f"{self.folder}/commits"))
 

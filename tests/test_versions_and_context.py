@@ -23,7 +23,7 @@ from ledgerflow.session import large_state
 from ledgerflow.sinks.files import export_user_stats, read_export
 from ledgerflow.sources.topic import stream_envelopes
 from ledgerflow.streaming import queries as q
-from ledgerflow.streaming.callbacks import CurrentTransactions, MonitorSink, RecentBuffer, UpdateTable
+from ledgerflow.streaming.callbacks import CurrentTransactions, MonitorSink, RecentBuffer, StatsTable, UpdateTable
 from tests import model
 
 
@@ -263,6 +263,16 @@ def test_stored_versions_stay_bounded_and_retries_work(spark, scratch):
     assert len(glob.glob(f"{scratch}/buffer/commits/slot=*")) == 4
 
 
+def test_a_version_never_replaces_the_one_it_is_built_from(spark, scratch):
+    """Also if their numbers are a multiple of the kept versions apart."""
+    table = StatsTable(f"{scratch}/stats")
+    columns = "user_id string, transaction_count bigint, total_amount double, avg_amount double"
+    table.seed(spark.createDataFrame([("u1", 1, 5.0, 5.0), ("u2", 1, 7.0, 7.0)], columns))
+    for batch_id in (24, 24, 49, 299):
+        table(spark.createDataFrame([(batch_id, "u1", batch_id, 9.0, 9.0)], f"batch_id bigint, {columns}"), batch_id)
+        assert sorted((r.user_id, r.transaction_count) for r in table.read(spark).collect()) == [("u1", batch_id), ("u2", 1)]
+
+
 def test_totals_of_users_with_many_spellings(spark, data_dir):
     from ledgerflow.operators.user_ids import canonical_id
     tx = batch.transactions(spark, f"{data_dir}/odd").withColumn("canonical_id", canonical_id(F.col("user_id")))
