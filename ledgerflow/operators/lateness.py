@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.money import merged, money_sum, total
 from ledgerflow.functions.times import MICROS_PER_SECOND, ntz_micros, window_start_ntz
 from ledgerflow.operators.batches import USER_STATS_QUERY, rows_of_query
+from ledgerflow.operators.ordering import materialize
 
 DELAYS = (0, 10, 60, 360, 1440, 2880)
 WINDOW_SECONDS = 600
@@ -20,10 +21,14 @@ def watermark_losses(transactions: DataFrame, offset_log: DataFrame, delays: tup
 
     Before a batch, the watermark is the latest transaction time of the batches before
     it, minus the delay.  A row is lost if its window had ended by then.  So each row
-    has a longest delay that still loses it, and all delays are judged in one pass."""
+    has a longest delay that still loses it, and all delays are judged in one pass.
+
+    The rows are stored with their batches, since the watermarks need all of them
+    before the first can be judged; so messages are parsed once."""
     timed = transactions.filter(F.col("transaction_timestamp").isNotNull())
-    rows = rows_of_query(timed.select("topic", "partition", "offset", "user_id", "amount", "transaction_timestamp"),
-                         offset_log, query_name)
+    rows = materialize(rows_of_query(
+        timed.select("topic", "partition", "offset", "user_id", "amount", "transaction_timestamp"),
+        offset_log, query_name).select("batch_id", "user_id", "amount", "transaction_timestamp"))
     latest = rows.groupBy("batch_id").agg(F.max("transaction_timestamp").alias("latest"))
     # One row for each batch of the log, so a single window can hold them.
     before = latest.select("batch_id", F.max("latest").over(
