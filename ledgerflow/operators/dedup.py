@@ -106,7 +106,8 @@ def source_vs_topic(source: DataFrame, transactions: DataFrame) -> DataFrame:
     whether some published amount equals some source amount (NULL when not
     published), and how many distinct topic records carry it.
 
-    One pass over each input and two aggregations.  Every row is keyed by
+    Topic rows whose id the source lacks are dropped first, so the two
+    aggregations hold no more ids than the source.  Every row is keyed by
     its (id, amount); topic rows are keyed by their (id, position) as well.
     The first aggregation removes repeats of those keys and notes which side
     each key came from; the second folds the keys of an id into its flags
@@ -114,8 +115,8 @@ def source_vs_topic(source: DataFrame, transactions: DataFrame) -> DataFrame:
     a heavily repeated id spreads over many partitions by amount and
     position in the first shuffle.
     """
-    topic = transactions.filter(F.col("transaction_id").isNotNull()).select(
-        "transaction_id", "amount", *POSITION, F.lit(False).alias("_src"))
+    topic = transactions.select("transaction_id", "amount", *POSITION, F.lit(False).alias("_src")).join(
+        source.select("transaction_id"), "transaction_id", "left_semi")
     src = source.filter(F.col("transaction_id").isNotNull()).select(
         "transaction_id", "amount",
         *[F.lit(None).cast(topic.schema[c].dataType).alias(c) for c in POSITION],

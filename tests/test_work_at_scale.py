@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from ledgerflow.operators.dedup import source_vs_topic
 from ledgerflow.operators.lateness import watermark_losses
 from ledgerflow.schemas import OFFSET_LOG, TRANSACTION
 
@@ -28,3 +29,15 @@ def test_losses_to_a_watermark_read_transactions_once(spark):
                               spark.createDataFrame(log, OFFSET_LOG), (0, 60, 360))
     assert sorted(tuple(r) for r in losses.collect()) == [(0, 1, 2.5, 1), (60, 1, 2.5, 1), (360, 0, 0.0, 0)]
     assert read.value == len(rows)
+
+
+def test_reconciling_leaves_out_ids_that_the_source_lacks(spark, capsys):
+    topic = transactions(spark, [(0, "a", 1.0, AT), (1, "a", 2.0, AT), (1, "a", 2.0, AT), (2, "b", 3.0, AT),
+                                 (3, "other", 9.0, AT), (4, None, 9.0, AT)])
+    source = spark.createDataFrame([("a", 2.0), ("a", 2.0), ("b", 4.0), ("c", 5.0), (None, 9.0)],
+                                   "transaction_id string, amount double")
+    result = source_vs_topic(source, topic)
+    assert sorted(map(tuple, result.collect()), key=str) == [
+        ("a", True, True, 2), ("b", True, False, 1), ("c", False, None, 0)]
+    result.explain()
+    assert "LeftSemi" in capsys.readouterr().out
