@@ -7,10 +7,11 @@ earlier line, by document id and then line number, has a Jaccard similarity of
 1. Words are ordered by rarity.  How often they occur is counted over all
    texts in a table of fixed size; words that share a counter only look more
    frequent than they are, and any common order gives the same pairs.
-2. Lines with equal sets are one set, at its earliest place.
+2. Lines with equal sets are one set, at its earliest place.  Sets are numbered in
+   the order of their places.
 3. Two sets similar enough share a word among their rarest ones (the prefix),
-   so sets meet only under those: first the earliest set under each word, which
-   settles most near copies, then all earlier ones.  Pairs are dropped before they leave the
+   so sets meet only under those: first the earliest sets under each word, which
+   settle most near copies, then all earlier ones.  Pairs are dropped before they leave the
    join if their sizes, the places of the shared word or 128-bit sketches of
    the sets show that they have too little in common.
 4. The remaining pairs are compared on all their words.
@@ -25,18 +26,23 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.documents import broadcast_if_small, map_texts, whole_text
 from ledgerflow.llm.word_hashing import mix, word_hashes
 from ledgerflow.operators.ordering import materialize
+from ledgerflow.session import short_lived_shuffles
 
 #: A line of ten words still repeats one that has another word in one place.
 PERCENT = 80
+#: The sets under one word are dealt into so many groups, each with an earliest one,
+#: so that several tasks share a word that very many near copies have.
+GROUPS = 16
 COUNTERS = 1 << 20
 _COUNTER = np.uint64(64 - 20)
 _BELOW = np.uint64((1 << 44) - 1)
+_POSTING = ["number", "size", "sketch", "other_sketch", "at"]
 
 
 def word_counts(docs: DataFrame) -> np.ndarray:
@@ -87,7 +93,8 @@ def rarity_order(counts: np.ndarray) -> np.ndarray:
 
 def describe_lines(text: bytes, places: np.ndarray) -> list[np.ndarray]:
     """For the lines of a text that have words: their numbers, set ids, sizes
-    and two sketches, and all their prefixes with the length of each."""
+    and two sketches, and all their prefixes with the length of each.  The sketches
+    of two sets differ in no more bits than the sets do in words."""
     words = word_hashes(text)
     if not len(words):
         return [np.zeros(0, np.int64)] * 7
@@ -107,7 +114,7 @@ def describe_lines(text: bytes, places: np.ndarray) -> list[np.ndarray]:
     lengths = prefix_length(sizes)
     chosen = np.arange(len(words)) - np.repeat(starts, sizes) < np.repeat(lengths, sizes)
     return [held, mix(np.add.reduceat(mix(words), starts) + sizes.astype(np.uint64)).astype(np.int64), sizes,
-            *(np.bitwise_or.reduceat(bit * side, starts).astype(np.int64) for side in (half, half ^ np.uint64(1))),
+            *(np.bitwise_xor.reduceat(bit * side, starts).astype(np.int64) for side in (half, half ^ np.uint64(1))),
             words[chosen].astype(np.uint32).astype(np.int32), lengths]
 
 
@@ -150,21 +157,42 @@ def _enough(common: Column, one: Column, other: Column) -> Column:
 
 def _postings(sets: DataFrame) -> DataFrame:
     """Each set under every word of its prefix."""
-    return sets.select("set_id", "place", "size", "sketch", "other_sketch", F.posexplode("prefix").alias("at", "word"))
+    return sets.select("number", "size", "sketch", "other_sketch", F.posexplode("prefix").alias("at", "word"))
 
 
-def similar_sets(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Pairs of a set (``one``) and an earlier one (``other``), both given as
-    postings, that may be similar enough."""
-    a, b = later.alias("a"), earlier.alias("b")
-    size_a, size_b, at_a, at_b = (F.col(c) for c in ("a.size", "b.size", "a.at", "b.at"))
+def _may_match(a: dict[str, Column], b: dict[str, Column]) -> Column:
+    """Whether two postings under one word can be of similar enough sets."""
+    size_a, size_b, at_a, at_b = a["size"], b["size"], a["at"], b["at"]
     around = F.least(at_a, at_b) + F.least(size_a - at_a, size_b - at_b)
-    differing = sum(F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in ("sketch", "other_sketch"))
-    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.place") > F.col("b.place"))
-                   & (F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * PERCENT)
-                   & _enough(around, size_a, size_b)
-                   & _enough((size_a + size_b - differing) / 2, size_a, size_b))
-    return pairs.select(F.col("a.set_id").alias("one"), F.col("b.set_id").alias("other")).distinct()
+    differing = sum(F.bit_count(a[c].bitwiseXOR(b[c])) for c in ("sketch", "other_sketch"))
+    return ((F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * PERCENT)
+            & _enough(around, size_a, size_b) & _enough((size_a + size_b - differing) / 2, size_a, size_b))
+
+
+def pairs_with_earliest(sets: DataFrame) -> DataFrame:
+    """Pairs of a set (``one``) and the earliest one (``other``) of its group under a
+    word, that may be similar enough."""
+    under = (Window.partitionBy("word", F.col("number") % GROUPS).orderBy("number")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    met = _postings(sets).withColumns({f"first_{c}": F.first(c).over(under) for c in _POSTING})
+    one, first = ({c: F.col(f"{prefix}{c}") for c in _POSTING} for prefix in ("", "first_"))
+    return (met.filter((one["number"] > first["number"]) & _may_match(one, first))
+            .select(one["number"].alias("one"), first["number"].alias("other")).distinct())
+
+
+def pairs_with_earlier(sets: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs of a set that is not in ``found`` (``one``) and any earlier one
+    (``other``), that may be similar enough."""
+    # Both sides are the same postings, so these are shuffled once.  Sets in ``found``
+    # have a negative number there, which comes after no other.
+    marked = sets.join(broadcast_if_small(found.withColumn("settled", F.lit(True))), "number", "left")
+    number = F.when(F.col("settled"), F.bitwise_not("number")).otherwise(F.col("number"))
+    postings = _postings(marked.withColumn("number", F.coalesce(number, F.lit(0))))
+    earlier = F.greatest("b.number", F.bitwise_not("b.number"))
+    a, b = ({c: F.col(f"{side}.{c}") for c in _POSTING} for side in "ab")
+    pairs = postings.alias("a").join(postings.alias("b"), (F.col("a.word") == F.col("b.word"))
+                                     & (a["number"] > earlier) & _may_match(a, b))
+    return pairs.select(F.col("a.number").alias("one"), earlier.alias("other")).distinct()
 
 
 def _words(text: bytes) -> tuple:
@@ -182,35 +210,30 @@ def _confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirmed(docs: DataFrame, firsts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The sets (``set_id``) that are similar enough to an earlier one of
+    """The sets (``number``) that are similar enough to an earlier one of
     ``pairs``, compared on all their words."""
     pairs = materialize(pairs)
-    asked = materialize(pairs.select(F.explode(F.array("one", "other")).alias("set_id")).distinct()
-                        .join(firsts.select("set_id", "place.doc_id"), "set_id"))
+    asked = materialize(pairs.select(F.explode(F.array("one", "other")).alias("number")).distinct()
+                        .join(firsts.select("number", "set_id", "place.doc_id"), "number"))
     sources = materialize(asked.select(F.col("doc_id").alias("_id")).distinct())
     texts = docs.join(broadcast_if_small(sources), docs["doc_id"].eqNullSafe(F.col("_id")), "left_semi")
     words = materialize(map_texts(texts, lambda: _words, "lines array<struct<set_id: bigint, words: binary>>")
-                        .select(F.inline("lines")).join(broadcast_if_small(asked.select("set_id")), "set_id", "left_semi")
-                        .dropDuplicates(["set_id"]))
+                        .select(F.inline("lines")).join(broadcast_if_small(asked.select("set_id", "number")), "set_id")
+                        .select("number", "words").dropDuplicates(["number"]))
     one, other = words.toDF("one", "words"), words.toDF("other", "other_words")
     similar = pairs.join(one, "one").join(other, "other").select("one", "other", "words", "other_words").mapInArrow(
         _confirm, "one bigint, other bigint")
-    return materialize(similar.select(F.col("one").alias("set_id")).distinct())
+    return materialize(similar.select(F.col("one").alias("number")).distinct())
 
 
 def _repeating(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The sets that are similar enough to an earlier one.
+    """The sets (``number``) that are similar enough to an earlier one.
 
     One earlier set is enough, and in a large group of near copies nearly all
-    are similar to the earliest under a common word.  So sets meet only that
-    one first, and those without a match then meet all earlier ones."""
-    postings = _postings(firsts)
-    earliest = (postings.groupBy("word")
-                .agg(F.min(F.struct("place", "set_id", "size", "sketch", "other_sketch", "at")).alias("first"))
-                .select("word", "first.*"))
-    found = _confirmed(docs, firsts, similar_sets(postings, earliest))
-    still_open = _postings(firsts.join(broadcast_if_small(found), "set_id", "left_anti"))
-    return found.unionAll(_confirmed(docs, firsts, similar_sets(still_open, postings)))
+    are similar to the earliest ones under a common word.  So sets meet only
+    those first, and those without a match then meet all earlier ones."""
+    found = _confirmed(docs, firsts, pairs_with_earliest(firsts))
+    return found.unionAll(_confirmed(docs, firsts, pairs_with_earlier(firsts, found)))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -218,16 +241,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     of its lines that repeat an earlier one.  Rows without an id come after
     all others; a row that repeats an id and a text repeats its lines.  Null
     and empty texts have one line, which stays."""
-    order = docs.sparkSession.sparkContext.broadcast(rarity_order(word_counts(docs)))
-    lines = materialize(_described(docs, order))
-    place = F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "row", "line").alias("place")
-    firsts = materialize(lines.filter("line IS NOT NULL").groupBy("set_id")
-                         .agg(F.min(F.struct(place, "size", "sketch", "other_sketch", "prefix")).alias("first"))
-                         .select("set_id", "first.*"))
-    later = _repeating(docs, firsts)
-    stays = materialize(firsts.join(later, "set_id", "left_anti")
-                        .select("set_id", F.col("place.row").alias("row"), F.col("place.line").alias("line"),
-                                F.lit(True).alias("stays")))
+    with short_lived_shuffles(docs.sparkSession):
+        order = docs.sparkSession.sparkContext.broadcast(rarity_order(word_counts(docs)))
+        lines = materialize(_described(docs, order))
+        place = F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "row", "line").alias("place")
+        firsts = materialize(lines.filter("line IS NOT NULL").groupBy("set_id")
+                             .agg(F.min(F.struct(place, "size", "sketch", "other_sketch", "prefix")).alias("first"))
+                             .select("set_id", "first.*").orderBy("place")
+                             .withColumn("number", F.monotonically_increasing_id()))
+        later = _repeating(docs, firsts)
+        stays = materialize(firsts.join(later, "number", "left_anti")
+                            .select("set_id", F.col("place.row").alias("row"), F.col("place.line").alias("line"),
+                                    F.lit(True).alias("stays")))
     judged = lines.select("row", "doc_id", "n_lines", "line", "set_id").join(stays, ["row", "line", "set_id"], "left")
     return (judged.groupBy("row", "doc_id", "n_lines")
             .agg(F.sort_array(F.collect_list(F.when(F.col("stays").isNull(), F.col("line")))).alias("removed"))

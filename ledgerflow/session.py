@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +21,9 @@ STATE_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Shuffled rows go as soon as the query that wrote them ends, not when the driver
+# next collects garbage.
+SHUFFLE_CONF = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Settings the jobs are designed for: adaptive execution (runtime broadcast
 # of small sides, skew splitting, partition coalescing), UTC session time.
 RECOMMENDED_CONF = {
@@ -44,11 +47,9 @@ def build_session(app_name: str = "ledgerflow", master: str | None = None,
 
 
 @contextmanager
-def large_state(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block keep their state in RocksDB, whatever the
-    session's setting."""
-    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
-    for key, value in STATE_CONF.items():
+def _settings(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
         spark.conf.set(key, value)
     try:
         yield
@@ -60,6 +61,18 @@ def large_state(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def large_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries started in this block keep their state in RocksDB, whatever the
+    session's setting."""
+    return _settings(spark, STATE_CONF)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Steps that store their result in this block leave no shuffled rows on the
+    executors' disks."""
+    return _settings(spark, SHUFFLE_CONF)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session."""
     root = spark.conf.get("spark.checkpoint.dir", None)

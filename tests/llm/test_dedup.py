@@ -9,6 +9,8 @@ import numpy as np
 import corpus_pipeline
 from ledgerflow.llm import exact_dedup, line_dedup, mixing, near_dedup
 from ledgerflow.llm.components import connected_components
+from ledgerflow.operators.ordering import materialize
+from ledgerflow.session import short_lived_shuffles
 from tests.llm.conftest import ODD
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -235,3 +237,22 @@ def test_steps_work_with_columns_of_any_name(spark):
         assert {tuple(r) for r in left.collect()} == {r for r in rows if r[0] in kept}
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} <= set(rows)
+
+
+def test_words_of_lines_are_shuffled_once_to_find_earlier_ones(spark, capsys):
+    sets = materialize(spark.createDataFrame(
+        [(n, 10, 0, 0, [1, 2 + n % 3]) for n in range(30)],
+        "number long, size int, sketch long, other_sketch long, prefix array<int>"))
+    pairs = line_dedup.pairs_with_earlier(sets, materialize(sets.filter("number IN (3, 7)").select("number")))
+    assert {tuple(r) for r in pairs.collect()} == {(n, m) for n in range(30) for m in range(n) if n not in (3, 7)}
+    capsys.readouterr()
+    pairs.explain()
+    assert "ReusedExchange" in capsys.readouterr().out.split("Initial Plan")[0]
+
+
+def test_steps_that_store_their_result_drop_their_shuffled_rows(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    with short_lived_shuffles(spark):
+        assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting) == before
