@@ -10,12 +10,15 @@ earlier line, by document id and then line number, has a Jaccard similarity of
 2. Lines with equal sets are one set, at its earliest place.  Sets are numbered in
    the order of their places.
 3. Two sets similar enough share a word among their rarest ones (the prefix),
-   so sets meet only under those: first the earliest sets under each word, which
-   settle most near copies, then all earlier ones.  Pairs are dropped before they leave the
-   join if their sizes, the places of the shared word or 128-bit sketches of
-   the sets show that they have too little in common.
+   so sets meet only under those: first the earliest sets under the last words of
+   their prefixes, which settle most of a large group of near copies, then all
+   earlier ones of similar size.  Pairs are dropped before they leave the join if their sizes, the
+   places of the shared word or 128-bit sketches of the sets show that they have too
+   little in common.
 4. The remaining pairs are compared on all their words.
 
+Texts are read a few MB at a time, so a task's memory does not grow with its batches.
+
 Lines without words are never removed, nor compared.
 """
 
@@ -29,8 +32,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.documents import broadcast_if_small, map_texts, whole_text
-from ledgerflow.llm.word_hashing import mix, word_hashes
+from ledgerflow.llm.documents import broadcast_if_small, slices, whole_text
+from ledgerflow.llm.word_hashing import mix, word_hashes, words_per_line
 from ledgerflow.operators.ordering import materialize
 from ledgerflow.session import short_lived_shuffles
 
@@ -39,6 +42,9 @@ PERCENT = 80
 #: The sets under one word are dealt into so many groups, each with an earliest one,
 #: so that several tasks share a word that very many near copies have.
 GROUPS = 16
+#: So many of the last words of a prefix lead to the earliest sets.  These are its most
+#: frequent ones, which the sets of a large group of near copies share.
+LAST = 3
 COUNTERS = 1 << 20
 _COUNTER = np.uint64(64 - 20)
 _BELOW = np.uint64((1 << 44) - 1)
@@ -50,8 +56,9 @@ def word_counts(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            words = word_hashes(b"\n".join(batch.column(0).to_pylist()))
-            total += np.bincount((words >> _COUNTER).astype(np.int64), minlength=COUNTERS)
+            for start, stop in slices(batch.column(0)):
+                words = word_hashes(b"\n".join(batch.column(0)[start:stop].to_pylist()))
+                total += np.bincount((words >> _COUNTER).astype(np.int64), minlength=COUNTERS)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(total[found])], names=["counter", "n"])
 
@@ -63,21 +70,6 @@ def word_counts(docs: DataFrame) -> np.ndarray:
     return total
 
 
-def line_sets(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
-    """The number of each line that has words, and its distinct words."""
-    words, at = word_hashes(text), 0
-    for number, line in enumerate(text.split(b"\n")):
-        n = len(line.split())
-        if n:
-            yield number, np.unique(words[at:at + n])
-            at += n
-
-
-def set_id(words: np.ndarray) -> int:
-    """One 64-bit number for a set of words."""
-    return int(mix(mix(words).sum(keepdims=True) + np.uint64(len(words)))[0].astype(np.int64))
-
-
 def prefix_length(size, percent: int = PERCENT):
     """So many of a set's rarest words must meet a similar set's (a number or
     an array of numbers)."""
@@ -91,29 +83,39 @@ def rarity_order(counts: np.ndarray) -> np.ndarray:
     return places
 
 
-def describe_lines(text: bytes, places: np.ndarray) -> list[np.ndarray]:
-    """For the lines of a text that have words: their numbers, set ids, sizes
-    and two sketches, and all their prefixes with the length of each.  The sketches
-    of two sets differ in no more bits than the sets do in words."""
+def distinct_words(text: bytes, places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For the lines of a text that have words: their numbers and set ids, how many
+    distinct words each has, and these words, line by line and the rarest first."""
     words = word_hashes(text)
     if not len(words):
-        return [np.zeros(0, np.int64)] * 7
-    per_line = np.fromiter((len(line.split()) for line in text.split(b"\n")), np.int64)
-    line = np.repeat(np.arange(len(per_line)), per_line)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), words
+    per_line = words_per_line(text)
+    line = np.repeat(np.arange(len(per_line), dtype=np.min_scalar_type(len(per_line))), per_line)
     # The counter's place instead of its number: rare words have small keys.
     keys = places[words >> _COUNTER] << _COUNTER | words & _BELOW
-    order = np.lexsort((keys, line))
+    order = np.argsort(keys)
+    order = order[np.argsort(line[order], kind="stable")]
     words = words[order]
     new = np.append(True, (words[1:] != words[:-1]) | (line[1:] != line[:-1]))
-    words, line = words[new], line[new]
-    sizes = np.bincount(line)
+    words, sizes = words[new], np.bincount(line[new])
     held = np.flatnonzero(sizes)
     sizes = sizes[held]
+    total = np.add.reduceat(mix(words), np.cumsum(sizes) - sizes)
+    return held, mix(total + sizes.astype(np.uint64)).astype(np.int64), sizes, words
+
+
+def describe_lines(text: bytes, places: np.ndarray) -> list[np.ndarray]:
+    """For the lines of a text that have words: their numbers, set ids, sizes
+    and two sketches, and all their prefixes with the length of each.  The sketches
+    of two sets differ in no more bits than the sets do in words."""
+    held, set_ids, sizes, words = distinct_words(text, places)
+    if not len(held):
+        return [held] * 7
     starts = np.cumsum(sizes) - sizes
     bit, half = np.uint64(1) << (words & np.uint64(63)), (words >> np.uint64(6)) & np.uint64(1)
     lengths = prefix_length(sizes)
     chosen = np.arange(len(words)) - np.repeat(starts, sizes) < np.repeat(lengths, sizes)
-    return [held, mix(np.add.reduceat(mix(words), starts) + sizes.astype(np.uint64)).astype(np.int64), sizes,
+    return [held, set_ids, sizes,
             *(np.bitwise_xor.reduceat(bit * side, starts).astype(np.int64) for side in (half, half ^ np.uint64(1))),
             words[chosen].astype(np.uint32).astype(np.int32), lengths]
 
@@ -124,27 +126,28 @@ def _described(docs: DataFrame, places) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     columns = ["row", "doc_id", "n_lines", "line", "set_id", "size", "sketch", "other_sketch", "prefix"]
 
+    def described(row: int, ids: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
+        # All texts are described as one, then told apart.
+        n_lines = np.array([text.count(b"\n") + 1 for text in texts])
+        ends = np.cumsum(n_lines)
+        line, *values, prefixes, lengths = describe_lines(b"\n".join(texts), places.value)
+        owner = np.searchsorted(ends, line, side="right")
+        line = line - (ends - n_lines)[owner]
+        bare = np.setdiff1d(np.arange(len(texts)), owner)
+        owner, line = np.append(owner, bare), np.append(line, np.full(len(bare), -1))
+        set_ids, sizes, one, other, lengths = (np.append(v, np.zeros(len(bare), np.int64)) for v in (*values, lengths))
+        return pa.RecordBatch.from_arrays([
+            pa.array(row + owner), ids.take(pa.array(owner)), pa.array(n_lines[owner], pa.int32()),
+            pa.array(line, pa.int32(), mask=line < 0), pa.array(set_ids), pa.array(sizes, pa.int32()), pa.array(one),
+            pa.array(other), pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()),
+                                                      pa.array(prefixes, pa.int32()))], names=columns)
+
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            if not texts:
-                continue
-            # All texts of a batch are described as one, then told apart.
-            n_lines = np.array([text.count(b"\n") + 1 for text in texts])
-            ends = np.cumsum(n_lines)
-            line, *values, prefixes, lengths = describe_lines(b"\n".join(texts), places.value)
-            owner = np.searchsorted(ends, line, side="right")
-            line = line - (ends - n_lines)[owner]
-            bare = np.setdiff1d(np.arange(len(texts)), owner)
-            owner, line = np.append(owner, bare), np.append(line, np.full(len(bare), -1))
-            set_ids, sizes, one, other, lengths = (np.append(v, np.zeros(len(bare), np.int64)) for v in (*values, lengths))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(row + owner), batch.column(0).take(pa.array(owner)), pa.array(n_lines[owner], pa.int32()),
-                pa.array(line, pa.int32(), mask=line < 0), pa.array(set_ids), pa.array(sizes, pa.int32()), pa.array(one),
-                pa.array(other), pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()),
-                                                          pa.array(prefixes, pa.int32()))], names=columns)
-            row += len(texts)
+            for start, stop in slices(batch.column(1)):
+                yield described(row + start, batch.column(0)[start:stop], batch.column(1)[start:stop].to_pylist())
+            row += batch.num_rows
 
     return docs.select("doc_id", whole_text().cast("binary").alias("text")).mapInArrow(
         describe, f"row bigint, doc_id {id_type}, n_lines int, line int, set_id bigint, size int, sketch bigint, "
@@ -155,9 +158,9 @@ def _enough(common: Column, one: Column, other: Column) -> Column:
     return common * (100 + PERCENT) >= (one + other) * PERCENT
 
 
-def _postings(sets: DataFrame) -> DataFrame:
+def _postings(sets: DataFrame, *further: Column) -> DataFrame:
     """Each set under every word of its prefix."""
-    return sets.select("number", "size", "sketch", "other_sketch", F.posexplode("prefix").alias("at", "word"))
+    return sets.select("number", "size", "sketch", "other_sketch", *further, F.posexplode("prefix").alias("at", "word"))
 
 
 def _may_match(a: dict[str, Column], b: dict[str, Column]) -> Column:
@@ -170,11 +173,12 @@ def _may_match(a: dict[str, Column], b: dict[str, Column]) -> Column:
 
 
 def pairs_with_earliest(sets: DataFrame) -> DataFrame:
-    """Pairs of a set (``one``) and the earliest one (``other``) of its group under a
-    word, that may be similar enough."""
+    """Pairs of a set (``one``) and the earliest one (``other``) of its group under one
+    of the last words of its prefix, that may be similar enough."""
     under = (Window.partitionBy("word", F.col("number") % GROUPS).orderBy("number")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    met = _postings(sets).withColumns({f"first_{c}": F.first(c).over(under) for c in _POSTING})
+    last = _postings(sets, F.size("prefix").alias("length")).filter(F.col("at") >= F.col("length") - LAST).drop("length")
+    met = last.withColumns({f"first_{c}": F.first(c).over(under) for c in _POSTING})
     one, first = ({c: F.col(f"{prefix}{c}") for c in _POSTING} for prefix in ("", "first_"))
     return (met.filter((one["number"] > first["number"]) & _may_match(one, first))
             .select(one["number"].alias("one"), first["number"].alias("other")).distinct())
@@ -187,7 +191,12 @@ def pairs_with_earlier(sets: DataFrame, found: DataFrame) -> DataFrame:
     # have a negative number there, which comes after no other.
     marked = sets.join(broadcast_if_small(found.withColumn("settled", F.lit(True))), "number", "left")
     number = F.when(F.col("settled"), F.bitwise_not("number")).otherwise(F.col("number"))
-    postings = _postings(marked.withColumn("number", F.coalesce(number, F.lit(0))))
+    # Sets meet in a class of sizes.  One that is near the end of its class is in the next
+    # one too, with the larger sets that it can be similar to.
+    classes = F.array_distinct(F.array(*(F.log2(size).cast("int") for size in (
+        F.col("size"), F.col("size") * 100 / PERCENT))))
+    postings = _postings(marked.withColumns({"number": F.coalesce(number, F.lit(0)), "class": F.explode(classes)}), F.col("class"))
+    postings = postings.withColumn("word", F.col("word").cast("long") * 64 + F.col("class")).drop("class")
     earlier = F.greatest("b.number", F.bitwise_not("b.number"))
     a, b = ({c: F.col(f"{side}.{c}") for c in _POSTING} for side in "ab")
     pairs = postings.alias("a").join(postings.alias("b"), (F.col("a.word") == F.col("b.word"))
@@ -195,8 +204,19 @@ def pairs_with_earlier(sets: DataFrame, found: DataFrame) -> DataFrame:
     return pairs.select(F.col("a.number").alias("one"), earlier.alias("other")).distinct()
 
 
-def _words(text: bytes) -> tuple:
-    return ([{"set_id": set_id(words), "words": words.tobytes()} for _, words in line_sets(text)],)
+def _sets_of_words(texts: DataFrame) -> DataFrame:
+    """The set id and the words of every line that has words."""
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = np.arange(COUNTERS, dtype=np.uint64)
+        for batch in batches:
+            for start, stop in slices(batch.column(0)):
+                _, set_ids, sizes, words = distinct_words(
+                    b"\n".join(batch.column(0)[start:stop].to_pylist()), places)
+                ends = np.append(0, np.cumsum(sizes) * words.itemsize).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(set_ids), pa.Array.from_buffers(
+                    pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(words)])], names=["set_id", "words"])
+
+    return texts.select(whole_text().cast("binary").alias("text")).mapInArrow(find, "set_id bigint, words binary")
 
 
 def _confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,8 +237,7 @@ def _confirmed(docs: DataFrame, firsts: DataFrame, pairs: DataFrame) -> DataFram
                         .join(firsts.select("number", "set_id", "place.doc_id"), "number"))
     sources = materialize(asked.select(F.col("doc_id").alias("_id")).distinct())
     texts = docs.join(broadcast_if_small(sources), docs["doc_id"].eqNullSafe(F.col("_id")), "left_semi")
-    words = materialize(map_texts(texts, lambda: _words, "lines array<struct<set_id: bigint, words: binary>>")
-                        .select(F.inline("lines")).join(broadcast_if_small(asked.select("set_id", "number")), "set_id")
+    words = materialize(_sets_of_words(texts).join(broadcast_if_small(asked.select("set_id", "number")), "set_id")
                         .select("number", "words").dropDuplicates(["number"]))
     one, other = words.toDF("one", "words"), words.toDF("other", "other_words")
     similar = pairs.join(one, "one").join(other, "other").select("one", "other", "words", "other_words").mapInArrow(

@@ -66,6 +66,15 @@ def word_hashes(text: bytes, fold: bool = True) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
+def words_per_line(text: bytes) -> np.ndarray:
+    """How many words each line has; lines end at line feeds."""
+    text = np.frombuffer(text, np.uint8)
+    held = ~_IS_SPACE[text]
+    held[1:] &= ~held[:-1]
+    starts = np.flatnonzero(held)
+    return np.diff(np.searchsorted(starts, np.flatnonzero(text == 10)), prepend=0, append=len(starts))
+
+
 def shingle_hashes(words: np.ndarray, n: int = 5) -> np.ndarray:
     """One hash for each run of ``n`` words, in order; a shorter sequence of
     words is one shingle as a whole, and no words have none."""

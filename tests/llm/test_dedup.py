@@ -3,8 +3,11 @@
 import hashlib
 import random
 import re
+import tracemalloc
+from unittest.mock import MagicMock
 
 import numpy as np
+import pyarrow as pa
 
 import corpus_pipeline
 from ledgerflow.llm import exact_dedup, line_dedup, mixing, near_dedup
@@ -220,6 +223,34 @@ def test_repeated_lines_on_odd_rows(odd):
     assert [r.removed for r in got if r.doc_id == 7] == [[0]]
 
 
+def test_memory_to_describe_lines_does_not_grow_with_a_batch(spark):
+    order = spark.sparkContext.broadcast(line_dedup.rarity_order(np.ones(line_dedup.COUNTERS, np.int64)))
+    docs = MagicMock()
+    line_dedup._described(docs, order)
+    describe = docs.select.return_value.mapInArrow.call_args.args[0]
+
+    def rows_and_peak(_):
+        texts = ["\n".join(f"line {k} of text {n} " + "more words " * 20 for k in range(20)) for n in range(5000)]
+        batch = pa.record_batch([pa.array(range(5000)), pa.array(texts, pa.string()).cast(pa.binary())], ["doc_id", "text"])
+        del texts
+        tracemalloc.start()
+        rows = sum(found.num_rows for found in describe(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return rows, peak
+
+    rows, peak = spark.sparkContext.parallelize([0], 1).map(rows_and_peak).first()
+    assert rows == 5000 * 20
+    assert peak < 120e6
+
+
+def test_sets_of_different_size_classes_meet(documents):
+    """Sets of 15 and 18 words are on both sides of the end of a class of sizes."""
+    long = [f"w{k}" for k in range(18)]
+    rows = [(1, " ".join(long)), (2, " ".join(long[:15])), (3, " ".join(long[:12]))]
+    assert {r.doc_id: r.removed for r in line_dedup.repeated_lines(documents(rows)).collect()} == {1: [], 2: [0], 3: [0]}
+
+
 def test_shingle_sets_match_words():
     rng = np.random.default_rng(0)
     for _ in range(50):
