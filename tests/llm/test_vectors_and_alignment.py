@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -169,3 +170,11 @@ def test_alignment_keeps_repeated_rows_and_takes_an_empty_table(odd):
     found = token_alignment.align_documents(odd, *paths)
     assert found.count() == odd.count()
     assert token_alignment.align_documents(odd.limit(0), *paths).count() == 0
+
+
+def test_new_words_of_many_texts_are_encoded_together():
+    words = token_alignment._Words(*token_alignment.tokenizer_files())
+    encode, calls = words.b.encode, []
+    words.b = SimpleNamespace(encode=lambda *given, **options: calls.append(given) or encode(*given, **options))
+    n_a, *_ = words.align([b"some words", b"other words", b"", b"words "])
+    assert len(calls) == 1 and [n > 0 for n in n_a.to_pylist()] == [True, True, False, True]
