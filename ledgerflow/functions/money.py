@@ -12,20 +12,21 @@ amount neither fails a job nor disappears.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.text import trim_space
+from ledgerflow.functions.text import WHITE_SPACE
 
-# A decimal numeral: optional sign, digits with an optional fraction (or a
-# bare fraction), optional exponent.  nan, infinity, thousands separators,
-# currency signs and decimal commas are not numerals.
-DECIMAL_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A decimal numeral, white space around it aside: optional sign, digits with an
+# optional fraction (or a bare fraction), optional exponent.  nan, infinity,
+# thousands separators, currency signs and decimal commas are not numerals.
+DECIMAL_NUMERAL = (rf"^{WHITE_SPACE}*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
+                   rf"{WHITE_SPACE}*\z")
 
 
 def parse_amount(text: Column) -> Column:
     """Text to double: the trimmed text if it is a decimal numeral with a
     finite value, else NULL.  Never fails, whatever the ANSI setting."""
-    trimmed = trim_space(text)
-    value = F.when(trimmed.rlike(DECIMAL_NUMERAL), trimmed.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    # One match finds and trims the numeral; without one, the empty text gives NULL.
+    value = F.regexp_extract(text, DECIMAL_NUMERAL, 1).try_cast("double")
+    return F.when(F.abs(value) != F.lit(float("inf")), value)
 
 
 #: Doubles from 1e15 on are read as whole numbers; their fractions are noise.

@@ -45,7 +45,7 @@ def json_object(text: Column, schema) -> Column:
     """An array that holds the text's one JSON object; NULL or without exactly
     one element for anything else.  Read as an element of a list, an object
     cannot be followed by further text, which Spark's reader would ignore."""
-    one = F.when(text.rlike(r"^[ \t\n\r]*\{"), F.concat(F.lit("["), text, F.lit("]")))
+    one = F.when(F.ltrim(text, F.lit(" \t\n\r")).startswith("{"), F.concat(F.lit("["), text, F.lit("]")))
     return F.from_json(one, schema, STRICT_JSON)
 
 

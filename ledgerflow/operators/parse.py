@@ -48,9 +48,12 @@ def with_payload(envelopes: DataFrame, *keep: str) -> DataFrame:
     numbers as they are written, JSON null or an absent field as NULL; extra fields are ignored.  Filters on
     the fields are not pushed below the expansion, so each record is parsed
     once, whatever follows."""
-    found = envelopes.select("topic", "partition", "offset", F.col("timestamp").alias("kafka_timestamp"), *keep,
-                             json_object(quote_numbers(strict_utf8(F.col("value")), PAYLOAD_FIELDS),
-                                         T.ArrayType(PAYLOAD)).alias("_found"))
+    # The text is a column of its own because it is used twice: as part of one
+    # expression it would be worked out each time.
+    texts = envelopes.select("topic", "partition", "offset", F.col("timestamp").alias("kafka_timestamp"), *keep,
+                             quote_numbers(strict_utf8(F.col("value")), PAYLOAD_FIELDS).alias("_text"))
+    found = texts.select("topic", "partition", "offset", "kafka_timestamp", *keep,
+                         json_object(F.col("_text"), T.ArrayType(PAYLOAD)).alias("_found"))
     return found.select("topic", "partition", "offset", "kafka_timestamp", *keep,
                         F.inline_outer(F.when(F.size("_found") == 1, F.col("_found"))))
 

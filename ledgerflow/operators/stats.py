@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.money import money_mean, money_sum, total
+from ledgerflow.functions.money import PARTS, amount_parts, money_mean, money_sum, total
 from ledgerflow.functions.times import hour_of_instant
 
 STATS_COLUMNS = ["user_id", "transaction_count", "total_amount", "avg_amount"]
@@ -22,9 +22,10 @@ def stats_parts(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Mergeable per-group partial sums: ``transaction_count`` (non-NULL ids),
     ``amount_total`` (sum of valid amounts) and ``amount_count``."""
     keys = keys or ["user_id"]
-    return rows.groupBy(*keys).agg(
+    # Split into columns first, each amount is converted once and not once per sum.
+    return rows.withColumns(amount_parts(F.col("amount"))).groupBy(*keys).agg(
         F.count("transaction_id").alias("transaction_count"),
-        total(F.col("amount")).alias("amount_total"),
+        F.struct(*[F.sum(part).alias(part) for part in PARTS]).alias("amount_total"),
         F.count("amount").alias("amount_count"),
     )
 

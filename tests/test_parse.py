@@ -7,7 +7,9 @@ from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerflow.functions.money import parse_amount
 from ledgerflow.operators import audit, parse, stats
 from ledgerflow.operators.approx import sample_transactions
 from ledgerflow.operators.ranking import rank_users, recent_stats
@@ -199,6 +201,30 @@ def test_each_record_is_parsed_once(spark):
     assert plan.count("from_json") == 1
 
 
+def test_texts_and_amounts_are_worked_out_once(spark):
+    rows = parse.parse_transactions(record(spark, message("a", "u", "500")))
+    plan = rows.select("transaction_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") == 1
+    plan = stats.user_stats(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "decimal(35,20)" in line]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_amount_texts(spark, ansi):
+    # Made-up amount texts, good and bad ones.
+    amounts = {"12": 12.0, "+1.": 1.0, "-.5": -0.5, "1E2": 100.0, " \t7.25\r\n": 7.25, "\u00a0\u20093\u3000\x1f": 3.0,
+               "1e-400": 0.0, "1e999": None, "-1e999": None, "": None, "  ": None, None: None, "1 2": None, ".": None,
+               "1,5": None, "$5": None, "nan": None, "Infinity": None, "0x10": None, "1d": None, "1f": None, "٣": None,
+               "5\x00": None, "1e": None, "--1": None, "1\n2": None}
+    rows = spark.createDataFrame([(text,) for text in amounts], "text string")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        got = {r.text: r.amount for r in rows.select("text", parse_amount(F.col("text")).alias("amount")).collect()}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert got == amounts
+
+
 def test_hours_ignore_the_session_time_zone(spark):
     rows = parse.parse_transactions(record(spark, message("a", "u", "5", "2026-03-08 02:30:00")))
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
