amount_outliers: read and parse the topic once

Symptom: amount_outliers spent nearly all its CPU on parsing messages, and did so twice.
Evidence: Both the sums of each user and the rows compared with them scanned and parsed the whole topic. On 2.7 million records these two stages took 59 of 63 s of JVM CPU.
Fix: The four columns that both sides need are stored once in the checkpoint folder and read from there, as running totals already do. An amount in millionths is also worked out once instead of up to four times.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1774 -> 672 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.02 GB, longest task 76 -> 35 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 9837 -> 3105 s, shuffle 4.93 -> 4.79 GB, spill 0.21 -> 0.21 GB, read 5.45 -> 6.35 GB, longest task 118 -> 52 s, peak JVM execution memory of a task 974 -> 974 MB; with hot keys, at 1 GB of input CPU 1799 -> 702 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.02 GB, longest task 75 -> 37 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import PARTS, amount_parts, money_mean, money_sum, total
 from ledgerflow.functions.times import hour_of_instant
+from ledgerflow.operators.ordering import materialize
 
 STATS_COLUMNS = ["user_id", "transaction_count", "total_amount", "avg_amount"]
 
@@ -140,16 +141,19 @@ def amount_outliers(transactions: DataFrame, sigmas: int = 3, min_rows: int = 10
     doubles decide, and what lies within a billionth of the limit is on it.  The
     per-user sums are a small aggregate joined back on the user id; adaptive
     execution broadcasts it when it is small and splits a hot user's rows across
-    tasks otherwise.
+    tasks otherwise.  Both sides need every row, so the four columns they use are
+    stored once in the checkpoint folder and the transactions are read and parsed
+    only for that.
     """
     whole = "decimal(38,0)"
-    rows = (transactions.filter(F.col("user_id").isNotNull() & F.col("amount").isNotNull())
-            .select("partition", "offset", "user_id", "amount"))
+    rows = materialize(transactions.filter(F.col("user_id").isNotNull() & F.col("amount").isNotNull())
+                       .select("partition", "offset", "user_id", "amount"))
     fits = F.abs(F.col("amount")) < F.lit(1e12)
     millionths = F.when(fits, F.col("amount")).cast("decimal(32,20)") * 1_000_000
-    unit = F.when(millionths == F.floor(millionths), F.floor(millionths)).cast("decimal(18,0)")
+    unit = F.when(F.col("_millionths") == F.col("_floor"), F.col("_floor")).cast("decimal(18,0)")
     scaled = F.col("amount") * F.lit(1e-160)  # amounts whose squares are not finite
-    rows = rows.withColumn("_u", unit)
+    rows = (rows.withColumn("_millionths", millionths).withColumn("_floor", F.floor("_millionths"))
+            .withColumn("_u", unit).drop("_millionths", "_floor"))
     moments = rows.groupBy("user_id").agg(
         F.count(F.lit(1)).cast(whole).alias("_n"), F.count("_u").alias("_exact"),
         F.try_sum(F.col("_u")).cast(whole).alias("_s1"), F.try_sum(F.col("_u") * F.col("_u")).alias("_s2"),
